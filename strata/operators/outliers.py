@@ -57,6 +57,19 @@ def exact_quartiles(df: DataFrame, col: str = "fare_amount", k: float = 1.5) ->
     return q.select(*_fence_columns(F.col("q1").cast("double"), F.col("q3").cast("double"), k))
 
 
+def fence_bounds(
+    df: DataFrame, col: str = "fare_amount", k: float = 1.5, rel_error: float = 0.01, exact: bool = True
+) -> DataFrame:
+    """The fence query a run materialises: exact quartiles, or the sketch.
+
+    Exact quartiles depend only on the multiset of values, so a rerun over
+    the same rows reproduces the same fences and the same outlier table. The
+    sketch's partial summaries are merged in shuffle-arrival order, so two
+    runs can return different (equally acceptable) quartiles.
+    """
+    return exact_quartiles(df, col, k) if exact else iqr_bounds(df, col, k, rel_error)
+
+
 @dataclass(frozen=True)
 class Fences:
     """One materialised fence pair; all None when there were no values."""

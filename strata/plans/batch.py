@@ -59,8 +59,9 @@ def new_layers(spark: SparkSession, label: str) -> Layers:
 
 
 def fences(spark: SparkSession, data_dir: str) -> Fences:
-    """The run's one fence pair over clean fares (approximate quartiles)."""
-    return Fences.of(outliers.iqr_bounds(clean(spark, data_dir)))
+    """The run's one fence pair over clean fares, as the pipeline computes it,
+    so the outlier reports agree with the stored outlier table."""
+    return Fences.of(outliers.fence_bounds(clean(spark, data_dir)))
 
 
 # Layer jobs -----------------------------------------------------------------

@@ -19,7 +19,7 @@ from strata.functions.money import pct_half_up
 from strata.functions.rules import first_violation
 from strata.operators.derive import TYPED_COLUMNS, typed_trips
 from strata.operators.enrich import assert_unique_keys
-from strata.operators.outliers import Fences, iqr_bounds, iqr_outliers
+from strata.operators.outliers import Fences, fence_bounds, iqr_outliers
 from strata.operators.quality import clean_trips
 from strata.operators.reports import demand_by_zone, fare_by_distance, trips_by_hour
 from strata.operators.validate import assert_valid, validate_row_counts
@@ -61,6 +61,7 @@ class PipelineConfig:
     check_zone_keys: bool = False
     k: float = 1.5
     rel_error: float = 0.01
+    exact_fences: bool = True
     stats: dict = field(default_factory=dict)
 
 
@@ -157,13 +158,15 @@ def report_tables(
     k: float = 1.5,
     rel_error: float = 0.01,
     check_zone_keys: bool = False,
+    exact_fences: bool = True,
 ) -> tuple[list[tuple[str, int]], Fences]:
     """Write the four reporting tables; returns [(table_name, row_count)] and the fences.
 
     The fences are computed once and their values reused for the outlier
-    table, so the outliers and any figures derived from them agree. With
-    ``check_zone_keys`` a repeated lookup id stops the job before any demand
-    table is written.
+    table, so the outliers and any figures derived from them agree. They are
+    exact quartiles by default, so a rerun reproduces the outlier table (see
+    ``fence_bounds``). With ``check_zone_keys`` a repeated lookup id stops the
+    job before any demand table is written.
     """
     pin_utc(spark)
     if check_zone_keys:
@@ -173,7 +176,7 @@ def report_tables(
         "demand_by_zone": demand_by_zone(silver, zones),
         "fare_by_distance": fare_by_distance(silver),
     }
-    fences = Fences.of(iqr_bounds(silver, "fare_amount", k, rel_error))
+    fences = Fences.of(fence_bounds(silver, "fare_amount", k, rel_error, exact_fences))
     outputs["outliers"] = iqr_outliers(silver, fences)
 
     rows = []
@@ -188,7 +191,7 @@ def report(spark: SparkSession, cfg: PipelineConfig) -> DataFrame:
     """Reporting stage over the silver table; returns (table_name, row_count)."""
     silver = read_clean(spark, cfg.layers)
     rows, fences = report_tables(
-        spark, silver, load_zones(spark, cfg), cfg.layers, cfg.k, cfg.rel_error, cfg.check_zone_keys
+        spark, silver, load_zones(spark, cfg), cfg.layers, cfg.k, cfg.rel_error, cfg.check_zone_keys, cfg.exact_fences
     )
     cfg.stats["fences"] = fences
     cfg.stats.update({f"{t}_rows": n for t, n in rows})

@@ -1,8 +1,10 @@
--- Per normalised route: reports (each once, earliest publication), late ones (> 5 min) and their share.
+-- Per normalised route: reports (each once, as of its earliest publication), late ones (> 5 min) and their share.
 WITH first AS (
-  SELECT report_id, arg_min(route_id, feed_ts) AS route_id, arg_min(vehicle_ts, feed_ts) AS vehicle_ts,
-         min(feed_ts) AS feed_ts
-  FROM vehicle_positions GROUP BY 1
+  SELECT * FROM (
+    SELECT report_id, route_id, vehicle_ts, feed_ts,
+           row_number() OVER (PARTITION BY report_id ORDER BY feed_ts) AS rn
+    FROM vehicle_positions)
+  WHERE rn = 1
 ), r AS (
   SELECT upper(trim(route_id)) AS route_id, count(*) AS reports,
          count(*) FILTER (WHERE feed_ts > vehicle_ts + INTERVAL 5 MINUTE) AS late_reports
