@@ -51,9 +51,18 @@ def vehicle_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean trips for aggregates: repeats dropped by trip_id, so only the
+    columns a report reads travel through the shuffle."""
     return quality.clean_trips(trips(spark, data_dir), key=TRIP_KEY)
 
 
+def clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean trips for whole-row outputs: a full-row distinct, which Spark
+    runs as a keys-only hash aggregate (a key with per-column ``first``
+    values would fall back to a sort-based aggregate on string columns)."""
+    return quality.clean_trips(trips(spark, data_dir))
+
+
 def new_layers(spark: SparkSession, label: str) -> Layers:
     return Layers(prefix=f"strata_{uuid.uuid4().hex[:10]}", root=fresh_dir(spark, label))
 
@@ -86,7 +95,7 @@ def trip_reporting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the four reporting tables from clean trips; return their row counts."""
     layers = new_layers(spark, "reporting")
     layers.create(spark)
-    rows, _ = pipeline.report_tables(spark, clean(spark, data_dir), zones(spark, data_dir), layers)
+    rows, _ = pipeline.report_tables(spark, clean_rows(spark, data_dir), zones(spark, data_dir), layers)
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
@@ -179,7 +188,7 @@ def merge_corrections(spark: SparkSession, layers: Layers, latest: DataFrame, be
 def _clean_layers(spark: SparkSession, data_dir: str, label: str) -> Layers:
     layers = new_layers(spark, label)
     layers.create(spark)
-    layers.write(clean(spark, data_dir), "silver", "trips_clean", partition_by="pickup_date")
+    layers.write(clean_rows(spark, data_dir), "silver", "trips_clean", partition_by="pickup_date")
     return layers
 
 
@@ -228,7 +237,7 @@ def refresh_reports(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def upsert_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = upsert.latest_by_key(corrections(spark, data_dir))
-    return upsert.change_summary(clean(spark, data_dir), latest)
+    return upsert.change_summary(clean_rows(spark, data_dir), latest)
 
 
 # Typing and quality -----------------------------------------------------------
@@ -263,7 +272,7 @@ def rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incomplete_trip_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.flag_incomplete(clean(spark, data_dir))
+    return quality.flag_incomplete(clean_rows(spark, data_dir))
 
 
 def monthly_rejection_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -319,7 +328,7 @@ def date_range_hourly(
     through partition pruning."""
     layers = new_layers(spark, "date-range")
     layers.create(spark)
-    layers.write(clean(spark, data_dir), "silver", "trips_clean", partition_by="pickup_date")
+    layers.write(clean_rows(spark, data_dir), "silver", "trips_clean", partition_by="pickup_date")
     stored = spark.read.parquet(layers.path("silver", "trips_clean"))
     return reports.date_range_hourly(stored, start, end)
 
@@ -368,7 +377,7 @@ def exact_fare_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return outliers.iqr_outliers(clean(spark, data_dir), fences(spark, data_dir))
+    return outliers.iqr_outliers(clean_rows(spark, data_dir), fences(spark, data_dir))
 
 
 def outlier_share(spark: SparkSession, data_dir: str) -> DataFrame:
