@@ -10,7 +10,7 @@ from strata.operators import outliers, quality, reports, vehicles
 from strata.operators.outliers import Fences
 from strata.plans import batch
 
-from conftest import rank_ok
+from tablecompare import rank_ok
 
 
 @pytest.fixture(scope="module")

@@ -8,7 +8,7 @@ import pytest
 from strata.plans import batch
 from strata.plans.oracle import ORACLE_SQL
 
-from conftest import assert_same_rows, duck_for, duck_rows, rows_of
+from tablecompare import assert_same_rows, duck_for, duck_rows, rows_of
 
 JOB_OF = {"typed_trips": "typed_trips_job"}
 
