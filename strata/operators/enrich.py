@@ -50,7 +50,6 @@ def key_repeats(dim: DataFrame, key: str = "LocationID") -> DataFrame:
         dim.groupBy(key)
         .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") > 1)
-        .orderBy(key)
     )
 
 

@@ -98,11 +98,9 @@ def retention_summary(raw: DataFrame, rules: Sequence[Rule] = TRIP_RULES, key: s
 
 def rejection_breakdown(rejected: DataFrame, label: str = "rejection_reason") -> DataFrame:
     """Rejected rows per reason, largest first, ties by reason."""
-    return (
-        rejected.groupBy(label)
-        .agg(F.count(F.lit(1)).alias("count"))
-        .orderBy(F.col("count").desc(), F.col(label).asc())
-    )
+    counts = rejected.groupBy(label).agg(F.count(F.lit(1)).alias("count"))
+    # One row per rule label: a bounded result, ordered in a single partition.
+    return counts.repartition(1).sortWithinPartitions(F.col("count").desc(), F.col(label).asc())
 
 
 def reconcile(raw: DataFrame, rules: Sequence[Rule] = TRIP_RULES, key: str | None = None) -> DataFrame:

@@ -20,6 +20,17 @@ from strata.operators.enrich import enrich_left, sized_broadcast
 from strata.operators.profile import file_name
 
 
+def sort_small(df: DataFrame, *cols) -> DataFrame:
+    """Order a small, bounded result (hours, distance buckets, zones).
+
+    Moving the few aggregated rows into one partition and sorting there
+    gives the same global order as ``orderBy`` without the sampling job a
+    range-partitioned sort needs; only use it where the row count is bounded
+    by the grouping domain, never on row-level data.
+    """
+    return df.repartition(1).sortWithinPartitions(*cols)
+
+
 def _fare_aggs(fare: str = "fare_amount"):
     return [F.count(F.lit(1)).alias("total_trips"), F.sum(cents(fare)).alias("__cents")]
 
@@ -35,7 +46,7 @@ def pickup_hour(ts: str = "pickup_ts"):
 def trips_by_hour(clean: DataFrame) -> DataFrame:
     """Trips and exact mean fare per hour of day, pooled over all dates."""
     out = clean.groupBy(pickup_hour().alias("pickup_hour")).agg(*_fare_aggs())
-    return _with_mean(out).select("pickup_hour", "total_trips", "avg_fare").orderBy("pickup_hour")
+    return sort_small(_with_mean(out).select("pickup_hour", "total_trips", "avg_fare"), "pickup_hour")
 
 
 def zone_counts(clean: DataFrame, key: str = "PULocationID") -> DataFrame:
@@ -51,8 +62,9 @@ def demand_by_zone(clean: DataFrame, zones: DataFrame, key: str = "PULocationID"
     """
     counts = zone_counts(clean, key)
     joined = enrich_left(counts, zones, key, "LocationID", ["Zone", "Borough"])
-    return joined.select(key, "Zone", "Borough", "total_trips").orderBy(
-        F.col("total_trips").desc(), F.col(key).asc_nulls_last(), F.col("Zone").asc_nulls_last()
+    return sort_small(
+        joined.select(key, "Zone", "Borough", "total_trips"),
+        F.col("total_trips").desc(), F.col(key).asc_nulls_last(), F.col("Zone").asc_nulls_last(),
     )
 
 
@@ -60,7 +72,7 @@ def fare_by_distance(clean: DataFrame, width: float = 1.0) -> DataFrame:
     """Exact mean fare and trip count per distance bucket of ``width`` miles."""
     bucket = F.floor(F.col("trip_distance") / F.lit(width)).cast("bigint")
     out = clean.groupBy(bucket.alias("distance_bucket")).agg(*_fare_aggs())
-    return _with_mean(out).select("distance_bucket", "avg_fare", "total_trips").orderBy("distance_bucket")
+    return sort_small(_with_mean(out).select("distance_bucket", "avg_fare", "total_trips"), "distance_bucket")
 
 
 def top_zones(clean: DataFrame, zones: DataFrame, k: int = 20, key: str = "PULocationID") -> DataFrame:
@@ -75,7 +87,7 @@ def top_zones(clean: DataFrame, zones: DataFrame, k: int = 20, key: str = "PULoc
         F.row_number().over(Window.orderBy(F.col("total_trips").desc(), F.col(key).asc_nulls_last())).cast("int"),
     )
     joined = enrich_left(ranked, zones, key, "LocationID", ["Zone", "Borough"])
-    return joined.select("rank", key, "Zone", "Borough", "total_trips").orderBy("rank", "Zone")
+    return sort_small(joined.select("rank", key, "Zone", "Borough", "total_trips"), "rank", "Zone")
 
 
 def hour_extremes(hourly: DataFrame) -> DataFrame:
@@ -117,7 +129,7 @@ def fare_plateau(buckets: DataFrame, tolerance: float = 1.0) -> DataFrame:
         "avg_fare",
         dollars(diff).alias("fare_change"),
         F.coalesce(F.abs(diff) <= tol, F.lit(False)).alias("flat"),
-    ).orderBy("distance_bucket")
+    )
 
 
 def sparse_buckets(buckets: DataFrame, max_trips: int = 32, core_miles: float = 50) -> DataFrame:
@@ -136,7 +148,7 @@ def sparse_buckets(buckets: DataFrame, max_trips: int = 32, core_miles: float =
         (F.col("total_trips") <= max_trips).alias("sparse"),
         core.alias("core"),
         pct_half_up(core_trips, all_trips).alias("core_share_pct"),
-    ).orderBy("distance_bucket")
+    )
 
 
 def date_range_hourly(clean: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
@@ -169,7 +181,7 @@ def daily_summary(clean: DataFrame) -> DataFrame:
         mean_half_up("__cents", "total_trips").alias("avg_fare"),
         "avg_distance",
         "avg_duration_min",
-    ).orderBy("pickup_date")
+    )
 
 
 def borough_demand(clean: DataFrame, zones: DataFrame, key: str = "PULocationID") -> DataFrame:
@@ -230,7 +242,7 @@ def hourly_fare_median(clean: DataFrame, rel_error: float = 0.01) -> DataFrame:
     return clean.groupBy(pickup_hour().alias("pickup_hour")).agg(
         F.count(F.lit(1)).alias("total_trips"),
         F.percentile_approx("fare_amount", 0.5, accuracy).alias("median_fare"),
-    ).orderBy("pickup_hour")
+    )
 
 
 def cross_file_duplicates(clean: DataFrame, key: str = "trip_id") -> DataFrame:

@@ -124,18 +124,19 @@ def split_late(
     The watermark of a micro-batch is the latest pickup seen in earlier
     micro-batches minus the delay, which is how Spark's own watermark
     advances. Each batch's rows are split against it into an on-time sink and
-    a late sink, and the batch's latest pickup is appended to a small
-    progress table in the checkpoint folder. Batch ids make a replayed batch
-    overwrite its own output, so a restart writes nothing twice.
+    a late sink, and the running latest pickup is recorded per batch in the
+    checkpoint folder. Batch ids make a replayed batch overwrite its own
+    output, so a restart writes nothing twice.
     """
     progress = os.path.join(checkpoint, "event_time_progress")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        try:
-            seen = spark.read.parquet(progress).filter(F.col("part") < batch_id)
-            latest = seen.agg(F.max("max_pickup")).first()[0]
-        except Exception:
-            latest = None
+        # Each batch records the latest pickup seen up to and including it,
+        # so the next batch reads one single-row file, however long the
+        # stream has run.
+        latest = None
+        if batch_id > 0:
+            latest = spark.read.parquet(os.path.join(progress, f"batch={batch_id - 1}")).first()["max_pickup"]
         mark = None if latest is None else latest - dt.timedelta(minutes=delay_minutes)
         late_cond = F.lit(False) if mark is None else F.col("pickup_ts") < F.lit(mark)
         tagged = batch.withColumn("__late", late_cond).withColumn("watermark", F.lit(mark).cast("timestamp"))
@@ -145,8 +146,9 @@ def split_late(
         tagged.filter(F.col("__late")).drop("__late").write.mode("overwrite").parquet(
             os.path.join(late_path, f"batch_id={batch_id}")
         )
-        batch.agg(F.max("pickup_ts").alias("max_pickup")).write.mode("overwrite").parquet(
-            os.path.join(progress, f"part={batch_id}")
+        seen = batch.agg(F.max("pickup_ts").alias("m")).select(
+            F.greatest(F.col("m"), F.lit(latest).cast("timestamp")).alias("max_pickup")
         )
+        seen.write.mode("overwrite").parquet(os.path.join(progress, f"batch={batch_id}"))
 
     run_available(stream.writeStream.foreachBatch(handle), os.path.join(checkpoint, "query"))
