@@ -40,7 +40,13 @@ def _numbers(df: DataFrame, col: str) -> DataFrame:
 
 
 def iqr_bounds(df: DataFrame, col: str = "fare_amount", k: float = 1.5, rel_error: float = 0.01) -> DataFrame:
-    """One row: approximate q1, q3, their IQR and unclamped fences; all null when empty."""
+    """One row: approximate q1, q3, their IQR and unclamped fences; all null when empty.
+
+    ``rel_error`` bounds the rank error of each quartile; 0 asks for exact
+    quartiles (``exact_quartiles``).
+    """
+    if rel_error <= 0:
+        return exact_quartiles(df, col, k)
     accuracy = int(round(1.0 / rel_error))
     q = _numbers(df, col).agg(
         F.percentile_approx(F.col(col), F.array(F.lit(0.25), F.lit(0.75)), accuracy).alias("q")

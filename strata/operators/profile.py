@@ -239,7 +239,12 @@ def stray_dates(
     return raw.filter((F.col(col) < lo) | (F.col(col) >= hi))
 
 
-def preview(df: DataFrame, n: int = 20, cols: Sequence[str] | None = None) -> DataFrame:
-    """Any ``n`` rows, optionally of chosen columns (a limit, not a sample)."""
+def preview(
+    df: DataFrame, n: int = 20, cols: Sequence[str] | None = None, order_by: Sequence[str] | None = None
+) -> DataFrame:
+    """Any ``n`` rows, optionally of chosen columns; with ``order_by``, the
+    first ``n`` in that order (planned as a per-partition top-n)."""
     out = df.select(*cols) if cols else df
+    if order_by:
+        out = out.orderBy(*order_by)
     return out.limit(n)

@@ -31,6 +31,14 @@ def sort_small(df: DataFrame, *cols) -> DataFrame:
     return df.repartition(1).sortWithinPartitions(*cols)
 
 
+def sort_report(df: DataFrame, key: str, count: str | None = None) -> DataFrame:
+    """Order a report ascending by ``key``, or by ``count`` descending with
+    ``key`` as the tie-breaker, so equal counts always come out the same way."""
+    if count:
+        return df.orderBy(F.col(count).desc(), F.col(key).asc_nulls_last())
+    return df.orderBy(F.col(key).asc_nulls_last())
+
+
 def _fare_aggs(fare: str = "fare_amount"):
     return [F.count(F.lit(1)).alias("total_trips"), F.sum(cents(fare)).alias("__cents")]
 
@@ -250,3 +258,29 @@ def cross_file_duplicates(clean: DataFrame, key: str = "trip_id") -> DataFrame:
     return (
         clean.groupBy(key).agg(F.count(F.lit(1)).alias("clean_copies")).filter(F.col("clean_copies") > 1)
     )
+
+
+def payment_mix(clean: DataFrame) -> DataFrame:
+    """Per payment type: clean trips, exact fare and tip totals, and tips as a
+    percentage of fares (half up, 2 decimals)."""
+    out = clean.groupBy("payment_type").agg(
+        F.count(F.lit(1)).alias("total_trips"),
+        F.sum(cents("fare_amount")).alias("__fare"),
+        F.coalesce(F.sum(cents("tip_amount")), F.lit(0)).alias("__tip"),
+    )
+    return out.select(
+        "payment_type",
+        "total_trips",
+        dollars("__fare").alias("total_fare"),
+        dollars("__tip").alias("total_tip"),
+        pct_half_up("__tip", "__fare").alias("tip_pct"),
+    )
+
+
+def vendor_rejection_rate(typed_raw: DataFrame) -> DataFrame:
+    """Per meter vendor: raw rows, rows breaking a cleaning rule, and their percentage."""
+    out = typed_raw.groupBy("VendorID").agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.count_if(first_violation().isNotNull()).alias("rejected_rows"),
+    )
+    return out.withColumn("rejected_pct", pct_half_up("rejected_rows", "raw_rows"))

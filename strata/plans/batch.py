@@ -353,6 +353,14 @@ def unmatched_zone_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.unmatched_zones(clean(spark, data_dir), zones(spark, data_dir))
 
 
+def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.payment_mix(clean(spark, data_dir))
+
+
+def vendor_rejection_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.vendor_rejection_rate(typed_trips(trips(spark, data_dir)))
+
+
 def hourly_fare_median(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.hourly_fare_median(clean(spark, data_dir))
 

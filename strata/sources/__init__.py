@@ -1,6 +1,6 @@
 """Sources and sinks: file scans, lineage columns and layer tables."""
 
-from strata.sources.files import read_table, scan_csv, scan_parquet_glob, scan_table
+from strata.sources.files import read_table, scan_csv, scan_date_range, scan_parquet_glob, scan_table
 from strata.sources.layers import (
     LAYERS,
     Layers,
@@ -17,6 +17,7 @@ __all__ = [
     "layer_tables",
     "read_table",
     "scan_csv",
+    "scan_date_range",
     "scan_parquet_glob",
     "scan_table",
     "sink_overwrite",

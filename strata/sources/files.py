@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -44,6 +45,15 @@ def scan_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
+def scan_date_range(spark: SparkSession, name: str, start, end, col: str = "pickup_date") -> DataFrame:
+    """Rows of a date-partitioned table with ``col`` in [start, end].
+
+    The predicate is on the partition column, so Spark lists and reads only
+    the matching date folders.
+    """
+    return spark.table(name).filter(F.col(col).between(F.lit(start), F.lit(end)))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, the layout of a landed table folder."""
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
