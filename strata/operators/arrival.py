@@ -1,0 +1,72 @@
+"""Event-time lateness in arrival order.
+
+A landed file lists rows in the order they arrived. A row is late when its
+event time is more than ``delay`` behind the latest event time of every row
+that arrived before it, which is the watermark a row-at-a-time stream would
+hold when the row came in.
+
+That running maximum is a prefix scan over arrival order, computed without
+funnelling rows through one task: arrival positions (file, row index) are
+cut into fixed-size blocks; the maximum of each block is a small table whose
+prefix maxima give each block's carry-in; within a block a window over at
+most ``block_rows`` rows finishes the scan. Every block is bounded, so no
+task grows with the table and no key can be hot.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from strata.operators.enrich import sized_broadcast
+from strata.session import shared_root
+
+# Rows per arrival block: the most any single task of the in-block scan sees.
+BLOCK_ROWS = 1 << 20
+
+
+def with_arrival_position(scan: DataFrame) -> DataFrame:
+    """Add ``_arrival_file`` and ``_arrival_row`` from a file scan's metadata.
+
+    Files are taken in name order and rows in file order. Must be applied
+    directly to a file scan.
+    """
+    return scan.withColumns(
+        {"_arrival_file": F.col("_metadata.file_path"), "_arrival_row": F.col("_metadata.row_index")}
+    )
+
+
+def arrival_lateness(
+    df: DataFrame, event_col: str, delay_minutes: int = 120, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """Add ``watermark`` (latest earlier event time minus the delay, null for
+    the first row) and ``is_late`` (event time before the watermark)."""
+    block = F.floor(F.col("_arrival_row") / F.lit(block_rows)).cast("bigint")
+    rows = df.withColumn("_arrival_block", block)
+
+    files = rows.select("_arrival_file").distinct()
+    files = files.withColumn("_file_rank", F.row_number().over(Window.orderBy("_arrival_file")))
+    blocks = (
+        rows.groupBy("_arrival_file", "_arrival_block")
+        .agg(F.max(event_col).alias("_block_max"))
+        .join(files, "_arrival_file")
+    )
+    order = Window.orderBy("_file_rank", "_arrival_block").rowsBetween(Window.unboundedPreceding, -1)
+    carry = blocks.select(
+        "_arrival_file", "_arrival_block", F.max("_block_max").over(order).alias("_carry_in")
+    )
+    # One row per block: stored once in the shared checkpoint folder so the
+    # size check and the join read the same small table.
+    shared_root(df.sparkSession)
+    carry = carry.checkpoint(eager=True)
+    rows = rows.join(sized_broadcast(carry), ["_arrival_file", "_arrival_block"], "left")
+
+    within = Window.partitionBy("_arrival_file", "_arrival_block").orderBy("_arrival_row").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    latest = F.greatest(F.col("_carry_in"), F.max(event_col).over(within))
+    mark = latest - F.make_dt_interval(mins=F.lit(delay_minutes))
+    out = rows.withColumn("watermark", mark)
+    return out.withColumn("is_late", F.coalesce(F.col(event_col) < F.col("watermark"), F.lit(False))).drop(
+        "_arrival_block", "_carry_in"
+    )

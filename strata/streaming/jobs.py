@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.arrival import arrival_lateness, with_arrival_position
 from strata.session import fresh_dir, pin_utc
 from strata.sources.files import read_table
 from strata.streaming import trips as st
@@ -68,14 +69,21 @@ def stream_zone_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_late_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean in-period trip rows that arrived behind the watermark, set aside with it."""
-    work = _workdir(spark, "stream-late")
-    on_time, late = os.path.join(work, "on_time"), os.path.join(work, "late")
-    st.split_late(spark, st.clean_stream(trip_stream(spark, data_dir, TRIP_FILES)), on_time, late, os.path.join(work, "cp"))
-    try:
-        return spark.read.parquet(late)
-    except Exception:
-        return spark.read.parquet(on_time).limit(0).withColumn("watermark", F.lit(None).cast("timestamp"))
+    """Clean in-period trip rows that arrive too far behind the stream's event time.
+
+    The landed files are read in arrival order (file name, then row order)
+    and each row is judged against the latest pickup among the rows that
+    arrived before it, minus the two-hour delay: the watermark a
+    row-at-a-time stream would hold. Rows behind it are set aside with that
+    watermark; their count is the result's row count. ``st.split_late`` does
+    the same per micro-batch inside a running stream.
+    """
+    pin_utc(spark)
+    scan = with_arrival_position(spark.read.parquet(os.path.join(data_dir, TRIP_FILES)))
+    audited = arrival_lateness(st.clean_stream(scan), "pickup_ts", delay_minutes=120)
+    late = audited.filter(F.col("is_late"))
+    keep = [c for c in late.columns if not c.startswith("_arrival") and c != "is_late"]
+    return late.select(*keep)
 
 
 def vehicle_report_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -134,3 +134,20 @@ def test_route_windows_lie_within_bounds(spark, sf001):
         v, n = want[(r["window_start"], r["route_id"])]
         assert r["vehicles"] <= v and r["reports"] <= n
     assert got.count() > 0
+
+
+def test_arrival_lateness_matches_a_running_maximum(spark, sf001):
+    from strata.operators.arrival import arrival_lateness, with_arrival_position
+
+    scan = with_arrival_position(spark.read.parquet(os.path.join(sf001, "trip_records.parquet")))
+    rows = st.clean_stream(scan)
+    ordered = rows.select("_arrival_row", "trip_id", "pickup_ts").orderBy("_arrival_row").collect()
+    latest, want = None, set()
+    for r in ordered:
+        if latest is not None and r["pickup_ts"] < latest - dt.timedelta(hours=2):
+            want.add(r["_arrival_row"])
+        latest = r["pickup_ts"] if latest is None else max(latest, r["pickup_ts"])
+    # Small blocks make the carry-in between blocks do real work.
+    got = arrival_lateness(rows, "pickup_ts", 120, block_rows=97).filter("is_late")
+    assert {r["_arrival_row"] for r in got.select("_arrival_row").collect()} == want
+    assert want
