@@ -165,20 +165,24 @@ def report_groups() -> dict[str, dict]:
     }
 
 
-def merge_corrections(spark: SparkSession, layers: Layers, latest: DataFrame, before_merge=None) -> DataFrame:
+def merge_corrections(
+    spark: SparkSession, layers: Layers, latest: DataFrame, before_merge=None, keep_replaced: bool = False
+) -> DataFrame:
     """Merge the latest corrections into ``silver.trips_clean`` and return the changed keys.
 
-    The old rows of revised trips are kept in ``trips_clean_replaced``; the
-    merged table is staged in ``trips_clean_staged`` and only then written
-    over ``trips_clean``, because a table cannot be replaced by a job that
-    still reads it. ``before_merge`` is called with the pre-merge table.
-    Running the merge again with the same corrections leaves the same rows.
+    The merged table is staged in ``trips_clean_staged`` and only then
+    written over ``trips_clean``, because a table cannot be replaced by a
+    job that still reads it. With ``keep_replaced`` the old rows of revised
+    trips are kept in ``trips_clean_replaced`` for incremental consumers.
+    ``before_merge`` is called with the pre-merge table. Running the merge
+    again with the same corrections leaves the same rows.
     """
     before = pipeline.read_clean(spark, layers)
     keys = latest.select(TRIP_KEY).distinct()
     if before_merge is not None:
         before_merge(before)
-    layers.write(before.join(keys, TRIP_KEY, "left_semi"), "silver", "trips_clean_replaced")
+    if keep_replaced:
+        layers.write(before.join(keys, TRIP_KEY, "left_semi"), "silver", "trips_clean_replaced")
     layers.write(upsert.merge_revisions(before, latest), "silver", "trips_clean_staged")
     staged = layers.read(spark, "silver", "trips_clean_staged")
     layers.write(staged, "silver", "trips_clean", partition_by="pickup_date")
@@ -219,7 +223,9 @@ def refresh_reports(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
         for name, groups in report_groups().items():
             layers.write(refresh.additive_state(before, groups), "gold", f"{name}_state")
 
-    keys = merge_corrections(spark, layers, upsert.latest_by_key(corrections(spark, data_dir)), store_states)
+    keys = merge_corrections(
+        spark, layers, upsert.latest_by_key(corrections(spark, data_dir)), store_states, keep_replaced=True
+    )
     after = pipeline.read_clean(spark, layers)
     replaced = layers.read(spark, "silver", "trips_clean_replaced")
     out = {}

@@ -56,6 +56,28 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(shared_root(spark), "strata", f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+def scale_settings(input_bytes: int, cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Settings for a run over ``input_bytes`` of Parquet on ``cores`` executor cores.
+
+    Shuffle partitions are sized so each holds about ``target_partition_bytes``
+    (never fewer than two per core); adaptive execution then coalesces small
+    partitions, splits skewed join partitions and rebalanced writes, and
+    converts joins to broadcasts from run-time sizes. Scan splits match the
+    shuffle target, so a task's working set stays the same throughout.
+    """
+    partitions = max(2 * cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+        "spark.sql.session.timeZone": "UTC",
+    }
+
+
 def build_session(app_name: str = "strata", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
     """A local session configured the way the jobs expect (UTC, AQE, no UI)."""
     spark = (
