@@ -151,3 +151,24 @@ def test_arrival_lateness_matches_a_running_maximum(spark, sf001):
     got = arrival_lateness(rows, "pickup_ts", 120, block_rows=97).filter("is_late")
     assert {r["_arrival_row"] for r in got.select("_arrival_row").collect()} == want
     assert want
+
+
+def test_ingest_restart_after_uncommitted_batch_repeats_nothing(spark, sf001):
+    work = fresh_dir(spark, "test-crash")
+    landing, table, cp = (os.path.join(work, d) for d in ("landing", "raw", "cp"))
+    trips = batch.trips(spark, sf001)
+    for r in range(2):
+        trips.filter(F.pmod("trip_id", F.lit(2)) == r).write.parquet(os.path.join(landing, f"part{r}"))
+    stream = trip_stream(spark, os.path.join(landing, "*"), "*.parquet", max_files_per_trigger=1)
+    st.stream_ingest(stream, table, cp, "test feed")
+    # Drop the last commit marker, as if the job died after writing its
+    # output but before recording the batch as done.
+    commits = os.path.join(cp, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    st.stream_ingest(trip_stream(spark, os.path.join(landing, "*"), "*.parquet", max_files_per_trigger=1), table, cp, "test feed")
+    out = spark.read.parquet(table).select(*trips.columns)
+    assert out.count() == trips.count()
+    assert out.exceptAll(trips).count() == 0 and trips.exceptAll(out).count() == 0
