@@ -103,14 +103,17 @@ def route_activity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vehicle_latest_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest usable position per vehicle, upserted per micro-batch."""
-    work = _workdir(spark, "latest-position")
-    table, staging = os.path.join(work, "latest"), os.path.join(work, "staging")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        sv.upsert_latest(spark, sv.latest_batch(batch), table, staging)
+    """Latest usable position per vehicle, kept up to date from the report stream.
 
-    st.run_available(vehicle_stream(spark, data_dir, VEHICLE_FILES).writeStream.foreachBatch(handle), os.path.join(work, "cp"))
+    The per-vehicle maximum is a streaming aggregate whose state (one row per
+    vehicle) is checkpointed; every micro-batch upserts its reports into that
+    state and rewrites the table from it.
+    """
+    work = _workdir(spark, "latest-position")
+    table = os.path.join(work, "latest")
+    latest = sv.latest_batch(vehicle_stream(spark, data_dir, VEHICLE_FILES))
+    writer = latest.writeStream.outputMode("complete").foreachBatch(lambda df, _: sv.write_latest(df, table))
+    st.run_available(writer, os.path.join(work, "cp"))
     return spark.read.parquet(table)
 
 

@@ -44,7 +44,12 @@ def route_windows(reports: DataFrame, size: str = "10 minutes", delay: str = "2
 
 
 def latest_batch(batch: DataFrame) -> DataFrame:
-    """Per vehicle within one micro-batch: the usable report with the largest (vehicle_ts, report_id)."""
+    """Per vehicle: the usable report with the largest (vehicle_ts, report_id).
+
+    Works on a batch DataFrame and on a stream; on a stream the running
+    maximum per vehicle lives in the fault-tolerant state store, one entry
+    per vehicle, so late or replayed reports never replace a newer one.
+    """
     best = F.max(F.struct("vehicle_ts", "report_id", "latitude", "longitude", "route_id")).alias("b")
     return (
         usable_position(batch)
@@ -61,8 +66,17 @@ def latest_batch(batch: DataFrame) -> DataFrame:
     )
 
 
+def write_latest(latest: DataFrame, table_path: str) -> None:
+    """Replace the latest-position table with the state's full per-vehicle result.
+
+    Each micro-batch's output is the complete table derived from the state
+    store, so a batch replayed after a crash rewrites the same rows.
+    """
+    latest.write.mode("overwrite").parquet(table_path)
+
+
 def upsert_latest(spark: SparkSession, updates: DataFrame, table_path: str, staging_path: str) -> None:
-    """Merge per-vehicle latest reports into the latest-position table.
+    """Merge per-vehicle latest reports into a stored latest-position table (batch).
 
     The current table and the updates are combined and reduced to the latest
     report per vehicle, so an older late report never replaces a newer one
