@@ -39,8 +39,9 @@ def refreshed_state(
     ``changed_keys`` holds the revised keys. Only rows with those keys are
     aggregated, with a semi join against the key set.
     """
-    old = additive_state(before.join(changed_keys, key, "left_semi"), groups, -1)
-    new = additive_state(after.join(changed_keys, key, "left_semi"), groups, 1)
+    keys = changed_keys.hint("shuffle_hash")
+    old = additive_state(before.join(keys, key, "left_semi"), groups, -1)
+    new = additive_state(after.join(keys, key, "left_semi"), groups, 1)
     names = list(groups)
     merged = state.unionByName(old).unionByName(new).groupBy(*names).agg(
         F.sum("trips").alias("trips"), F.sum("fare_cents").alias("fare_cents")

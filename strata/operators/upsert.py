@@ -2,9 +2,8 @@
 
 Spark's Parquet tables have no ``MERGE INTO``, so a merge is expressed as a
 left-anti join (target rows whose key has no revision) united with the
-accepted revisions. The join is left to the planner: adaptive execution
-broadcasts the revision keys when they are small at run time and otherwise
-runs a sort-merge join on the key, which scales with both sides.
+accepted revisions. The revision keys are the hash side of the join; a
+target bucketed on the key is read in place, so only the revisions move.
 """
 
 from __future__ import annotations
@@ -55,7 +54,10 @@ def merge_revisions(
     """
     source = [c for c in target.columns if c not in TYPED_COLUMNS]
     keys = latest.select(key).distinct()
-    kept = target.join(keys, key, "left_anti")
+    # Hash the (smaller) revised keys per partition and stream the target
+    # through them: no sort of the large side, and no shuffle of it at all
+    # when it is bucketed on the key with as many buckets as shuffle partitions.
+    kept = target.join(keys.hint("shuffle_hash"), key, "left_anti")
     return kept.select(*target.columns).unionByName(revised_rows(latest, source, rules).select(*target.columns))
 
 
@@ -79,7 +81,10 @@ def change_summary(
         F.struct(*[F.col(c) for c in rest]).alias("rev"),
         F.coalesce(keep_condition(rules), F.lit(False)).alias("passes"),
     )
-    joined = rev.join(cur, key, "left")
+    # Cut the target down to the revised keys first (a hash of the revision
+    # keys, the target streamed through it), then join two small sides.
+    touched = cur.join(latest.select(key).distinct().hint("shuffle_hash"), key, "left_semi")
+    joined = rev.join(touched, key, "left")
     same = F.lit(True)
     for c in rest:
         same = same & F.col(f"rev.{c}").eqNullSafe(F.col(f"cur.{c}"))

@@ -25,7 +25,7 @@ from strata.operators import enrich, outliers, profile, quality, refresh, report
 from strata.operators.derive import typed_trips
 from strata.operators.outliers import Fences
 from strata.plans import pipeline
-from strata.session import fresh_dir, pin_utc
+from strata.session import fresh_dir, pin_utc, scoped_conf
 from strata.sources.files import read_table
 from strata.sources.layers import Layers, layer_tables
 
@@ -181,18 +181,25 @@ def merge_corrections(
     keys = latest.select(TRIP_KEY).distinct()
     if before_merge is not None:
         before_merge(before)
-    if keep_replaced:
-        layers.write(before.join(keys, TRIP_KEY, "left_semi"), "silver", "trips_clean_replaced")
-    layers.write(upsert.merge_revisions(before, latest), "silver", "trips_clean_staged")
+    # Shuffle the revisions into exactly the clean table's buckets, so the
+    # clean table itself is read bucket by bucket without a shuffle.
+    buckets = layers.buckets(spark, "silver", "trips_clean")
+    settings = {"spark.sql.shuffle.partitions": str(buckets)} if buckets else {}
+    with scoped_conf(spark, settings):
+        if keep_replaced:
+            replaced = before.join(keys.hint("shuffle_hash"), TRIP_KEY, "left_semi")
+            layers.write(replaced, "silver", "trips_clean_replaced")
+        layers.write(upsert.merge_revisions(before, latest), "silver", "trips_clean_staged")
     staged = layers.read(spark, "silver", "trips_clean_staged")
-    layers.write(staged, "silver", "trips_clean", partition_by="pickup_date")
+    layers.write(staged, "silver", "trips_clean", partition_by="pickup_date", bucket=pipeline.clean_layout(staged))
     return keys
 
 
 def _clean_layers(spark: SparkSession, data_dir: str, label: str) -> Layers:
     layers = new_layers(spark, label)
     layers.create(spark)
-    layers.write(clean_rows(spark, data_dir), "silver", "trips_clean", partition_by="pickup_date")
+    bucket = pipeline.clean_layout(trips(spark, data_dir))
+    layers.write(clean_rows(spark, data_dir), "silver", "trips_clean", partition_by="pickup_date", bucket=bucket)
     return layers
 
 

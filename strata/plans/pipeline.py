@@ -25,7 +25,7 @@ from strata.operators.reports import demand_by_zone, fare_by_distance, trips_by_
 from strata.operators.validate import assert_valid, validate_row_counts
 from strata.session import pin_utc
 from strata.sources.files import scan_csv, scan_parquet_glob
-from strata.sources.layers import Layers
+from strata.sources.layers import Layers, bucket_count
 from strata.sources.lineage import add_lineage
 
 DEFAULT_SOURCE = "trip feed Q1 2024"
@@ -42,6 +42,12 @@ PIPELINE_TABLES = (
 )
 LAYER_OF = {table: layer for layer, table in PIPELINE_TABLES}
 
+# The clean table is bucketed by trip id, about this many rows per bucket
+# (around 10 GB of Parquet), so merges of revisions by trip id read it
+# without a shuffle; None keeps a date-rebalanced layout instead.
+ROWS_PER_BUCKET = 100_000_000
+CLEAN_KEY = "trip_id"
+
 
 @dataclass
 class PipelineConfig:
@@ -62,6 +68,7 @@ class PipelineConfig:
     k: float = 1.5
     rel_error: float = 0.01
     exact_fences: bool = True
+    rows_per_bucket: int | None = ROWS_PER_BUCKET
     stats: dict = field(default_factory=dict)
 
 
@@ -91,18 +98,33 @@ def ingest(spark: SparkSession, cfg: PipelineConfig) -> int:
     return rows
 
 
-def clean_table(spark: SparkSession, raw: DataFrame, layers: Layers) -> dict[str, int]:
+def clean_layout(raw: DataFrame, rows_per_bucket: int | None = ROWS_PER_BUCKET) -> tuple[str, int] | None:
+    """The clean table's bucketing, sized from the raw row count.
+
+    Counting a Parquet table reads only row-group footers, so this costs no
+    scan of the data.
+    """
+    if not rows_per_bucket or CLEAN_KEY not in raw.columns:
+        return None
+    return (CLEAN_KEY, bucket_count(raw.count(), rows_per_bucket))
+
+
+def clean_table(
+    spark: SparkSession, raw: DataFrame, layers: Layers, rows_per_bucket: int | None = ROWS_PER_BUCKET
+) -> dict[str, int]:
     """Write the clean table (partitioned by pickup date, all partitions
-    replaced) and the rejected table from ``raw``; returns the observed
-    raw, clean and rejected counts.
+    replaced, bucketed by trip id) and the rejected table from ``raw``;
+    returns the observed raw, clean and rejected counts.
 
     Two writes, each one scan of the raw table: the clean branch shuffles
-    once to drop repeats, the rejected branch is a filter with no shuffle.
+    once to drop repeats (with map-side partial aggregation, so a large group
+    of copies collapses before the shuffle) and once to lay out the buckets;
+    the rejected branch is a filter with no shuffle.
     """
     pin_utc(spark)
     clean_obs = Observation("clean")
     cleaned = clean_trips(raw).observe(clean_obs, F.count(F.lit(1)).alias("rows"))
-    layers.write(cleaned, "silver", "trips_clean", partition_by="pickup_date")
+    layers.write(cleaned, "silver", "trips_clean", partition_by="pickup_date", bucket=clean_layout(raw, rows_per_bucket))
 
     rej_obs = Observation("rejected")
     typed = typed_trips(raw).observe(
@@ -133,7 +155,7 @@ def retention_frame(spark: SparkSession, counts: Mapping[str, int]) -> DataFrame
 def clean(spark: SparkSession, cfg: PipelineConfig) -> DataFrame:
     """Cleaning stage over the bronze table; returns the summary row."""
     raw = cfg.layers.read(spark, "bronze", "trips_raw")
-    counts = clean_table(spark, raw, cfg.layers)
+    counts = clean_table(spark, raw, cfg.layers, cfg.rows_per_bucket)
     cfg.stats.update(counts)
     return retention_frame(spark, counts)
 

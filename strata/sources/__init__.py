@@ -4,7 +4,9 @@ from strata.sources.files import read_table, scan_csv, scan_date_range, scan_par
 from strata.sources.layers import (
     LAYERS,
     Layers,
+    bucket_count,
     layer_tables,
+    sink_bucketed,
     sink_overwrite,
     sink_partitioned,
 )
@@ -14,12 +16,14 @@ __all__ = [
     "LAYERS",
     "Layers",
     "add_lineage",
+    "bucket_count",
     "layer_tables",
     "read_table",
     "scan_csv",
     "scan_date_range",
     "scan_parquet_glob",
     "scan_table",
+    "sink_bucketed",
     "sink_overwrite",
     "sink_partitioned",
 ]

@@ -56,6 +56,41 @@ def sink_partitioned(
     )
 
 
+def sink_bucketed(
+    df: DataFrame,
+    name: str,
+    path: str,
+    bucket_col: str,
+    buckets: int,
+    by: Sequence[str] | str | None = "pickup_date",
+    fmt: str = "parquet",
+) -> None:
+    """As ``sink_partitioned``, with rows also hashed into ``buckets`` buckets of ``bucket_col``.
+
+    One shuffle on the bucket column puts each bucket in one task, which
+    writes at most one file per date, and the catalog records the bucketing:
+    a later join or aggregate on ``bucket_col`` reads the table without
+    shuffling it, so merging revisions moves only the revisions. Tasks are
+    sized by bucket, not by date, so a date holding an outsized share of rows
+    only makes its files larger.
+    """
+    writer = (
+        df.repartition(buckets, bucket_col)
+        .write.format(fmt)
+        .mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .option("path", path)
+    )
+    if by:
+        writer = writer.partitionBy(*([by] if isinstance(by, str) else list(by)))
+    writer.bucketBy(buckets, bucket_col).saveAsTable(name)
+
+
+def bucket_count(rows: int, rows_per_bucket: int) -> int:
+    """Buckets for a table of about ``rows`` rows (at least one)."""
+    return max(1, -(-int(rows) // int(rows_per_bucket)))
+
+
 @dataclass(frozen=True)
 class Layers:
     """Where one deployment's layer tables live.
@@ -83,8 +118,17 @@ class Layers:
             location = os.path.join(self.root, layer)
             spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{self.schema(layer)}` LOCATION '{location}'")
 
-    def write(self, df: DataFrame, layer: str, table: str, partition_by: Sequence[str] | str | None = None) -> None:
-        if partition_by:
+    def write(
+        self,
+        df: DataFrame,
+        layer: str,
+        table: str,
+        partition_by: Sequence[str] | str | None = None,
+        bucket: tuple[str, int] | None = None,
+    ) -> None:
+        if bucket:
+            sink_bucketed(df, self.name(layer, table), self.path(layer, table), bucket[0], bucket[1], partition_by, self.fmt)
+        elif partition_by:
             sink_partitioned(df, self.name(layer, table), self.path(layer, table), partition_by, self.fmt)
         else:
             sink_overwrite(df, self.name(layer, table), self.path(layer, table), self.fmt)
@@ -101,6 +145,17 @@ class Layers:
             df = spark.read.format(self.fmt).load(self.path(layer, table))
         return df.select(*columns) if columns else df
 
+    def buckets(self, spark: SparkSession, layer: str, table: str) -> int | None:
+        """The table's bucket count as recorded in the catalog, if bucketed."""
+        try:
+            rows = spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(layer, table)}").collect()
+        except AnalysisException:
+            return None
+        for r in rows:
+            if r["col_name"] == "Num Buckets":
+                return int(r["data_type"])
+        return None
+
     def exists(self, spark: SparkSession, layer: str, table: str) -> bool:
         try:
             self.read(spark, layer, table)

@@ -65,3 +65,27 @@ def test_full_row_dedup_is_one_shuffle_with_partial_aggregation(spark, sf001):
 def test_small_results_sort_without_a_range_shuffle(spark, sf001):
     plan = plan_of(reports.trips_by_hour(batch.clean(spark, sf001)))
     assert "rangepartitioning" not in plan
+
+
+def test_merge_reads_the_bucketed_clean_table_without_shuffling_it(spark, sf001):
+    from strata.operators import upsert
+    from strata.plans import pipeline
+    from strata.session import scoped_conf
+    from strata.sources.layers import Layers
+    from strata.session import fresh_dir
+
+    layers = Layers("strata_plan_merge", fresh_dir(spark, "plan-merge"))
+    layers.create(spark)
+    layers.write(batch.clean_rows(spark, sf001), "silver", "trips_clean", partition_by="pickup_date", bucket=("trip_id", 4))
+    assert layers.buckets(spark, "silver", "trips_clean") == 4
+    before = pipeline.read_clean(spark, layers)
+    latest = upsert.latest_by_key(batch.corrections(spark, sf001))
+    with scoped_conf(spark, {"spark.sql.shuffle.partitions": "4", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(upsert.merge_revisions(before, latest))
+    tree = plan.split("\n\n")[0]
+    assert "ShuffledHashJoin" in tree and "SortMergeJoin" not in tree
+    # The clean table's scan feeds the join directly, with no exchange above it.
+    lines = tree.splitlines()
+    scan_at = next(i for i, line in enumerate(lines) if "Scan parquet" in line and "trips_clean" in line)
+    join_at = next(i for i, line in enumerate(lines) if "ShuffledHashJoin" in line)
+    assert not any("Exchange" in line for line in lines[join_at + 1:scan_at])
