@@ -43,9 +43,11 @@ PIPELINE_TABLES = (
 LAYER_OF = {table: layer for layer, table in PIPELINE_TABLES}
 
 # The clean table is bucketed by trip id, about this many rows per bucket
-# (around 10 GB of Parquet), so merges of revisions by trip id read it
-# without a shuffle; None keeps a date-rebalanced layout instead.
-ROWS_PER_BUCKET = 100_000_000
+# (a few GB of Parquet), so merges of revisions by trip id read it without a
+# shuffle; None keeps a date-rebalanced layout instead. Buckets multiply with
+# dates into files, so fewer, larger buckets keep the file count down at the
+# cost of larger write tasks.
+ROWS_PER_BUCKET = 50_000_000
 CLEAN_KEY = "trip_id"
 
 
