@@ -104,11 +104,13 @@ def clean_layout(raw: DataFrame, rows_per_bucket: int | None = ROWS_PER_BUCKET)
     """The clean table's bucketing, sized from the raw row count.
 
     Counting a Parquet table reads only row-group footers, so this costs no
-    scan of the data.
+    scan of the data. A table smaller than two buckets is not bucketed: its
+    merges are cheap anyway, and one bucket would serialise the write.
     """
     if not rows_per_bucket or CLEAN_KEY not in raw.columns:
         return None
-    return (CLEAN_KEY, bucket_count(raw.count(), rows_per_bucket))
+    buckets = bucket_count(raw.count(), rows_per_bucket)
+    return (CLEAN_KEY, buckets) if buckets > 1 else None
 
 
 def clean_table(
