@@ -9,7 +9,8 @@ reused for the outlier table.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -74,6 +75,19 @@ class PipelineConfig:
     stats: dict = field(default_factory=dict)
 
 
+def run_together(*actions: Callable[[], object]) -> list:
+    """Run independent Spark actions as concurrent jobs and wait for all.
+
+    Spark schedules jobs submitted from separate threads side by side, so two
+    writes that each leave cores idle (a short table, a skewed last task)
+    share the cluster instead of queueing. The first failure is raised after
+    every job has finished.
+    """
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        futures = [pool.submit(a) for a in actions]
+        return [f.result() for f in futures]
+
+
 def load_zones(spark: SparkSession, cfg: PipelineConfig) -> DataFrame:
     if cfg.zones_format == "csv":
         return scan_csv(spark, cfg.zones)
@@ -128,7 +142,7 @@ def clean_table(
     pin_utc(spark)
     clean_obs = Observation("clean")
     cleaned = clean_trips(raw).observe(clean_obs, F.count(F.lit(1)).alias("rows"))
-    layers.write(cleaned, "silver", "trips_clean", partition_by="pickup_date", bucket=clean_layout(raw, rows_per_bucket))
+    layout = clean_layout(raw, rows_per_bucket)
 
     rej_obs = Observation("rejected")
     typed = typed_trips(raw).observe(
@@ -139,7 +153,10 @@ def clean_table(
     rejected = typed.withColumn("rejection_reason", first_violation()).filter(
         F.col("rejection_reason").isNotNull()
     )
-    layers.write(rejected, "silver", "trips_rejected")
+    run_together(
+        lambda: layers.write(cleaned, "silver", "trips_clean", partition_by="pickup_date", bucket=layout),
+        lambda: layers.write(rejected, "silver", "trips_rejected"),
+    )
     return {
         "raw_rows": int(rej_obs.get["raw_rows"]),
         "clean_rows": int(clean_obs.get["rows"]),
@@ -197,20 +214,22 @@ def report_tables(
     pin_utc(spark)
     if check_zone_keys:
         assert_unique_keys(zones, "LocationID")
-    outputs = {
-        "trips_by_hour": trips_by_hour(silver),
-        "demand_by_zone": demand_by_zone(silver, zones),
-        "fare_by_distance": fare_by_distance(silver),
-    }
-    fences = Fences.of(fence_bounds(silver, "fare_amount", k, rel_error, exact_fences))
-    outputs["outliers"] = iqr_outliers(silver, fences)
-
-    rows = []
-    for table, df in outputs.items():
+    def write(table: str, df: DataFrame) -> tuple[str, int]:
         obs = Observation(table)
         layers.write(df.observe(obs, F.count(F.lit(1)).alias("rows")), "gold", table)
-        rows.append((table, int(obs.get["rows"])))
-    return rows, fences
+        return table, int(obs.get["rows"])
+
+    def outliers() -> tuple[tuple[str, int], Fences]:
+        fences = Fences.of(fence_bounds(silver, "fare_amount", k, rel_error, exact_fences))
+        return write("outliers", iqr_outliers(silver, fences)), fences
+
+    hourly, zones_written, buckets, (outlier_rows, fences) = run_together(
+        lambda: write("trips_by_hour", trips_by_hour(silver)),
+        lambda: write("demand_by_zone", demand_by_zone(silver, zones)),
+        lambda: write("fare_by_distance", fare_by_distance(silver)),
+        outliers,
+    )
+    return [hourly, zones_written, buckets, outlier_rows], fences
 
 
 def report(spark: SparkSession, cfg: PipelineConfig) -> DataFrame:
