@@ -1,4 +1,4 @@
-"""Reference SQL for the batch reports, one ``sql/<name>.sql`` file per report.
+"""DuckDB SQL stating what each batch report returns, one ``sql/<name>.sql`` file per report.
 
 Each file states in plain DuckDB SQL what the Spark job of the same name in
 ``strata.plans.batch`` returns, over the landed tables registered as views

@@ -1,4 +1,4 @@
-"""Every batch report against its reference SQL in DuckDB, at sf0.01 and on
+"""Every batch report against its DuckDB statement of the same result, at sf0.01 and on
 the odd tables (nulls, repeated rows, repeated lookup keys)."""
 
 import os
@@ -15,7 +15,7 @@ JOB_OF = {"typed_trips": "typed_trips_job"}
 
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, name, folder):
+def test_matches_duckdb_sql(spark, data_root, name, folder):
     path = os.path.join(data_root, folder)
     if not os.path.isdir(path):
         pytest.skip(f"no {folder} tables")
