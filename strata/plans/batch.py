@@ -421,7 +421,17 @@ def segmented_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_profiling(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.profile_report(trips(spark, data_dir))
+    """Profile the raw trips: the figures table (shape, nulls, pickup range,
+    anomalies) and the per-column statistics, both written to a profiling
+    folder; returns the figures."""
+    raw = trips(spark, data_dir)
+    layers = new_layers(spark, "profiling")
+    layers.create(spark)
+    pipeline.run_together(
+        lambda: layers.write(profile.profile_report(raw), "bronze", "trips_profile"),
+        lambda: layers.write(profile.profile_describe(raw), "bronze", "trips_column_stats"),
+    )
+    return layers.read(spark, "bronze", "trips_profile")
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
