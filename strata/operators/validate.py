@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+
+log = logging.getLogger("strata.validate")
 
 
 class ValidationError(ValueError):
@@ -36,7 +39,10 @@ def validate_row_counts(
 
 def assert_valid(report: DataFrame) -> DataFrame:
     """Raise ``ValidationError`` naming every mismatching table; return the report otherwise."""
-    bad = [r["table_name"] for r in report.filter(~F.col("ok")).select("table_name").collect()]
+    rows = report.collect()
+    for r in rows:
+        log.info("%s %s: expected %s, actual %s", "ok" if r["ok"] else "MISMATCH", r["table_name"], r["expected"], r["actual"])
+    bad = [r["table_name"] for r in rows if not r["ok"]]
     if bad:
         raise ValidationError(f"row counts differ from expected for: {', '.join(sorted(bad))}")
     return report

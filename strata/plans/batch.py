@@ -117,15 +117,21 @@ def independent_counts(spark: SparkSession, data_dir: str, fence_pair: Fences) -
     raw = trips(spark, data_dir)
     c = clean(spark, data_dir)
     z = zones(spark, data_dir)
-    recon = quality.reconcile(raw, key=TRIP_KEY).first()
+    recon, hours, zone_rows, buckets, outlier_rows = pipeline.run_together(
+        lambda: quality.reconcile(raw, key=TRIP_KEY).first(),
+        lambda: reports.trips_by_hour(c).count(),
+        lambda: reports.demand_by_zone(c, z).count(),
+        lambda: reports.fare_by_distance(c).count(),
+        lambda: outliers.iqr_outliers(c, fence_pair).count(),
+    )
     return {
         "trips_raw": recon["raw_rows"],
         "trips_clean": recon["clean_rows"],
         "trips_rejected": recon["rejected_rows"],
-        "trips_by_hour": reports.trips_by_hour(c).count(),
-        "demand_by_zone": reports.demand_by_zone(c, z).count(),
-        "fare_by_distance": reports.fare_by_distance(c).count(),
-        "outliers": outliers.iqr_outliers(c, fence_pair).count(),
+        "trips_by_hour": hours,
+        "demand_by_zone": zone_rows,
+        "fare_by_distance": buckets,
+        "outliers": outlier_rows,
     }
 
 

@@ -9,6 +9,7 @@ reused for the outlier table.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -31,6 +32,8 @@ from strata.sources.lineage import add_lineage
 
 DEFAULT_SOURCE = "trip feed Q1 2024"
 
+log = logging.getLogger("strata.pipeline")
+
 # Every table the pipeline writes, as (layer, table).
 PIPELINE_TABLES = (
     ("bronze", "trips_raw"),
@@ -105,7 +108,9 @@ def ingest_files(spark: SparkSession, landing: str, layers: Layers, source_label
     obs = Observation("ingest")
     raw = add_lineage(scan_parquet_glob(spark, landing), source_label)
     layers.write(raw.observe(obs, F.count(F.lit(1)).alias("rows")), "bronze", "trips_raw")
-    return int(obs.get["rows"])
+    rows = int(obs.get["rows"])
+    log.info("ingested %d rows from %s into %s", rows, landing, layers.name("bronze", "trips_raw"))
+    return rows
 
 
 def ingest(spark: SparkSession, cfg: PipelineConfig) -> int:
@@ -157,11 +162,17 @@ def clean_table(
         lambda: layers.write(cleaned, "silver", "trips_clean", partition_by="pickup_date", bucket=layout),
         lambda: layers.write(rejected, "silver", "trips_rejected"),
     )
-    return {
+    counts = {
         "raw_rows": int(rej_obs.get["raw_rows"]),
         "clean_rows": int(clean_obs.get["rows"]),
         "rejected_rows": int(rej_obs.get["rejected_rows"]),
     }
+    retained = 100.0 * counts["clean_rows"] / counts["raw_rows"] if counts["raw_rows"] else float("nan")
+    log.info(
+        "raw %d rows, clean %d, rejected %d, retained %.2f%%",
+        counts["raw_rows"], counts["clean_rows"], counts["rejected_rows"], retained,
+    )
+    return counts
 
 
 def retention_frame(spark: SparkSession, counts: Mapping[str, int]) -> DataFrame:
@@ -229,7 +240,9 @@ def report_tables(
         lambda: write("fare_by_distance", fare_by_distance(silver)),
         outliers,
     )
-    return [hourly, zones_written, buckets, outlier_rows], fences
+    written = [hourly, zones_written, buckets, outlier_rows]
+    log.info("reporting tables written: %s; fences %s", written, fences)
+    return written, fences
 
 
 def report(spark: SparkSession, cfg: PipelineConfig) -> DataFrame:
