@@ -30,7 +30,7 @@ def pin_utc(spark: SparkSession) -> SparkSession:
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return (spark.conf.get("spark.master", None) or "").startswith("local")
 
 
 @contextlib.contextmanager
@@ -56,7 +56,7 @@ def shared_root(spark: SparkSession) -> str:
     a new temporary folder, which is then recorded in the session so that
     later calls agree.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
+    root = spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
         if not _is_local(spark):
             raise RuntimeError(
@@ -64,8 +64,11 @@ def shared_root(spark: SparkSession) -> str:
             )
         root = tempfile.mkdtemp(prefix="strata-")
         spark.conf.set(CHECKPOINT_KEY, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
+    # DataFrame.checkpoint() writes under the context's checkpoint folder;
+    # point it at the shared root when nothing else has.
+    context = getattr(spark, "sparkContext", None)
+    if context is not None and context.getCheckpointDir() is None:
+        context.setCheckpointDir(os.path.join(root, "rdd"))
     return root
 
 
