@@ -284,3 +284,85 @@ def vendor_rejection_rate(typed_raw: DataFrame) -> DataFrame:
         F.count_if(first_violation().isNotNull()).alias("rejected_rows"),
     )
     return out.withColumn("rejected_pct", pct_half_up("rejected_rows", "raw_rows"))
+
+
+# Grouping sets of the one-pass gold rollup, in ``grouping_id`` order.
+ROLLUP_SETS = ("pickup_hour", "PULocationID", "distance_bucket", "fare_cents")
+
+
+def gold_rollup(clean: DataFrame) -> DataFrame:
+    """Trips and fare cents per hour, per pickup zone, per whole-mile bucket
+    and per distinct fare, from one scan and one shuffle.
+
+    A GROUPING SETS aggregate expands each row once per set before the
+    map-side partial aggregation, so the clean table is read once for all
+    three reports and for the exact fare quartiles. The result is small:
+    24 hours, the zone ids, at most 100 buckets and at most 49,999 distinct
+    cent fares below 500 dollars. ``set`` names the grouping of each row.
+    """
+    keyed = clean.select(
+        pickup_hour().alias("pickup_hour"),
+        F.col("PULocationID"),
+        F.floor("trip_distance").cast("bigint").alias("distance_bucket"),
+        cents("fare_amount").alias("fare_cents"),
+    )
+    sets = [[c] for c in ROLLUP_SETS]
+    rolled = keyed.groupingSets(sets, *ROLLUP_SETS).agg(
+        F.count(F.lit(1)).alias("total_trips"),
+        F.sum("fare_cents").alias("__cents"),
+        F.grouping_id().alias("__gid"),
+    )
+    # grouping_id sets one bit per column left out, first column highest.
+    width = len(ROLLUP_SETS)
+    names = F.create_map(
+        *[x for i, c in enumerate(ROLLUP_SETS) for x in (F.lit((1 << width) - 1 - (1 << (width - 1 - i))), F.lit(c))]
+    )
+    return rolled.withColumn("set", names[F.col("__gid")]).drop("__gid")
+
+
+def _rollup_part(rollup: DataFrame, name: str) -> DataFrame:
+    return rollup.filter(F.col("set") == name)
+
+
+def trips_by_hour_from(rollup: DataFrame) -> DataFrame:
+    out = _rollup_part(rollup, "pickup_hour").select("pickup_hour", "total_trips", "__cents")
+    return sort_small(_with_mean(out).select("pickup_hour", "total_trips", "avg_fare"), "pickup_hour")
+
+
+def fare_by_distance_from(rollup: DataFrame) -> DataFrame:
+    out = _rollup_part(rollup, "distance_bucket").select("distance_bucket", "total_trips", "__cents")
+    return sort_small(_with_mean(out).select("distance_bucket", "avg_fare", "total_trips"), "distance_bucket")
+
+
+def demand_by_zone_from(rollup: DataFrame, zones: DataFrame) -> DataFrame:
+    counts = _rollup_part(rollup, "PULocationID").select("PULocationID", "total_trips")
+    joined = enrich_left(counts, zones, "PULocationID", "LocationID", ["Zone", "Borough"])
+    return sort_small(
+        joined.select("PULocationID", "Zone", "Borough", "total_trips"),
+        F.col("total_trips").desc(), F.col("PULocationID").asc_nulls_last(), F.col("Zone").asc_nulls_last(),
+    )
+
+
+def fare_quartiles_from(rollup: DataFrame, k: float = 1.5) -> DataFrame:
+    """Exact q1, q3 and fences from the rollup's fare counts.
+
+    The quantile p is the smallest fare whose running count reaches p x n;
+    the running count is a window over the distinct cent fares, a bounded
+    table (see ``gold_rollup``).
+    """
+    fares = _rollup_part(rollup, "fare_cents").filter(F.col("fare_cents").isNotNull())
+    running = fares.select(
+        "fare_cents",
+        F.sum("total_trips").over(Window.orderBy("fare_cents").rowsBetween(Window.unboundedPreceding, 0)).alias("cum"),
+        F.sum("total_trips").over(Window.partitionBy()).alias("n"),
+    )
+    q = running.agg(
+        F.min(F.when(F.col("cum") >= F.col("n") * 0.25, F.col("fare_cents"))).alias("c1"),
+        F.min(F.when(F.col("cum") >= F.col("n") * 0.75, F.col("fare_cents"))).alias("c3"),
+    )
+    q1, q3 = dollars("c1"), dollars("c3")
+    iqr = q3 - q1
+    return q.select(
+        q1.alias("q1"), q3.alias("q3"), iqr.alias("iqr"),
+        (q1 - F.lit(k) * iqr).alias("lower_fence"), (q3 + F.lit(k) * iqr).alias("upper_fence"),
+    )

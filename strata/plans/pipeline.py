@@ -23,9 +23,15 @@ from strata.operators.derive import TYPED_COLUMNS, typed_trips
 from strata.operators.enrich import assert_unique_keys
 from strata.operators.outliers import Fences, fence_bounds, iqr_outliers
 from strata.operators.quality import clean_trips
-from strata.operators.reports import demand_by_zone, fare_by_distance, trips_by_hour
+from strata.operators.reports import (
+    demand_by_zone_from,
+    fare_by_distance_from,
+    fare_quartiles_from,
+    gold_rollup,
+    trips_by_hour_from,
+)
 from strata.operators.validate import assert_valid, validate_row_counts
-from strata.session import pin_utc
+from strata.session import pin_utc, shared_root
 from strata.sources.files import scan_csv, scan_parquet_glob
 from strata.sources.layers import Layers, bucket_count
 from strata.sources.lineage import add_lineage
@@ -216,9 +222,11 @@ def report_tables(
 ) -> tuple[list[tuple[str, int]], Fences]:
     """Write the four reporting tables; returns [(table_name, row_count)] and the fences.
 
-    The fences are computed once and their values reused for the outlier
-    table, so the outliers and any figures derived from them agree. They are
-    exact quartiles by default, so a rerun reproduces the outlier table (see
+    The three aggregates and the exact fare quartiles come from one scan of
+    the clean table (``gold_rollup``); the outlier table is a second scan
+    filtered by the fences, which are computed once and reused, so the
+    outliers and any figures derived from them agree. The fences are exact
+    quartiles by default, so a rerun reproduces the outlier table (see
     ``fence_bounds``). With ``check_zone_keys`` a repeated lookup id stops the
     job before any demand table is written.
     """
@@ -230,15 +238,19 @@ def report_tables(
         layers.write(df.observe(obs, F.count(F.lit(1)).alias("rows")), "gold", table)
         return table, int(obs.get["rows"])
 
-    def outliers() -> tuple[tuple[str, int], Fences]:
-        fences = Fences.of(fence_bounds(silver, "fare_amount", k, rel_error, exact_fences))
-        return write("outliers", iqr_outliers(silver, fences)), fences
-
-    hourly, zones_written, buckets, (outlier_rows, fences) = run_together(
-        lambda: write("trips_by_hour", trips_by_hour(silver)),
-        lambda: write("demand_by_zone", demand_by_zone(silver, zones)),
-        lambda: write("fare_by_distance", fare_by_distance(silver)),
-        outliers,
+    # One scan of the clean table feeds all three aggregates and the exact
+    # fare quartiles; the small rollup is stored once in the shared folder.
+    shared_root(spark)
+    rollup = gold_rollup(silver).checkpoint(eager=True)
+    if exact_fences:
+        fences = Fences.of(fare_quartiles_from(rollup, k))
+    else:
+        fences = Fences.of(fence_bounds(silver, "fare_amount", k, rel_error, exact=False))
+    hourly, zones_written, buckets, outlier_rows = run_together(
+        lambda: write("trips_by_hour", trips_by_hour_from(rollup)),
+        lambda: write("demand_by_zone", demand_by_zone_from(rollup, zones)),
+        lambda: write("fare_by_distance", fare_by_distance_from(rollup)),
+        lambda: write("outliers", iqr_outliers(silver, fences)),
     )
     written = [hourly, zones_written, buckets, outlier_rows]
     log.info("reporting tables written: %s; fences %s", written, fences)

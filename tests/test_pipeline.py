@@ -115,3 +115,21 @@ def test_merge_takes_latest_revision_and_drops_failing_ones(spark):
     assert merged == {1: 21.0, 3: 12.0, 4: 30.0}
     summary = {r["action"]: r["trips"] for r in upsert.change_summary(target, latest).collect()}
     assert summary == {"updated": 1, "unchanged": 0, "removed": 1, "inserted": 1, "ignored": 1}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_one_pass_rollup_equals_separate_reports(spark, data_root, folder):
+    from strata.operators import outliers
+
+    path = os.path.join(data_root, folder)
+    clean = batch.clean(spark, path)
+    zones = batch.zones(spark, path)
+    rollup = reports.gold_rollup(clean)
+    pairs = [
+        (reports.trips_by_hour_from(rollup), reports.trips_by_hour(clean)),
+        (reports.fare_by_distance_from(rollup), reports.fare_by_distance(clean)),
+        (reports.demand_by_zone_from(rollup, zones), reports.demand_by_zone(clean, zones)),
+        (reports.fare_quartiles_from(rollup), outliers.exact_quartiles(clean)),
+    ]
+    for one_pass, separate in pairs:
+        assert [tuple(r) for r in one_pass.collect()] == [tuple(r) for r in separate.collect()]
