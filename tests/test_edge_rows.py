@@ -215,3 +215,35 @@ def test_rule_labels_are_the_published_strings():
         "trip_duration_min <= 0",
         "trip_duration_min >= 180",
     ]
+
+
+def test_fare_plateau_flags_flat_stretches(spark):
+    # Made-up bucket means with a flat run at 70.00 (a flat-rate fare).
+    buckets = spark.createDataFrame(
+        [(0, 8.5, 10), (1, 12.0, 10), (2, 70.0, 5), (3, 70.4, 5), (5, 71.0, 2), (6, 90.0, 1)],
+        "distance_bucket bigint, avg_fare double, total_trips bigint",
+    )
+    got = {r["distance_bucket"]: (r["fare_change"], r["flat"]) for r in reports.fare_plateau(buckets).collect()}
+    assert got[0] == (None, False)
+    assert got[1] == (3.5, False)
+    assert got[3] == (0.4, True)
+    assert got[5] == (0.6, True)  # the nearest lower bucket present is 3
+    assert got[6] == (19.0, False)
+
+
+def test_sparse_buckets_and_core_share(spark):
+    buckets = spark.createDataFrame(
+        [(1, 40, 1.0), (49, 32, 1.0), (50, 28, 1.0)], "distance_bucket bigint, total_trips bigint, avg_fare double"
+    )
+    rows = {r["distance_bucket"]: tuple(r)[1:] for r in reports.sparse_buckets(buckets).collect()}
+    assert rows[1] == (40, False, True, 72.0)
+    assert rows[49] == (32, True, True, 72.0)
+    assert rows[50] == (28, True, False, 72.0)
+
+
+def test_hour_extremes_break_ties_by_smallest_hour(spark):
+    hourly = spark.createDataFrame(
+        [(5, 10, 20.0), (3, 10, 20.0), (7, 2, 15.0), (9, 2, 9.0)], "pickup_hour int, total_trips bigint, avg_fare double"
+    )
+    r = reports.hour_extremes(hourly).first()
+    assert tuple(r) == (3, 10, 7, 2, 3, 20.0)
