@@ -85,6 +85,8 @@ def scale_settings(input_bytes: int, cores: int, target_partition_bytes: int = 2
     partitions, splits skewed join partitions and rebalanced writes, and
     converts joins to broadcasts from run-time sizes. Scan splits match the
     shuffle target, so a task's working set stays the same throughout.
+    Streaming state lives in RocksDB, off the JVM heap, so de-duplication and
+    window state can outgrow executor memory.
     """
     partitions = max(2 * cores, -(-input_bytes // target_partition_bytes))
     return {
@@ -95,6 +97,9 @@ def scale_settings(input_bytes: int, cores: int, target_partition_bytes: int = 2
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
         "spark.sql.session.timeZone": "UTC",
     }
 
