@@ -15,6 +15,7 @@ the columns each report needs in the shuffle.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import os
 import uuid
 
@@ -31,6 +32,8 @@ from strata.sources.layers import Layers, layer_tables
 
 TRIP_KEY = "trip_id"
 
+log = logging.getLogger("strata.batch")
+
 
 def trips(spark: SparkSession, data_dir: str) -> DataFrame:
     pin_utc(spark)
@@ -427,17 +430,12 @@ def segmented_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_profiling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the raw trips: the figures table (shape, nulls, pickup range,
-    anomalies) and the per-column statistics, both written to a profiling
-    folder; returns the figures."""
+    """Profile the raw trips: returns the figures (shape, nulls, pickup range,
+    anomalies) and logs the per-column statistics, one line per column."""
     raw = trips(spark, data_dir)
-    layers = new_layers(spark, "profiling")
-    layers.create(spark)
-    pipeline.run_together(
-        lambda: layers.write(profile.profile_report(raw), "bronze", "trips_profile"),
-        lambda: layers.write(profile.profile_describe(raw), "bronze", "trips_column_stats"),
-    )
-    return layers.read(spark, "bronze", "trips_profile")
+    for r in profile.profile_describe(raw).collect():
+        log.info("column %s: %s", r["column_name"], {k: v for k, v in r.asDict().items() if k != "column_name"})
+    return profile.profile_report(raw)
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
