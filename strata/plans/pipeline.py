@@ -21,7 +21,7 @@ from strata.functions.money import pct_half_up
 from strata.functions.rules import first_violation
 from strata.operators.derive import TYPED_COLUMNS, typed_trips
 from strata.operators.enrich import assert_unique_keys
-from strata.operators.outliers import Fences, fence_bounds, iqr_outliers
+from strata.operators.outliers import Fences, fence_bounds, iqr_outliers, outlier_kpis
 from strata.operators.quality import clean_trips
 from strata.operators.reports import (
     demand_by_zone_from,
@@ -265,6 +265,10 @@ def report(spark: SparkSession, cfg: PipelineConfig) -> DataFrame:
     )
     cfg.stats["fences"] = fences
     cfg.stats.update({f"{t}_rows": n for t, n in rows})
+    # Dashboard figures from the stored outliers, so they share its fences.
+    kpis = outlier_kpis(cfg.layers.read(spark, "gold", "outliers")).first().asDict()
+    cfg.stats["outlier_kpis"] = kpis
+    log.info("outlier figures: %s", kpis)
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 

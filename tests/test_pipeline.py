@@ -133,3 +133,14 @@ def test_one_pass_rollup_equals_separate_reports(spark, data_root, folder):
     ]
     for one_pass, separate in pairs:
         assert [tuple(r) for r in one_pass.collect()] == [tuple(r) for r in separate.collect()]
+
+
+def test_outlier_figures_share_the_run_fences(spark, run):
+    from strata.operators import outliers
+
+    cfg, result = run
+    kpis = cfg.stats["outlier_kpis"]
+    assert kpis["outlier_count"] == result["outliers"]
+    silver = pipeline.read_clean(spark, cfg.layers)
+    again = outliers.outlier_kpis(outliers.iqr_outliers(silver, cfg.stats["fences"])).first().asDict()
+    assert again == kpis
