@@ -220,11 +220,14 @@ def trip_correction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """trips_by_hour after the merge, refreshed from its stored additive state."""
-    return refresh_reports(spark, data_dir)["trips_by_hour"]
+    """Refresh the hourly, zone and distance reports after the merge and
+    return the refreshed hourly report as stored."""
+    layers, refreshed = refresh_reports(spark, data_dir)
+    pipeline.run_together(*[lambda n=n, df=df: layers.write(df, "gold", n) for n, df in refreshed.items()])
+    return reports.sort_small(layers.read(spark, "gold", "trips_by_hour"), "pickup_hour")
 
 
-def refresh_reports(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def refresh_reports(spark: SparkSession, data_dir: str) -> tuple[Layers, dict[str, DataFrame]]:
     """Refresh the hourly, zone and distance reports after a merge.
 
     Before the merge each report's additive state (trips and fare cents per
@@ -254,7 +257,7 @@ def refresh_reports(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     zone_counts = out["demand_by_zone"].select("PULocationID", "total_trips")
     joined = enrich.enrich_left(zone_counts, zones(spark, data_dir), "PULocationID", "LocationID", ["Zone", "Borough"])
     out["demand_by_zone"] = joined.select("PULocationID", "Zone", "Borough", "total_trips")
-    return out
+    return layers, out
 
 
 def upsert_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,7 +84,7 @@ def test_upsert_is_idempotent_and_refresh_equals_rebuild(spark, sf001):
     assert once == twice
 
     merged = pipeline.read_clean(spark, layers)
-    refreshed = batch.refresh_reports(spark, sf001)
+    _, refreshed = batch.refresh_reports(spark, sf001)
     assert sorted(map(tuple, refreshed["trips_by_hour"].collect())) == sorted(map(tuple, reports.trips_by_hour(merged).collect()))
     assert sorted(map(tuple, refreshed["fare_by_distance"].collect())) == sorted(map(tuple, reports.fare_by_distance(merged).collect()))
     full_zone = reports.demand_by_zone(merged, batch.zones(spark, sf001))
