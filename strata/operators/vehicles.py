@@ -8,7 +8,7 @@ report once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.money import pct_half_up
@@ -101,3 +101,39 @@ def latest_positions(reports: DataFrame, key: str = "vehicle_id") -> DataFrame:
             F.col("__best.route_id").alias("route_id"),
         )
     )
+
+
+def report_gaps(reports: DataFrame, key: str = "vehicle_id", block: str = "1 hour") -> DataFrame:
+    """Minutes since the same vehicle's previous report, for every usable report.
+
+    Reports are taken once each (earliest publication), ordered by reading
+    time within each vehicle. The ordering is done per (vehicle, hour) block,
+    a group bounded by how often one vehicle can report in an hour, and each
+    block's first report takes its predecessor from a small table of block
+    ends (one row per vehicle-hour), so no vehicle's whole history is sorted
+    in one task. The first report of a vehicle has a null gap.
+    """
+    rows = first_publication(usable_position(reports)).withColumn("_t", F.col("vehicle_ts").cast("timestamp"))
+    rows = rows.withColumn("_block", F.window("_t", block).start)
+    ends = rows.groupBy(key, "_block").agg(F.max("_t").alias("_end"))
+    prev_end = ends.select(
+        key, "_block", F.lag("_end").over(Window.partitionBy(key).orderBy("_block")).alias("_carry")
+    )
+    rows = rows.join(prev_end, [key, "_block"], "left")
+    inside = Window.partitionBy(key, "_block").orderBy("_t", "report_id")
+    before = F.coalesce(F.lag("_t").over(inside), F.col("_carry"))
+    gap = (F.unix_micros("_t") - F.unix_micros(before)) / F.lit(60_000_000.0)
+    return rows.withColumn("gap_min", gap).drop("_block", "_carry")
+
+
+def route_headway(reports: DataFrame, rel_error: float = 0.01) -> DataFrame:
+    """Per normalised route and hour of reading: reports with a predecessor
+    from the same vehicle, and the approximate median gap in minutes."""
+    gaps = report_gaps(reports.filter(F.col("route_id").isNotNull())).filter(F.col("gap_min").isNotNull())
+    accuracy = int(round(1.0 / rel_error))
+    return gaps.groupBy(
+        route_key().alias("route_id"), F.window("_t", "1 hour").start.alias("hour_start")
+    ).agg(
+        F.count(F.lit(1)).alias("gaps"),
+        F.percentile_approx("gap_min", 0.5, accuracy).alias("median_gap_min"),
+    )

@@ -496,5 +496,9 @@ def late_vehicle_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return vehicles.late_reports(vehicle_reports(spark, data_dir))
 
 
+def route_headway(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vehicles.route_headway(vehicle_reports(spark, data_dir))
+
+
 def approx_daily_active_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     return vehicles.daily_active_vehicles(vehicle_reports(spark, data_dir))
