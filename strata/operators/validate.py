@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,13 +27,19 @@ def validate_row_counts(
     the table's Parquet footers and row groups, never a collect of rows. A
     table that cannot be read counts as a mismatch with null actual.
     """
-    rows = []
-    for name, want in expected.items():
+    def count(name: str) -> int | None:
         try:
-            actual = reader(name).count()
+            return reader(name).count()
         except Exception:
-            actual = None
-        rows.append((name, int(want), actual, actual is not None and actual == int(want)))
+            return None
+
+    # Every table is counted, concurrently, before anything is judged.
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(expected)))) as pool:
+        actuals = list(pool.map(count, expected))
+    rows = [
+        (name, int(want), actual, actual is not None and actual == int(want))
+        for (name, want), actual in zip(expected.items(), actuals)
+    ]
     schema = "table_name string, expected bigint, actual bigint, ok boolean"
     return spark.createDataFrame(rows, schema).orderBy("table_name")
 

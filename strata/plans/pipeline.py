@@ -296,9 +296,8 @@ def run_pipeline(spark: SparkSession, cfg: PipelineConfig) -> DataFrame:
     ingest(spark, cfg)
     clean(spark, cfg)
     report(spark, cfg)
-    counts = [
-        (layer, table, int(cfg.layers.read(spark, layer, table).count())) for layer, table in PIPELINE_TABLES
-    ]
+    sizes = run_together(*[lambda l=layer, t=table: cfg.layers.read(spark, l, t).count() for layer, table in PIPELINE_TABLES])
+    counts = [(layer, table, int(n)) for (layer, table), n in zip(PIPELINE_TABLES, sizes)]
     result = spark.createDataFrame(counts, "layer string, table_name string, row_count bigint")
     if cfg.expected_counts is not None:
         validate(spark, cfg.layers, cfg.expected_counts)
