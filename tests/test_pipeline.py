@@ -144,3 +144,37 @@ def test_outlier_figures_share_the_run_fences(spark, run):
     silver = pipeline.read_clean(spark, cfg.layers)
     again = outliers.outlier_kpis(outliers.iqr_outliers(silver, cfg.stats["fences"])).first().asDict()
     assert again == kpis
+
+
+RERUN = """
+import json, sys
+from strata.session import build_session
+from strata.plans import pipeline
+from strata.sources.layers import Layers
+spark = build_session()
+sf, root = sys.argv[1], sys.argv[2]
+cfg = pipeline.PipelineConfig(landing=sf + "/trip_records*.parquet", zones=sf + "/zone_lookup.parquet",
+                              zones_format="parquet", layers=Layers("strata_rerun", root), rows_per_bucket=1000)
+counts = {r.table_name: r.row_count for r in pipeline.run_pipeline(spark, cfg).collect()}
+clean = sorted(map(list, pipeline.read_clean(spark, cfg.layers).select("trip_id", "fare_amount").collect()))
+print(json.dumps({"counts": counts, "clean": clean}))
+"""
+
+
+def test_rerun_in_a_new_session_leaves_the_same_tables(spark, sf001):
+    import json
+    import subprocess
+    import sys
+
+    root = os.path.join(fresh_dir(spark, "rerun-test"), "warehouse")
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    runs = []
+    for _ in range(2):
+        out = subprocess.run(
+            [sys.executable, "-c", RERUN, sf001, root], capture_output=True, text=True, timeout=600, cwd=repo,
+            env={**os.environ, "PYTHONPATH": repo},
+        )
+        assert out.returncode == 0, out.stderr[-2000:]
+        runs.append(json.loads(out.stdout.strip().splitlines()[-1]))
+    assert runs[0] == runs[1]
+    assert runs[0]["counts"]["trips_clean"] == len(runs[0]["clean"])
