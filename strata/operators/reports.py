@@ -343,14 +343,14 @@ def demand_by_zone_from(rollup: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def fare_quartiles_from(rollup: DataFrame, k: float = 1.5) -> DataFrame:
-    """Exact q1, q3 and fences from the rollup's fare counts.
+def quartiles_from_counts(counts: DataFrame, k: float = 1.5) -> DataFrame:
+    """Exact q1, q3 and fences from ``(fare_cents, total_trips)`` value counts.
 
     The quantile p is the smallest fare whose running count reaches p x n;
-    the running count is a window over the distinct cent fares, a bounded
-    table (see ``gold_rollup``).
+    the running count is a window over the distinct cent values, at most
+    49,999 rows for fares in (0, 500) dollars, whatever the number of trips.
     """
-    fares = _rollup_part(rollup, "fare_cents").filter(F.col("fare_cents").isNotNull())
+    fares = counts.filter(F.col("fare_cents").isNotNull())
     running = fares.select(
         "fare_cents",
         F.sum("total_trips").over(Window.orderBy("fare_cents").rowsBetween(Window.unboundedPreceding, 0)).alias("cum"),
@@ -366,3 +366,19 @@ def fare_quartiles_from(rollup: DataFrame, k: float = 1.5) -> DataFrame:
         q1.alias("q1"), q3.alias("q3"), iqr.alias("iqr"),
         (q1 - F.lit(k) * iqr).alias("lower_fence"), (q3 + F.lit(k) * iqr).alias("upper_fence"),
     )
+
+
+def fare_quartiles_from(rollup: DataFrame, k: float = 1.5) -> DataFrame:
+    """Exact fare quartiles and fences from the rollup's fare counts."""
+    return quartiles_from_counts(_rollup_part(rollup, "fare_cents"), k)
+
+
+def fare_quartiles(clean: DataFrame, k: float = 1.5) -> DataFrame:
+    """Exact fare quartiles and fences of clean trips, counted per cent value.
+
+    Trips are counted per fare in cents (a hash aggregate with map-side
+    partial aggregation), so the quantile search runs over the distinct
+    values only.
+    """
+    counts = clean.groupBy(cents("fare_amount").alias("fare_cents")).agg(F.count(F.lit(1)).alias("total_trips"))
+    return quartiles_from_counts(counts, k)

@@ -71,9 +71,10 @@ def new_layers(spark: SparkSession, label: str) -> Layers:
 
 
 def fences(spark: SparkSession, data_dir: str) -> Fences:
-    """The run's one fence pair over clean fares, as the pipeline computes it,
-    so the outlier reports agree with the stored outlier table."""
-    return Fences.of(outliers.fence_bounds(clean(spark, data_dir)))
+    """The run's one fence pair over clean fares, as the pipeline computes it
+    (exact quartiles over cent values), so the outlier reports agree with the
+    stored outlier table."""
+    return Fences.of(reports.fare_quartiles(clean(spark, data_dir)))
 
 
 # Layer jobs -----------------------------------------------------------------
@@ -406,7 +407,7 @@ def fare_iqr_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_fare_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return outliers.exact_quartiles(clean(spark, data_dir))
+    return reports.fare_quartiles(clean(spark, data_dir))
 
 
 def fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -137,3 +137,9 @@ def test_route_headway_medians_meet_rank_error(spark, sf01):
         vals = groups[(r["route_id"], r["hour_start"])]
         assert r["gaps"] == len(vals)
         assert rank_ok(vals, r["median_gap_min"], 0.5)
+
+
+def test_cent_quartiles_equal_percentile_disc(clean01):
+    from strata.operators.reports import fare_quartiles
+
+    assert tuple(fare_quartiles(clean01).first()) == tuple(outliers.exact_quartiles(clean01).first())
