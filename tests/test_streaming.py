@@ -172,3 +172,39 @@ def test_ingest_restart_after_uncommitted_batch_repeats_nothing(spark, sf001):
     out = spark.read.parquet(table).select(*trips.columns)
     assert out.count() == trips.count()
     assert out.exceptAll(trips).count() == 0 and trips.exceptAll(out).count() == 0
+
+
+def test_stream_drops_repeats_and_rows_behind_the_watermark(spark, sf001):
+    work = fresh_dir(spark, "test-watermark")
+    landing = os.path.join(work, "landing")
+    trips = batch.trips(spark, sf001)
+    clean = st.clean_stream(trips)
+    first = trips.filter(F.col("tpep_pickup_datetime") < F.lit("2024-02-01").cast("timestamp_ntz"))
+    second = trips.filter(F.col("tpep_pickup_datetime") >= F.lit("2024-02-01").cast("timestamp_ntz"))
+    ids = [r["trip_id"] for r in clean.orderBy("pickup_ts").select("trip_id").limit(1).collect()]
+    january = st.clean_stream(first).filter(F.col("pickup_date") >= F.lit("2024-01-20").cast("date"))
+    repeat_id = january.orderBy("trip_id").first()["trip_id"]
+    # The third file re-lands one January trip (a repeat, now far behind the
+    # watermark) and the earliest clean trip of all (also far behind).
+    late = trips.filter(F.col("trip_id").isin(ids + [repeat_id]))
+    for name, part in (("a", first), ("b", second), ("c", late)):
+        part.write.parquet(os.path.join(landing, name))
+        time.sleep(1.1)
+
+    def stream():
+        return st.clean_stream(trip_stream(spark, os.path.join(landing, "*"), "*.parquet", max_files_per_trigger=1))
+
+    dedup_out = os.path.join(work, "dedup")
+    st.run_available(st.stream_dedup(stream()).writeStream.format("parquet"), os.path.join(work, "cp-dedup"), dedup_out)
+    got = spark.read.parquet(dedup_out)
+    assert got.count() == got.select("trip_id").distinct().count()
+    assert got.count() == clean.select("trip_id").distinct().count()
+
+    windows_out = os.path.join(work, "windows")
+    st.run_available(st.hourly_windows(stream()).writeStream.format("parquet"), os.path.join(work, "cp-windows"), windows_out)
+    counted = spark.read.parquet(windows_out).agg(F.sum("total_trips")).first()[0]
+    emitted = spark.read.parquet(windows_out).select("window_start")
+    starts = clean.select(F.window("pickup_ts", "1 hour").start.alias("window_start"))
+    on_time = starts.join(emitted, "window_start", "left_semi").count()
+    # The re-landed rows arrive two months behind the watermark: not counted again.
+    assert counted == on_time
