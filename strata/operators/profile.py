@@ -71,29 +71,25 @@ def _describable(df: DataFrame, cols: Sequence[str] | None):
     return out
 
 
-def profile_describe(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """count, mean, sample stddev, min and max of numeric and string columns, typed.
-
-    Numeric figures are doubles (any NaN makes mean, stddev and max NaN);
-    string min and max use binary order. Timestamp, date and boolean
-    columns are left out. One aggregate for all columns.
-    """
-    targets = _describable(df, cols)
+def _describe_aggs(targets) -> list[Column]:
     aggs = []
     for i, (c, kind) in enumerate(targets):
         x = F.col(c)
-        aggs.append(F.count(x).alias(f"c{i}"))
+        aggs.append(F.count(x).alias(f"d_c{i}"))
         if kind == "num":
             xd = x.cast("double")
             aggs += [
-                F.avg(xd).alias(f"m{i}"),
-                F.stddev_samp(xd).alias(f"s{i}"),
-                F.min(xd).alias(f"lo{i}"),
-                F.max(xd).alias(f"hi{i}"),
+                F.avg(xd).alias(f"d_m{i}"),
+                F.stddev_samp(xd).alias(f"d_s{i}"),
+                F.min(xd).alias(f"d_lo{i}"),
+                F.max(xd).alias(f"d_hi{i}"),
             ]
         else:
-            aggs += [F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
-    wide = df.agg(*aggs)
+            aggs += [F.min(x).alias(f"d_lo{i}"), F.max(x).alias(f"d_hi{i}")]
+    return aggs
+
+
+def _describe_rows(targets) -> list[Column]:
     null_d = F.lit(None).cast("double")
     null_s = F.lit(None).cast("string")
     rows = []
@@ -102,16 +98,27 @@ def profile_describe(df: DataFrame, cols: Sequence[str] | None = None) -> DataFr
         rows.append(
             F.struct(
                 F.lit(c).alias("column_name"),
-                F.col(f"c{i}").alias("count"),
-                (F.col(f"m{i}") if num else null_d).alias("mean"),
-                (F.col(f"s{i}") if num else null_d).alias("stddev"),
-                (F.col(f"lo{i}") if num else null_d).alias("min_num"),
-                (F.col(f"hi{i}") if num else null_d).alias("max_num"),
-                (null_s if num else F.col(f"lo{i}")).alias("min_str"),
-                (null_s if num else F.col(f"hi{i}")).alias("max_str"),
+                F.col(f"d_c{i}").alias("count"),
+                (F.col(f"d_m{i}") if num else null_d).alias("mean"),
+                (F.col(f"d_s{i}") if num else null_d).alias("stddev"),
+                (F.col(f"d_lo{i}") if num else null_d).alias("min_num"),
+                (F.col(f"d_hi{i}") if num else null_d).alias("max_num"),
+                (null_s if num else F.col(f"d_lo{i}")).alias("min_str"),
+                (null_s if num else F.col(f"d_hi{i}")).alias("max_str"),
             )
         )
-    return _unpivot(wide, rows)
+    return rows
+
+
+def profile_describe(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """count, mean, sample stddev, min and max of numeric and string columns, typed.
+
+    Numeric figures are doubles (any NaN makes mean, stddev and max NaN);
+    string min and max use binary order. Timestamp, date and boolean
+    columns are left out. One aggregate for all columns.
+    """
+    targets = _describable(df, cols)
+    return _unpivot(df.agg(*_describe_aggs(targets)), _describe_rows(targets))
 
 
 def profile_time_range(df: DataFrame, col: str = "tpep_pickup_datetime") -> DataFrame:
@@ -171,32 +178,52 @@ def anomaly_rates(df: DataFrame) -> DataFrame:
     return _unpivot(wide, rows)
 
 
+def _report_aggs(df: DataFrame, time_col: str) -> list[Column]:
+    checks = anomaly_checks()
+    return [
+        F.count(F.lit(1)).alias("r_rows"),
+        *[F.count_if(F.col(c).isNull()).alias(f"r_n{i}") for i, c in enumerate(df.columns)],
+        F.min(time_col).alias("r_min_t"),
+        F.max(time_col).alias("r_max_t"),
+        *[F.count_if(cond).alias(f"r_a{i}") for i, cond in enumerate(checks.values())],
+    ]
+
+
+def _report_rows(columns: Sequence[str]) -> list[Column]:
+    def fig(section: str, name: str, value: Column) -> Column:
+        return F.struct(
+            F.lit(section).alias("section"), F.lit(name).alias("name"), value.cast("string").alias("value")
+        )
+
+    rows = [fig("shape", "rows", F.col("r_rows")), fig("shape", "columns", F.lit(len(columns)))]
+    rows += [fig("nulls", c, F.col(f"r_n{i}")) for i, c in enumerate(columns)]
+    rows += [fig("range", "min_pickup", F.col("r_min_t")), fig("range", "max_pickup", F.col("r_max_t"))]
+    rows += [fig("anomaly", n, F.col(f"r_a{i}")) for i, n in enumerate(anomaly_checks())]
+    return rows
+
+
 def profile_report(df: DataFrame, time_col: str = "tpep_pickup_datetime") -> DataFrame:
     """Shape, nulls, pickup range and anomaly counts as (section, name, value) text.
 
     Everything comes from one aggregate over one scan. Times are written
     'YYYY-MM-DD HH:MM:SS', with fractional seconds only when nonzero.
     """
-    cols = df.columns
-    checks = anomaly_checks()
-    wide = df.agg(
-        F.count(F.lit(1)).alias("rows"),
-        *[F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(cols)],
-        F.min(time_col).alias("min_t"),
-        F.max(time_col).alias("max_t"),
-        *[F.count_if(cond).alias(f"a{i}") for i, cond in enumerate(checks.values())],
-    )
+    return _unpivot(df.agg(*_report_aggs(df, time_col)), _report_rows(df.columns))
 
-    def fig(section: str, name: str, value: Column) -> Column:
-        return F.struct(
-            F.lit(section).alias("section"), F.lit(name).alias("name"), value.cast("string").alias("value")
-        )
 
-    rows = [fig("shape", "rows", F.col("rows")), fig("shape", "columns", F.lit(len(cols)))]
-    rows += [fig("nulls", c, F.col(f"n{i}")) for i, c in enumerate(cols)]
-    rows += [fig("range", "min_pickup", F.col("min_t")), fig("range", "max_pickup", F.col("max_t"))]
-    rows += [fig("anomaly", n, F.col(f"a{i}")) for i, n in enumerate(checks)]
-    return _unpivot(wide, rows)
+def profile_all(df: DataFrame, time_col: str = "tpep_pickup_datetime") -> tuple[DataFrame, DataFrame]:
+    """The figures of ``profile_report`` and the statistics of
+    ``profile_describe`` from a single scan.
+
+    Both come from one wide aggregate row, stored once in the shared
+    checkpoint folder, so the table is read once for the whole profile.
+    """
+    from strata.session import shared_root
+
+    targets = _describable(df, None)
+    shared_root(df.sparkSession)
+    wide = df.agg(*_report_aggs(df, time_col), *_describe_aggs(targets)).checkpoint(eager=True)
+    return _unpivot(wide, _report_rows(df.columns)), _unpivot(wide, _describe_rows(targets))
 
 
 def threshold_count(df: DataFrame, col: str = "trip_distance", above: float = 50.0) -> DataFrame:

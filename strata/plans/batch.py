@@ -434,12 +434,13 @@ def segmented_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_profiling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the raw trips: returns the figures (shape, nulls, pickup range,
-    anomalies) and logs the per-column statistics, one line per column."""
-    raw = trips(spark, data_dir)
-    for r in profile.profile_describe(raw).collect():
+    """Profile the raw trips in one scan: returns the figures (shape, nulls,
+    pickup range, anomalies) and logs the per-column statistics, one line
+    per column."""
+    figures, stats = profile.profile_all(trips(spark, data_dir))
+    for r in stats.collect():
         log.info("column %s: %s", r["column_name"], {k: v for k, v in r.asDict().items() if k != "column_name"})
-    return profile.profile_report(raw)
+    return figures
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,3 +89,22 @@ def test_merge_reads_the_bucketed_clean_table_without_shuffling_it(spark, sf001)
     scan_at = next(i for i, line in enumerate(lines) if "Scan parquet" in line and "trips_clean" in line)
     join_at = next(i for i, line in enumerate(lines) if "ShuffledHashJoin" in line)
     assert not any("Exchange" in line for line in lines[join_at + 1:scan_at])
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_single_scan_profile_equals_separate_profiles(spark, data_root, folder):
+    import math
+    import os
+
+    from strata.operators import profile
+
+    raw = batch.trips(spark, os.path.join(data_root, folder))
+    figures, stats = profile.profile_all(raw)
+    assert sorted(map(tuple, figures.collect())) == sorted(map(tuple, profile.profile_report(raw).collect()))
+
+    def norm(rows):
+        return sorted(tuple("nan" if isinstance(v, float) and math.isnan(v) else v for v in r) for r in rows)
+
+    assert norm(stats.collect()) == norm(profile.profile_describe(raw).collect())
+    nulls = {r["name"]: int(r["value"]) for r in figures.filter("section = 'nulls'").collect()}
+    assert nulls == {r["column_name"]: r["null_count"] for r in profile.profile_nulls(raw).collect()}
