@@ -195,13 +195,16 @@ def merge_corrections(
     # clean table itself is read bucket by bucket without a shuffle.
     buckets = layers.buckets(spark, "silver", "trips_clean")
     settings = {"spark.sql.shuffle.partitions": str(buckets)} if buckets else {}
+    merged = upsert.merge_revisions(before, latest)
+    layout = (TRIP_KEY, buckets) if buckets else None
     with scoped_conf(spark, settings):
         if keep_replaced:
             replaced = before.join(keys.hint("shuffle_hash"), TRIP_KEY, "left_semi")
             layers.write(replaced, "silver", "trips_clean_replaced")
-        layers.write(upsert.merge_revisions(before, latest), "silver", "trips_clean_staged")
-    staged = layers.read(spark, "silver", "trips_clean_staged")
-    layers.write(staged, "silver", "trips_clean", partition_by="pickup_date", bucket=pipeline.clean_layout(staged))
+        # The staged table already has the clean table's layout, so replacing
+        # the clean table is a straight copy with no shuffle.
+        layers.write(merged, "silver", "trips_clean_staged", partition_by="pickup_date", bucket=layout)
+    layers.copy(spark, "silver", "trips_clean_staged", "trips_clean", partition_by="pickup_date", bucket=layout)
     return keys
 
 

@@ -145,6 +145,34 @@ class Layers:
             df = spark.read.format(self.fmt).load(self.path(layer, table))
         return df.select(*columns) if columns else df
 
+    def copy(
+        self,
+        spark: SparkSession,
+        layer: str,
+        source: str,
+        target: str,
+        partition_by: Sequence[str] | str | None = None,
+        bucket: tuple[str, int] | None = None,
+    ) -> None:
+        """Replace ``target`` with the rows of ``source``, keeping its file layout.
+
+        ``source`` must already have the layout being written (same date
+        partitions and buckets): each read task then holds one date file, or
+        one bucket, and writes it straight out, so the copy has no shuffle.
+        """
+        df = self.read(spark, layer, source)
+        writer = (
+            df.write.format(self.fmt)
+            .mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .option("path", self.path(layer, target))
+        )
+        if partition_by:
+            writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str) else list(partition_by)))
+        if bucket:
+            writer = writer.bucketBy(bucket[1], bucket[0])
+        writer.saveAsTable(self.name(layer, target))
+
     def buckets(self, spark: SparkSession, layer: str, table: str) -> int | None:
         """The table's bucket count as recorded in the catalog, if bucketed."""
         try:

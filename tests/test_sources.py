@@ -78,3 +78,18 @@ def test_shared_root_comes_from_the_session(spark):
     root = shared_root(spark)
     assert root == spark.conf.get("spark.checkpoint.dir")
     assert fresh_dir(spark, "x") != fresh_dir(spark, "x")
+
+
+def test_copy_keeps_the_layout_without_a_shuffle(spark):
+    layers = Layers("strata_copy_test", fresh_dir(spark, "copy-test"))
+    layers.create(spark)
+    df = spark.range(200).select(
+        F.col("id").alias("trip_id"), F.date_add(F.lit(dt.date(2024, 1, 1)), (F.col("id") % 3).cast("int")).alias("pickup_date")
+    )
+    layers.write(df, "silver", "staged", partition_by="pickup_date", bucket=("trip_id", 4))
+    layers.copy(spark, "silver", "staged", "final", partition_by="pickup_date", bucket=("trip_id", 4))
+    assert layers.buckets(spark, "silver", "final") == 4
+    out = layers.read(spark, "silver", "final", ["trip_id", "pickup_date"])
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, df.collect()))
+    files = [f for _, _, fs in os.walk(layers.path("silver", "final")) for f in fs if f.endswith(".parquet")]
+    assert len(files) <= 4 * 3
