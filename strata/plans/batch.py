@@ -490,8 +490,10 @@ def vehicle_report_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = new_layers(spark, "vehicle-cleaning")
     layers.create(spark)
     labelled = vehicles.label_reports(vehicle_reports(spark, data_dir))
-    layers.write(labelled.filter(F.col("reject_reason").isNull()), "silver", "vehicle_reports")
-    layers.write(labelled.filter(F.col("reject_reason").isNotNull()), "silver", "vehicle_reports_quarantine")
+    pipeline.run_together(
+        lambda: layers.write(labelled.filter(F.col("reject_reason").isNull()), "silver", "vehicle_reports"),
+        lambda: layers.write(labelled.filter(F.col("reject_reason").isNotNull()), "silver", "vehicle_reports_quarantine"),
+    )
     usable = layers.read(spark, "silver", "vehicle_reports")
     held = layers.read(spark, "silver", "vehicle_reports_quarantine")
     return usable.unionByName(held)
