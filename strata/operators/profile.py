@@ -215,15 +215,13 @@ def profile_all(df: DataFrame, time_col: str = "tpep_pickup_datetime") -> tuple[
     """The figures of ``profile_report`` and the statistics of
     ``profile_describe`` from a single scan.
 
-    Both come from one wide aggregate row, stored once in the shared
-    checkpoint folder, so the table is read once for the whole profile.
+    Both come from one wide aggregate row (a few values per column), taken
+    once, so the table is read once for the whole profile.
     """
-    from strata.session import shared_root
-
     targets = _describable(df, None)
-    shared_root(df.sparkSession)
-    wide = df.agg(*_report_aggs(df, time_col), *_describe_aggs(targets)).checkpoint(eager=True)
-    return _unpivot(wide, _report_rows(df.columns)), _unpivot(wide, _describe_rows(targets))
+    wide = df.agg(*_report_aggs(df, time_col), *_describe_aggs(targets))
+    row = df.sparkSession.createDataFrame([wide.first()], wide.schema)
+    return _unpivot(row, _report_rows(df.columns)), _unpivot(row, _describe_rows(targets))
 
 
 def threshold_count(df: DataFrame, col: str = "trip_distance", above: float = 50.0) -> DataFrame:
