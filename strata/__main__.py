@@ -63,7 +63,9 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     if args.command == "jobs":
-        print("\n".join(sorted(_jobs())))
+        for name, fn in sorted(_jobs().items()):
+            doc = (inspect.getdoc(fn) or "").splitlines()
+            print(f"{name:32} {doc[0] if doc else ''}")
         return 0
 
     spark = _session()

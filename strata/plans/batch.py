@@ -36,19 +36,23 @@ log = logging.getLogger("strata.batch")
 
 
 def trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed trip feed, as one table (session pinned to UTC)."""
     pin_utc(spark)
     return read_table(spark, data_dir, "trip_records")
 
 
 def zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone lookup."""
     return read_table(spark, data_dir, "zone_lookup")
 
 
 def corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Later revisions and late inserts of trips."""
     return read_table(spark, data_dir, "trip_corrections")
 
 
 def vehicle_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed transit vehicle reports (session pinned to UTC)."""
     pin_utc(spark)
     return read_table(spark, data_dir, "vehicle_positions")
 
@@ -67,6 +71,7 @@ def clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_layers(spark: SparkSession, label: str) -> Layers:
+    """A fresh set of layer namespaces and folders under the shared root."""
     return Layers(prefix=f"strata_{uuid.uuid4().hex[:10]}", root=fresh_dir(spark, label))
 
 
@@ -265,6 +270,7 @@ def refresh_reports(spark: SparkSession, data_dir: str) -> tuple[Layers, dict[st
 
 
 def upsert_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview a merge of the latest corrections: distinct trips per kind of change."""
     latest = upsert.latest_by_key(corrections(spark, data_dir))
     return upsert.change_summary(clean_rows(spark, data_dir), latest)
 
@@ -273,38 +279,47 @@ def upsert_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def typed_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw trip with instant-typed times, pickup date and duration in minutes."""
     return typed_trips(trips(spark, data_dir))
 
 
 def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw trips breaking a cleaning rule, each labelled with the first rule broken."""
     return quality.rejected_trips(trips(spark, data_dir))
 
 
 def retention_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw, clean and rejected row counts and the share of raw rows kept as clean."""
     return quality.retention_summary(trips(spark, data_dir), key=TRIP_KEY)
 
 
 def rejection_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected rows per rejection reason, largest first."""
     return quality.rejection_breakdown(quality.rejected_trips(trips(spark, data_dir)))
 
 
 def row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw row accounted for as clean, rejected, duplicate or unevaluable."""
     return quality.reconcile(trips(spark, data_dir), key=TRIP_KEY)
 
 
 def duplicate_trip_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows that occur more than once, with their number of copies."""
     return quality.duplicate_groups(trips(spark, data_dir), TRIP_KEY, key_marks_copies=True)
 
 
 def rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each successive rule set changes kept rows, distance buckets and the largest fare."""
     return quality.rule_impact(trips(spark, data_dir), key=TRIP_KEY)
 
 
 def incomplete_trip_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean trips with never-null flags for doubtful passenger and rate-code fields."""
     return quality.flag_incomplete(clean_rows(spark, data_dir))
 
 
 def monthly_rejection_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected rows per pickup month and reason, to see when problems started."""
     return reports.monthly_rejections(quality.rejected_trips(trips(spark, data_dir)))
 
 
@@ -312,38 +327,47 @@ def monthly_rejection_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trips_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean trips and exact mean fare per hour of day."""
     return reports.trips_by_hour(clean(spark, data_dir))
 
 
 def demand_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean trips per pickup zone with zone name and borough, unmatched zones kept."""
     return reports.demand_by_zone(clean(spark, data_dir), zones(spark, data_dir))
 
 
 def dropoff_demand_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean trips per drop-off zone with zone name and borough, unmatched zones kept."""
     return reports.demand_by_zone(clean(spark, data_dir), zones(spark, data_dir), key="DOLocationID")
 
 
 def fare_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact mean fare and trips per whole-mile distance bucket."""
     return reports.fare_by_distance(clean(spark, data_dir))
 
 
 def top_zones(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The k busiest pickup zones with their rank, name and borough."""
     return reports.top_zones(clean(spark, data_dir), zones(spark, data_dir), k)
 
 
 def hour_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The busiest, the quietest and the highest-fare hour of day."""
     return reports.hour_extremes(trips_by_hour(spark, data_dir))
 
 
 def top_zone_rank_by_borough(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """How many of the top k zones each borough holds, and its best rank."""
     return reports.zone_rank_by_borough(top_zones(spark, data_dir, k))
 
 
 def fare_plateau(spark: SparkSession, data_dir: str, tolerance: float = 1.0) -> DataFrame:
+    """Change in mean fare between neighbouring distance buckets, flagging flat stretches."""
     return reports.fare_plateau(fare_by_distance(spark, data_dir), tolerance)
 
 
 def sparse_distance_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance buckets too small to trust, and the share of trips in the core range."""
     return reports.sparse_buckets(fare_by_distance(spark, data_dir))
 
 
@@ -363,42 +387,52 @@ def date_range_hourly(
 
 
 def zone_hour_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean trips and exact mean fare per pickup zone and hour of day."""
     return reports.zone_hour_demand(clean(spark, data_dir))
 
 
 def daily_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup date: trips, fare revenue, mean fare, mean distance and duration."""
     return reports.daily_summary(clean(spark, data_dir))
 
 
 def borough_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean trips per pickup borough."""
     return reports.borough_demand(clean(spark, data_dir), zones(spark, data_dir))
 
 
 def od_zone_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean trips, mean fare and distance per pickup and drop-off zone pair."""
     return reports.od_flows(clean(spark, data_dir))
 
 
 def unmatched_zone_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean trips whose pickup zone has no lookup entry."""
     return reports.unmatched_zones(clean(spark, data_dir), zones(spark, data_dir))
 
 
 def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per payment type: trips, fare and tip totals and tips as a share of fares."""
     return reports.payment_mix(clean(spark, data_dir))
 
 
 def vendor_rejection_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per meter vendor: raw rows, rejected rows and the rejected share."""
     return reports.vendor_rejection_rate(typed_trips(trips(spark, data_dir)))
 
 
 def hourly_fare_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median fare per pickup hour."""
     return reports.hourly_fare_median(clean(spark, data_dir))
 
 
 def long_distance_count(spark: SparkSession, data_dir: str, threshold: float = 50.0) -> DataFrame:
+    """Clean trips longer than a distance threshold."""
     return profile.threshold_count(clean(spark, data_dir), "trip_distance", threshold)
 
 
 def fare_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Largest and smallest clean fare."""
     return profile.value_range(clean(spark, data_dir), "fare_amount")
 
 
@@ -406,30 +440,37 @@ def fare_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fare_iqr_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate fare quartiles (sketch) and the interquartile fences."""
     return outliers.iqr_bounds(clean(spark, data_dir))
 
 
 def exact_fare_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact fare quartiles and the interquartile fences."""
     return reports.fare_quartiles(clean(spark, data_dir))
 
 
 def fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole clean trips whose fare lies strictly outside the fences."""
     return outliers.iqr_outliers(clean_rows(spark, data_dir), fences(spark, data_dir))
 
 
 def outlier_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and share of clean trips outside the fare fences."""
     return outliers.outlier_share(clean(spark, data_dir), fences(spark, data_dir))
 
 
 def outlier_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard figures for fare outliers: count, mean fare and revenue."""
     return outliers.outlier_kpis(fare_outliers(spark, data_dir))
 
 
 def outlier_breakdown_by_ratecode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outliers per rate code, to separate flat-rate airport trips from real anomalies."""
     return outliers.outlier_breakdown(clean(spark, data_dir), fences(spark, data_dir))
 
 
 def segmented_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fare outliers judged against fences computed per rate code."""
     return outliers.segmented_outliers(clean(spark, data_dir))
 
 
@@ -447,38 +488,47 @@ def trip_profiling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count, column count and each column's name and type."""
     return profile.profile_shape(trips(spark, data_dir))
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls per column of the raw trips, in one pass."""
     return profile.profile_nulls(trips(spark, data_dir))
 
 
 def column_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, stddev, min and max of each numeric and string column."""
     return profile.profile_describe(trips(spark, data_dir))
 
 
 def pickup_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earliest and latest raw pickup time."""
     return profile.profile_time_range(trips(spark, data_dir))
 
 
 def anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four independent counts of suspicious raw rows before cleaning."""
     return profile.profile_anomalies(trips(spark, data_dir))
 
 
 def anomaly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and share of raw rows for seven overlapping quality checks."""
     return profile.anomaly_rates(trips(spark, data_dir))
 
 
 def stray_date_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw trips picked up outside the period the data set covers."""
     return profile.stray_dates(trips(spark, data_dir))
 
 
 def raw_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """A handful of raw rows for inspection."""
     return profile.preview(trips(spark, data_dir), n)
 
 
 def zone_key_uniqueness_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookup ids that occur more than once (a join would multiply trips)."""
     return enrich.key_repeats(zones(spark, data_dir), "LocationID")
 
 
@@ -500,12 +550,15 @@ def vehicle_report_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_vehicle_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route: share of vehicle reports published more than five minutes late."""
     return vehicles.late_reports(vehicle_reports(spark, data_dir))
 
 
 def route_headway(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route and hour: median minutes between consecutive reports of a vehicle."""
     return vehicles.route_headway(vehicle_reports(spark, data_dir))
 
 
 def approx_daily_active_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct vehicles reporting per day."""
     return vehicles.daily_active_vehicles(vehicle_reports(spark, data_dir))

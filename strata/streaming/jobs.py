@@ -40,6 +40,7 @@ def streaming_trip_cleanse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_trip_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean trip stream with repeated trips dropped, de-duplication state bounded by the watermark."""
     work = _workdir(spark, "stream-dedup")
     out = os.path.join(work, "out")
     deduped = st.stream_dedup(st.clean_stream(trip_stream(spark, data_dir, TRIP_FILES)))
@@ -48,6 +49,7 @@ def stream_trip_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and exact mean fare per one-hour pickup window, each window emitted once final."""
     work = _workdir(spark, "stream-hourly")
     out = os.path.join(work, "out")
     windows = st.hourly_windows(st.clean_stream(trip_stream(spark, data_dir, TRIP_FILES)))
@@ -87,6 +89,7 @@ def stream_late_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vehicle_report_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicle reports appended to a reports table, each report kept once."""
     work = _workdir(spark, "vehicle-ingest")
     out = os.path.join(work, "reports")
     reports = sv.unique_reports(vehicle_stream(spark, data_dir, VEHICLE_FILES)).drop("event_ts")
@@ -95,6 +98,7 @@ def vehicle_report_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_activity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct vehicles and reports per route per ten-minute window of reading time."""
     work = _workdir(spark, "route-windows")
     out = os.path.join(work, "out")
     windows = sv.route_windows(vehicle_stream(spark, data_dir, VEHICLE_FILES))
