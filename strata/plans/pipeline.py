@@ -272,6 +272,16 @@ def report(spark: SparkSession, cfg: PipelineConfig) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
+def register_tables(spark: SparkSession, layers: Layers) -> list[str]:
+    """Register the pipeline's tables found in storage with this session's
+    catalog (for a new session over an in-memory catalog); returns their names."""
+    found = []
+    for layer, table in PIPELINE_TABLES:
+        if layers.register(spark, layer, table, partitioned=table == "trips_clean"):
+            found.append(table)
+    return found
+
+
 def table_reader(spark: SparkSession, layers: Layers):
     """Map a pipeline table name to its DataFrame."""
 

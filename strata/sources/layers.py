@@ -173,6 +173,32 @@ class Layers:
             writer = writer.bucketBy(bucket[1], bucket[0])
         writer.saveAsTable(self.name(layer, target))
 
+    def register(self, spark: SparkSession, layer: str, table: str, partitioned: bool = False) -> bool:
+        """Register a table whose files exist but which this session's catalog
+        does not know (a new session over an in-memory catalog).
+
+        Returns False when there are no files. Partitions are recovered from
+        the folder layout; a bucketed table is registered without its bucket
+        spec, so it reads correctly but joins on the bucket key shuffle.
+        """
+        if self.exists_in_catalog(spark, layer, table):
+            return True
+        try:
+            spark.read.format(self.fmt).load(self.path(layer, table)).schema
+        except AnalysisException:
+            return False
+        self.create(spark)
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name(layer, table)} USING {self.fmt} "
+            f"LOCATION '{self.path(layer, table)}'"
+        )
+        if partitioned:
+            spark.sql(f"ALTER TABLE {self.name(layer, table)} RECOVER PARTITIONS")
+        return True
+
+    def exists_in_catalog(self, spark: SparkSession, layer: str, table: str) -> bool:
+        return spark.catalog.tableExists(table, self.schema(layer))
+
     def buckets(self, spark: SparkSession, layer: str, table: str) -> int | None:
         """The table's bucket count as recorded in the catalog, if bucketed."""
         try:

@@ -161,6 +161,19 @@ print(json.dumps({"counts": counts, "clean": clean}))
 """
 
 
+CATALOG = """
+import json, sys
+from strata.session import build_session
+from strata.plans import pipeline
+from strata.sources.layers import Layers, layer_tables
+spark = build_session()
+layers = Layers("strata_rerun", sys.argv[1])
+pipeline.register_tables(spark, layers)
+tables = [list(r) for r in layer_tables(spark, layers).collect()]
+print(json.dumps({"tables": tables, "clean_rows": spark.table(layers.name("silver", "trips_clean")).count()}))
+"""
+
+
 def test_rerun_in_a_new_session_leaves_the_same_tables(spark, sf001):
     import json
     import subprocess
@@ -178,3 +191,12 @@ def test_rerun_in_a_new_session_leaves_the_same_tables(spark, sf001):
         runs.append(json.loads(out.stdout.strip().splitlines()[-1]))
     assert runs[0] == runs[1]
     assert runs[0]["counts"]["trips_clean"] == len(runs[0]["clean"])
+
+    listing = subprocess.run(
+        [sys.executable, "-c", CATALOG, root], capture_output=True, text=True, timeout=600, cwd=repo,
+        env={**os.environ, "PYTHONPATH": repo},
+    )
+    assert listing.returncode == 0, listing.stderr[-2000:]
+    listed = json.loads(listing.stdout.strip().splitlines()[-1])
+    assert sorted(map(tuple, listed["tables"])) == sorted(pipeline.PIPELINE_TABLES)
+    assert listed["clean_rows"] == runs[0]["counts"]["trips_clean"]
