@@ -25,12 +25,17 @@ PERIOD_START = dt.date(2024, 1, 1)
 PERIOD_END = dt.date(2024, 3, 31)
 
 
-def run_available(writer, checkpoint: str, path: str | None = None, partition_by: list[str] | None = None):
-    """Start a query that processes every available file and stops, then wait for it."""
+def start_available(writer, checkpoint: str, path: str | None = None, partition_by: list[str] | None = None):
+    """Start a query that processes every available file and then stops."""
     w = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if partition_by:
         w = w.partitionBy(*partition_by)
-    query = w.start(path) if path is not None else w.start()
+    return w.start(path) if path is not None else w.start()
+
+
+def run_available(writer, checkpoint: str, path: str | None = None, partition_by: list[str] | None = None):
+    """As ``start_available``, waiting until the query has stopped."""
+    query = start_available(writer, checkpoint, path, partition_by)
     query.awaitTermination()
     return query
 
@@ -57,24 +62,28 @@ def clean_stream(stream: DataFrame, start: dt.date = PERIOD_START, end: dt.date
 def stream_cleanse(stream: DataFrame, clean_path: str, rejected_path: str, checkpoint_root: str) -> None:
     """Split the stream into a clean sink (partitioned by pickup date) and a rejected sink.
 
-    One query and one checkpoint per sink; each keeps its own progress, so a
-    restart repeats no row in either. Rows with a null or NaN measure that
-    break no rule go to neither sink.
+    One query and one checkpoint per sink, running side by side; each keeps
+    its own progress, so a restart repeats no row in either. Rows with a null
+    or NaN measure that break no rule go to neither sink.
     """
     labelled = typed_trips(stream).withColumn("rejection_reason", first_violation())
     clean = labelled.filter(keep_condition())
     rejected = labelled.filter(F.col("rejection_reason").isNotNull())
-    run_available(
-        clean.writeStream.format("parquet").outputMode("append"),
-        os.path.join(checkpoint_root, "clean"),
-        clean_path,
-        partition_by=["pickup_date"],
-    )
-    run_available(
-        rejected.writeStream.format("parquet").outputMode("append"),
-        os.path.join(checkpoint_root, "rejected"),
-        rejected_path,
-    )
+    queries = [
+        start_available(
+            clean.writeStream.format("parquet").outputMode("append"),
+            os.path.join(checkpoint_root, "clean"),
+            clean_path,
+            partition_by=["pickup_date"],
+        ),
+        start_available(
+            rejected.writeStream.format("parquet").outputMode("append"),
+            os.path.join(checkpoint_root, "rejected"),
+            rejected_path,
+        ),
+    ]
+    for query in queries:
+        query.awaitTermination()
 
 
 def stream_dedup(clean: DataFrame, key: str = "trip_id", delay: str = "2 hours") -> DataFrame:
