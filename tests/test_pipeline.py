@@ -200,3 +200,26 @@ def test_rerun_in_a_new_session_leaves_the_same_tables(spark, sf001):
     listed = json.loads(listing.stdout.strip().splitlines()[-1])
     assert sorted(map(tuple, listed["tables"])) == sorted(pipeline.PIPELINE_TABLES)
     assert listed["clean_rows"] == runs[0]["counts"]["trips_clean"]
+
+
+def test_pipeline_over_split_landing_files_and_csv_lookup(spark, sf001, run):
+    from pyspark.sql import functions as F
+
+    _, single_file = run
+    work = fresh_dir(spark, "landing-test")
+    trips = batch.trips(spark, sf001)
+    for r in range(3):
+        trips.filter(F.pmod("trip_id", F.lit(3)) == r).write.parquet(os.path.join(work, "landing", f"part{r}.parquet"))
+    zones_csv = os.path.join(work, "zones")
+    batch.zones(spark, sf001).write.option("header", "true").option("quoteAll", "true").csv(zones_csv)
+    cfg = pipeline.PipelineConfig(
+        landing=os.path.join(work, "landing", "*.parquet"),
+        zones=zones_csv,
+        zones_format="csv",
+        layers=Layers("strata_split_landing", os.path.join(work, "tables")),
+    )
+    counts = {r["table_name"]: r["row_count"] for r in pipeline.run_pipeline(spark, cfg).collect()}
+    assert counts == single_file
+    raw = cfg.layers.read(spark, "bronze", "trips_raw")
+    per_file = {r[0]: r[1] for r in raw.groupBy(F.regexp_extract("_source_file", r"(part\d)\.parquet", 1)).count().collect()}
+    assert sorted(per_file) == ["part0", "part1", "part2"] and sum(per_file.values()) == trips.count()
