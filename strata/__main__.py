@@ -68,6 +68,10 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{name:32} {doc[0] if doc else ''}")
         return 0
 
+    if args.command == "job" and args.name not in _jobs():
+        print(f"unknown job {args.name!r}; see 'python -m strata jobs'", file=sys.stderr)
+        return 2
+
     spark = _session()
     if args.command == "pipeline":
         from strata.plans import pipeline
@@ -84,11 +88,7 @@ def main(argv: list[str] | None = None) -> int:
         pipeline.run_pipeline(spark, cfg).show(truncate=False)
         return 0
 
-    jobs = _jobs()
-    if args.name not in jobs:
-        print(f"unknown job {args.name!r}; see 'python -m strata jobs'", file=sys.stderr)
-        return 2
-    jobs[args.name](spark, args.data).show(args.rows, truncate=False)
+    _jobs()[args.name](spark, args.data).show(args.rows, truncate=False)
     return 0
 
 

@@ -93,3 +93,24 @@ def test_copy_keeps_the_layout_without_a_shuffle(spark):
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, df.collect()))
     files = [f for _, _, fs in os.walk(layers.path("silver", "final")) for f in fs if f.endswith(".parquet")]
     assert len(files) <= 4 * 3
+
+
+def test_command_line_lists_and_runs_jobs(sf001):
+    import subprocess
+    import sys
+
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = {**os.environ, "PYTHONPATH": repo}
+    listing = subprocess.run([sys.executable, "-m", "strata", "jobs"], capture_output=True, text=True, timeout=300, cwd=repo, env=env)
+    assert listing.returncode == 0 and "trips_by_hour" in listing.stdout
+    run = subprocess.run(
+        [sys.executable, "-m", "strata", "job", "hour_extremes", "--data", sf001],
+        capture_output=True, text=True, timeout=600, cwd=repo, env=env,
+    )
+    assert run.returncode == 0, run.stderr[-2000:]
+    assert "busiest_hour" in run.stdout
+    unknown = subprocess.run(
+        [sys.executable, "-m", "strata", "job", "no_such_job", "--data", sf001],
+        capture_output=True, text=True, timeout=600, cwd=repo, env=env,
+    )
+    assert unknown.returncode == 2
