@@ -222,3 +222,38 @@ def flag_incomplete(clean: DataFrame) -> DataFrame:
             "is_incomplete": missing | zero | unknown_rate,
         }
     )
+
+
+# Charged components that add up to total_amount, in the feed's column order.
+AMOUNT_COMPONENTS = (
+    "fare_amount",
+    "extra",
+    "mta_tax",
+    "tip_amount",
+    "tolls_amount",
+    "improvement_surcharge",
+    "congestion_surcharge",
+    "Airport_fee",
+)
+
+
+def amount_mismatches(raw: DataFrame, by: Sequence[str] = ("VendorID", "payment_type")) -> DataFrame:
+    """Per group: rows whose total can be checked, rows whose total differs
+    from the sum of its components by more than a cent, and their percentage.
+
+    Amounts are compared in whole cents; a missing component counts as zero,
+    and a row with no total (or a NaN amount) is not checked.
+    """
+    from strata.functions.money import cents, pct_half_up
+
+    parts = [F.coalesce(cents(c), F.lit(0)) for c in AMOUNT_COMPONENTS]
+    total = parts[0]
+    for p in parts[1:]:
+        total = total + p
+    has_nan = F.lit(False)
+    for c in ("total_amount", *AMOUNT_COMPONENTS):
+        has_nan = has_nan | F.coalesce(F.isnan(F.col(c)), F.lit(False))
+    checkable = F.col("total_amount").isNotNull() & ~has_nan
+    off = checkable & (F.abs(cents("total_amount") - total) > 1)
+    out = raw.groupBy(*by).agg(F.count_if(checkable).alias("checked_rows"), F.count_if(off).alias("mismatched_rows"))
+    return out.withColumn("mismatched_pct", pct_half_up("mismatched_rows", "checked_rows"))

@@ -421,6 +421,11 @@ def vendor_rejection_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.vendor_rejection_rate(typed_trips(trips(spark, data_dir)))
 
 
+def fare_component_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vendor and payment type: raw trips whose total differs from the sum of its charges."""
+    return quality.amount_mismatches(trips(spark, data_dir))
+
+
 def hourly_fare_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median fare per pickup hour."""
     return reports.hourly_fare_median(clean(spark, data_dir))
