@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from strata.llm.staging import staged
 
 
-def _state(edges: DataFrame) -> tuple:
-    """Number and order-free digest of the edges, to see whether a pass changed any."""
-    digest = F.bit_xor(F.xxhash64("node", "component"))
-    return tuple(edges.agg(F.count(F.lit(1)), digest).first())
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node has one edge only, to a node that has none itself."""
+    ends = edges.select("node", F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        edges.select("component", F.lit(0), F.lit(1))
+    )
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).filter("up + down > 1 AND up > 0").isEmpty()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -25,8 +27,7 @@ def components(links: DataFrame) -> DataFrame:
     a, b = links.columns
     edges = links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("component"))
     edges = staged(edges.filter("node > component").distinct(), "links")
-    before = _state(edges)
-    while before[0]:
+    while not _settled(edges):
         both = edges.union(edges.select(F.col("component").alias("node"), F.col("node").alias("component")))
         least = both.groupBy("node").agg(F.least(F.min("component"), F.first("node")).alias("least"))
         large = (
@@ -41,8 +42,4 @@ def components(links: DataFrame) -> DataFrame:
         )
         edges = small.select(F.col("e.node").alias("node"), F.col("e.least").alias("component"))
         edges = staged(edges.filter("node > component").distinct(), "links")
-        after = _state(edges)
-        if after == before:
-            break
-        before = after
     return edges

@@ -28,12 +28,13 @@ from strata.operators.enrich import sized_broadcast
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.75
-# 32 bands of 5 hashes: a pair at the threshold shares no band once in 6,000.
-BANDS, BAND_ROWS = 32, 5
+# 40 bands of 6 hashes: a pair at the threshold shares no band once in 2,500, and
+# pairs that only have a passage in common rarely share one.
+BANDS, BAND_ROWS = 40, 6
 HASHES = BANDS * BAND_ROWS
 # Chance of dropping a pair that is similar enough, at each look at its signature.
 MISS = 1e-4
-BATCH = 32
+BATCH = 40
 
 _LOWER = bytes(b | 0x20 if 0x41 <= b <= 0x5A else b for b in range(256))
 _KNOWN_WORDS = 300_000
@@ -168,27 +169,29 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(members: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
-    """Each member of a bucket with two leaders of it, unless one group holds them already.
+def _first_candidates(members: DataFrame) -> DataFrame:
+    """Each member of a bucket with the smallest id in it.
 
-    The first turn takes the smallest and the largest id of a bucket, so that a
-    group of copies meets the same leader in every band. Later turns order each
-    bucket's ids differently, to meet ever other leaders.
+    A group of copies so meets the same leader in every band, and most of its
+    members are linked at once.
     """
-    grouped = members.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
-    mask = F.xxhash64("bucket", F.lit(turn)) if turn else F.lit(0).cast("bigint")
-    order = F.col("node").bitwiseXOR(mask)
-    leaders = (
-        grouped.groupBy("bucket")
-        .agg(F.min("group").alias("low"), F.max("group").alias("high"), F.min(order).alias("a"), F.max(order).alias("b"))
-        .filter("low < high")
-        .select("bucket", F.explode(F.array(F.col("a").bitwiseXOR(mask), F.col("b").bitwiseXOR(mask))).alias("leader"))
-    )
-    pairs = grouped.select("bucket", "node", "group").join(leaders, "bucket").filter("node <> leader")
-    pairs = pairs.select("node", "leader", "group").distinct()
-    of_leader = groups.select(F.col("node").alias("leader"), F.col("component").alias("other"))
-    pairs = pairs.join(of_leader, "leader", "left").filter(F.col("group") != F.coalesce("other", "leader"))
-    return pairs.select("node", "leader")
+    leaders = members.groupBy("bucket").agg(F.min("node").alias("leader"))
+    return members.join(leaders, "bucket").filter("node <> leader").select("node", "leader").distinct()
+
+
+def _more_candidates(grouped: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
+    """Candidates between groups that share a bucket, and the members of such buckets.
+
+    In each bucket one group leads, another one every turn, and the members of
+    the other groups meet one member of it. As a pair shares many buckets, each
+    member meets many members of the leading group.
+    """
+    place = F.xxhash64("bucket", "group", F.lit(turn))
+    first = F.min(F.struct(place.alias("place"), F.xxhash64("bucket", "node", F.lit(turn)), "node")).alias("first")
+    leaders = grouped.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"), first)
+    mixed = grouped.join(leaders.filter("low < high").select("bucket", "first"), "bucket")
+    pairs = mixed.filter(place != F.col("first.place")).select("node", F.col("first.node").alias("leader")).distinct()
+    return pairs, mixed.select("bucket", "node")
 
 
 def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -212,20 +215,21 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     band = F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band")
     piece = F.substring("signature", F.col("band") * 2 * BAND_ROWS + 1, F.lit(2 * BAND_ROWS))
     members = classes.select("node", "signature", band).select(F.xxhash64("band", piece).alias("bucket"), "node")
+    members = members.repartition("bucket")  # one shuffle for both uses
     shared = members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"))
     members = staged(members.join(shared.filter("low < high").select("bucket"), "bucket"), "buckets")
 
-    groups = members.select("node", F.col("node").alias("component")).limit(0)
-    turn = 0
+    pairs, groups, turn = _first_candidates(members), None, 0
     while True:
-        pairs = _candidates(members, groups, turn)
         found = staged(_plausible(pairs, classes), "candidates")
         nodes = found.select("node").union(found.select("leader")).distinct()
         links = staged(_confirmed(found, _sets(df, id_col, text_col, nodes)), "confirmed")
         if turn and links.isEmpty():
             break
-        groups = components(groups.union(links.select("node", F.col("leader").alias("component"))))
+        groups = components(links if groups is None else groups.union(links))
+        grouped = members.join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("group"))
         turn += 1
+        pairs, members = _more_candidates(staged(grouped, "grouped"), turn)
     names = classes.join(groups, "node", "left").select("print", F.coalesce("component", "node").alias("__group"))
     result = sketches.join(names, "print", "left")
     component = F.coalesce(F.when(F.col("size") > 0, F.col("__group")), F.col("__id"))
