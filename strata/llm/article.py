@@ -1,9 +1,9 @@
 """Main text of web pages, by containers on which the pages of a host agree.
 
-Each page scores its containers by the running text they hold and names them by
-generalised path: tags and classes from the root, digits left out. The scores
-are added up by host, so one odd page cannot mislead, and the path that wins is
-used to extract every page of the host again.
+Each page scores its containers by the running text they hold and votes for the
+best one by generalised path: tags and classes from the root, digits left out.
+The votes are counted by host, so one odd page cannot mislead, and the path that
+wins is used to extract every page of the host again.
 """
 
 from __future__ import annotations
@@ -121,9 +121,10 @@ def container_shares(found: list[Block]) -> dict[str, float]:
     return {path: n / most for path, n in held.items() if n} if most else {}
 
 
-def preference(path: str, share: float) -> float:
-    """Share of text, with a bonus for depth."""
-    return share * (1 + DEPTH_BONUS * path.count(">"))
+def best_container(found: list[Block]) -> str:
+    """The container that holds the running text most closely."""
+    shares = container_shares(found)
+    return max(shares, key=lambda p: (shares[p] * (1 + DEPTH_BONUS * p.count(">")), p), default="")
 
 
 def main_text(html: str | None, agreed: str | None) -> str:
@@ -131,8 +132,7 @@ def main_text(html: str | None, agreed: str | None) -> str:
     found = list(blocks(html or ""))
     inside = [text for path, text, _ in found if agreed and f"{path}>".startswith(f"{agreed}>")]
     if not inside and found:
-        shares = container_shares(found)
-        best = max(shares, key=lambda p: (preference(p, shares[p]), p), default="")
+        best = best_container(found)
         inside = [text for path, text, _ in found if f"{path}>".startswith(f"{best}>") or not best]
     return "\n\n".join(inside)
 
@@ -141,20 +141,14 @@ def agreed_containers(pages: DataFrame) -> DataFrame:
     """The winning container path of each host, from ``host`` and ``html``."""
 
     def build():
-        def score(batch: pa.RecordBatch) -> dict[str, object]:
-            hosts, votes = [], []
-            for host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                shares = container_shares(list(blocks(html or "")))
-                hosts.append(host)
-                votes.append([{"path": p, "score": preference(p, s)} for p, s in shares.items()])
-            return {"host": hosts, "votes": votes}
-
-        return score
-
-    votes = map_batches(pages.select("host", "html"), "host string, votes array<struct<path: string, score: double>>", build)
-    totals = votes.select("host", F.inline("votes")).groupBy("host", "path").agg(F.sum(F.round("score", 6)).alias("score"))
-    best = F.max_by("path", F.struct(F.round("score", 3), "path"))
-    return totals.groupBy("host").agg(best.alias("container"))
+        return lambda batch: {
+            "host": batch.column(0),
+            "container": [best_container(list(blocks(html or ""))) for html in batch.column(1).to_pylist()],
+        }
+
+    votes = map_batches(pages.select("host", "html"), "host string, container string", build).filter("container <> ''")
+    totals = votes.groupBy("host", "container").agg(F.count(F.lit(1)).alias("pages"))
+    return totals.groupBy("host").agg(F.max_by("container", F.struct("pages", "container")).alias("container"))
 
 
 def extract_articles(df: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
