@@ -31,12 +31,13 @@ def dollars(cents_col: str | Column) -> Column:
 def half_up_ratio(num: str | Column, den: str | Column) -> Column:
     """num / den rounded half up (away from zero) to an integer ``bigint``.
 
-    Both arguments are integers; the result is null when den is 0 or null.
+    Both arguments are integers; the result is null when den is 0 or null. The
+    arithmetic has 38 digits, so sums over any table fit, also as percentages.
     Uses floor((2|num| + den) / 2den) on exact integers, so no tie is lost to
     floating-point or to a fixed decimal scale.
     """
-    n = _col(num).cast("bigint")
-    d = _col(den).cast("bigint")
+    n = _col(num).cast("decimal(38,0)")
+    d = _col(den).cast("decimal(38,0)")
     a = F.abs(n) * 2 + d
     b = d * 2
     q = F.round((a - F.pmod(a, b)) / b).cast("bigint")
@@ -50,4 +51,4 @@ def mean_half_up(cents_sum: str | Column, count: str | Column) -> Column:
 
 def pct_half_up(part: str | Column, whole: str | Column) -> Column:
     """part / whole x 100, rounded half up to 2 decimals; null when whole is 0."""
-    return half_up_ratio(_col(part).cast("bigint") * 10000, whole).cast("double") / F.lit(100.0)
+    return half_up_ratio(_col(part).cast("decimal(33,0)") * 10000, whole).cast("double") / F.lit(100.0)

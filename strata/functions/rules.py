@@ -7,7 +7,8 @@ once.
 
 Spark's comparison semantics are the ones the labels promise: a null breaks
 no rule (the comparison is null) yet fails the keep filter, and NaN sorts
-above every number, so a NaN fare breaks ``fare_amount >= 500``.
+above every number, so a NaN fare breaks ``fare_amount >= 500``. A NaN passes
+no keep filter, whichever bounds a rule set has.
 """
 
 from __future__ import annotations
@@ -24,10 +25,11 @@ _BREAKS = {
     "<": lambda c, b: c < b,
     ">": lambda c, b: c > b,
 }
+# NaN sorts above every number, so only the lower bounds have to rule it out.
 _KEEPS = {
-    "<=": lambda c, b: c > b,
+    "<=": lambda c, b: (c > b) & ~F.isnan(c),
     ">=": lambda c, b: c < b,
-    "<": lambda c, b: c >= b,
+    "<": lambda c, b: (c >= b) & ~F.isnan(c),
     ">": lambda c, b: c <= b,
 }
 

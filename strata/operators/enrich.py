@@ -59,6 +59,6 @@ class RepeatedKeyError(ValueError):
 
 def assert_unique_keys(dim: DataFrame, key: str = "LocationID") -> None:
     """Raise ``RepeatedKeyError`` naming the repeated keys, if any."""
-    repeated = [r[key] for r in key_repeats(dim, key).limit(1000).collect()]
+    repeated = sorted(r[key] for r in key_repeats(dim, key).collect())
     if repeated:
         raise RepeatedKeyError(f"{key} values repeated in the lookup: {repeated}")

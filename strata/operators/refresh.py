@@ -25,25 +25,10 @@ def additive_state(trips: DataFrame, groups: Mapping[str, Column], sign: int = 1
     )
 
 
-def refreshed_state(
-    state: DataFrame,
-    before: DataFrame,
-    after: DataFrame,
-    changed_keys: DataFrame,
-    groups: Mapping[str, Column],
-    key: str = "trip_id",
-) -> DataFrame:
-    """Apply a merge to an additive state.
-
-    ``before`` and ``after`` are the table before and after the merge;
-    ``changed_keys`` holds the revised keys. Only rows with those keys are
-    aggregated, with a semi join against the key set.
-    """
-    keys = changed_keys.hint("shuffle_hash")
-    old = additive_state(before.join(keys, key, "left_semi"), groups, -1)
-    new = additive_state(after.join(keys, key, "left_semi"), groups, 1)
-    names = list(groups)
-    merged = state.unionByName(old).unionByName(new).groupBy(*names).agg(
+def refreshed_state(state: DataFrame, replaced: DataFrame, added: DataFrame, groups: Mapping[str, Column]) -> DataFrame:
+    """Apply a merge to an additive state: ``replaced`` rows leave it, ``added`` rows join it."""
+    changes = additive_state(replaced, groups, -1).unionByName(additive_state(added, groups, 1))
+    merged = state.unionByName(changes).groupBy(*groups).agg(
         F.sum("trips").alias("trips"), F.sum("fare_cents").alias("fare_cents")
     )
     return merged.filter(F.col("trips") > 0)

@@ -8,7 +8,7 @@ report once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.money import pct_half_up
@@ -50,20 +50,13 @@ def usable_position(reports: DataFrame) -> DataFrame:
     return reports.filter(~((F.col("latitude") == 0) & (F.col("longitude") == 0)))
 
 
-def first_publication(reports: DataFrame, key: str = "report_id") -> DataFrame:
-    """One row per report: the copy with the earliest ``feed_ts``."""
-    cols = [c for c in reports.columns if c not in (key, "feed_ts")]
-    best = F.min(F.struct(F.col("feed_ts"), *[F.col(c) for c in cols])).alias("__first")
-    return reports.groupBy(key).agg(best).select(key, *[F.col(f"__first.{c}").alias(c) for c in ["feed_ts", *cols]])
-
-
 def late_reports(reports: DataFrame, threshold_minutes: int = 5) -> DataFrame:
     """Per normalised route: reports, late reports and the late percentage.
 
     Each report counts once, with its earliest publication; it is late when
     that publication is more than the threshold after the reading.
     """
-    first = first_publication(reports.select("report_id", "route_id", "vehicle_ts", "feed_ts"))
+    first = reports.groupBy("report_id", "route_id", "vehicle_ts").agg(F.min("feed_ts").alias("feed_ts"))
     late = F.col("feed_ts") > F.col("vehicle_ts") + F.make_dt_interval(mins=F.lit(threshold_minutes))
     out = first.groupBy(route_key().alias("route_id")).agg(
         F.count(F.lit(1)).alias("reports"), F.count_if(late).alias("late_reports")
@@ -103,37 +96,17 @@ def latest_positions(reports: DataFrame, key: str = "vehicle_id") -> DataFrame:
     )
 
 
-def report_gaps(reports: DataFrame, key: str = "vehicle_id", block: str = "1 hour") -> DataFrame:
-    """Minutes since the same vehicle's previous report, for every usable report.
+def route_service(reports: DataFrame) -> DataFrame:
+    """Per normalised route and hour of reading: distinct vehicles and reports.
 
-    Reports are taken once each (earliest publication), ordered by reading
-    time within each vehicle. The ordering is done per (vehicle, hour) block,
-    a group bounded by how often one vehicle can report in an hour, and each
-    block's first report takes its predecessor from a small table of block
-    ends (one row per vehicle-hour), so no vehicle's whole history is sorted
-    in one task. The first report of a vehicle has a null gap.
+    Reports are first counted per vehicle, so neither figure needs a distinct
+    aggregate and a busy route is collapsed before it moves. Copies of a report
+    count once.
     """
-    rows = first_publication(usable_position(reports)).withColumn("_t", F.col("vehicle_ts").cast("timestamp"))
-    rows = rows.withColumn("_block", F.window("_t", block).start)
-    ends = rows.groupBy(key, "_block").agg(F.max("_t").alias("_end"))
-    prev_end = ends.select(
-        key, "_block", F.lag("_end").over(Window.partitionBy(key).orderBy("_block")).alias("_carry")
-    )
-    rows = rows.join(prev_end, [key, "_block"], "left")
-    inside = Window.partitionBy(key, "_block").orderBy("_t", "report_id")
-    before = F.coalesce(F.lag("_t").over(inside), F.col("_carry"))
-    gap = (F.unix_micros("_t") - F.unix_micros(before)) / F.lit(60_000_000.0)
-    return rows.withColumn("gap_min", gap).drop("_block", "_carry")
-
-
-def route_headway(reports: DataFrame, rel_error: float = 0.01) -> DataFrame:
-    """Per normalised route and hour of reading: reports with a predecessor
-    from the same vehicle, and the approximate median gap in minutes."""
-    gaps = report_gaps(reports.filter(F.col("route_id").isNotNull())).filter(F.col("gap_min").isNotNull())
-    accuracy = int(round(1.0 / rel_error))
-    return gaps.groupBy(
-        route_key().alias("route_id"), F.window("_t", "1 hour").start.alias("hour_start")
-    ).agg(
-        F.count(F.lit(1)).alias("gaps"),
-        F.percentile_approx("gap_min", 0.5, accuracy).alias("median_gap_min"),
+    hour = F.date_trunc("hour", F.col("vehicle_ts").cast("timestamp")).alias("hour_start")
+    named = reports.filter(F.col("route_id").isNotNull())
+    once = named.select(route_key().alias("route_id"), hour, "vehicle_id", "report_id").distinct()
+    per_vehicle = once.groupBy("route_id", "hour_start", "vehicle_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_vehicle.groupBy("route_id", "hour_start").agg(
+        F.count(F.lit(1)).alias("vehicles"), F.sum("n").alias("reports")
     )

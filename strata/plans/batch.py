@@ -216,8 +216,7 @@ def merge_corrections(
 def _clean_layers(spark: SparkSession, data_dir: str, label: str) -> Layers:
     layers = new_layers(spark, label)
     layers.create(spark)
-    bucket = pipeline.clean_layout(trips(spark, data_dir))
-    layers.write(clean_rows(spark, data_dir), "silver", "trips_clean", partition_by="pickup_date", bucket=bucket)
+    layers.write(clean_rows(spark, data_dir), "silver", "trips_clean", partition_by="pickup_date")
     return layers
 
 
@@ -241,9 +240,9 @@ def refresh_reports(spark: SparkSession, data_dir: str) -> tuple[Layers, dict[st
 
     Before the merge each report's additive state (trips and fare cents per
     group) is stored in the gold layer. After it, each state is updated with
-    the replaced rows (subtracted) and the merged rows of the revised trips
-    (added), which touches only the revised trips, and the reports are
-    derived from the updated states.
+    the replaced rows (subtracted) and the accepted revisions (added), so the
+    merged table is not read again, and the reports are derived from the
+    updated states.
     """
     layers = _clean_layers(spark, data_dir, "refresh")
 
@@ -251,15 +250,14 @@ def refresh_reports(spark: SparkSession, data_dir: str) -> tuple[Layers, dict[st
         for name, groups in report_groups().items():
             layers.write(refresh.additive_state(before, groups), "gold", f"{name}_state")
 
-    keys = merge_corrections(
-        spark, layers, upsert.latest_by_key(corrections(spark, data_dir)), store_states, keep_replaced=True
-    )
-    after = pipeline.read_clean(spark, layers)
+    latest = upsert.latest_by_key(corrections(spark, data_dir))
+    merge_corrections(spark, layers, latest, store_states, keep_replaced=True)
+    added = upsert.revised_rows(latest, trips(spark, data_dir).columns)
     replaced = layers.read(spark, "silver", "trips_clean_replaced")
     out = {}
     for name, groups in report_groups().items():
         state = layers.read(spark, "gold", f"{name}_state")
-        new_state = refresh.refreshed_state(state, replaced, after, keys, groups)
+        new_state = refresh.refreshed_state(state, replaced, added, groups)
         out[name] = refresh.report_from_state(new_state, list(groups))
     out["trips_by_hour"] = out["trips_by_hour"].orderBy("pickup_hour")
     out["fare_by_distance"] = out["fare_by_distance"].select("distance_bucket", "avg_fare", "total_trips")
@@ -559,9 +557,9 @@ def late_vehicle_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return vehicles.late_reports(vehicle_reports(spark, data_dir))
 
 
-def route_headway(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per route and hour: median minutes between consecutive reports of a vehicle."""
-    return vehicles.route_headway(vehicle_reports(spark, data_dir))
+def route_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route and hour: how many vehicles served it, and their reports."""
+    return vehicles.route_service(vehicle_reports(spark, data_dir))
 
 
 def approx_daily_active_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:

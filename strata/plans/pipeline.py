@@ -33,7 +33,7 @@ from strata.operators.reports import (
 from strata.operators.validate import assert_valid, validate_row_counts
 from strata.session import pin_utc, shared_root
 from strata.sources.files import scan_csv, scan_parquet_glob
-from strata.sources.layers import Layers, bucket_count
+from strata.sources.layers import Layers
 from strata.sources.lineage import add_lineage
 
 DEFAULT_SOURCE = "trip feed Q1 2024"
@@ -52,12 +52,6 @@ PIPELINE_TABLES = (
 )
 LAYER_OF = {table: layer for layer, table in PIPELINE_TABLES}
 
-# The clean table is bucketed by trip id, about this many rows per bucket
-# (a few GB of Parquet), so merges of revisions by trip id read it without a
-# shuffle; None keeps a date-rebalanced layout instead. Buckets multiply with
-# dates into files, so fewer, larger buckets keep the file count down at the
-# cost of larger write tasks.
-ROWS_PER_BUCKET = 50_000_000
 CLEAN_KEY = "trip_id"
 
 
@@ -68,6 +62,8 @@ class PipelineConfig:
     ``landing`` is a glob over the raw trip Parquet files; ``zones`` is the
     zone lookup, a headed CSV or a Parquet file per ``zones_format``.
     ``expected_counts`` maps table names to row counts checked after the run.
+    ``clean_buckets`` buckets the clean table by trip id, for deployments that
+    merge corrections all the time.
     """
 
     landing: str
@@ -80,7 +76,7 @@ class PipelineConfig:
     k: float = 1.5
     rel_error: float = 0.01
     exact_fences: bool = True
-    rows_per_bucket: int | None = ROWS_PER_BUCKET
+    clean_buckets: int | None = None
     stats: dict = field(default_factory=dict)
 
 
@@ -125,24 +121,24 @@ def ingest(spark: SparkSession, cfg: PipelineConfig) -> int:
     return rows
 
 
-def clean_layout(raw: DataFrame, rows_per_bucket: int | None = ROWS_PER_BUCKET) -> tuple[str, int] | None:
-    """The clean table's bucketing, sized from the raw row count.
+def clean_layout(spark: SparkSession, buckets: int | None) -> tuple[str, int] | None:
+    """The clean table's bucketing by trip id, or none.
 
-    Counting a Parquet table reads only row-group footers, so this costs no
-    scan of the data. A table smaller than two buckets is not bucketed: its
-    merges are cheap anyway, and one bucket would serialise the write.
+    Buckets let merges of revisions read the table without a shuffle, and
+    multiply with dates into files. Their number is the caller's choice at
+    every size; Spark's own limit is checked before anything is written.
     """
-    if not rows_per_bucket or CLEAN_KEY not in raw.columns:
-        return None
-    buckets = bucket_count(raw.count(), rows_per_bucket)
-    return (CLEAN_KEY, buckets) if buckets > 1 else None
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    if buckets and not 0 < buckets <= most:
+        raise ValueError(f"clean_buckets must be between 1 and {most}, not {buckets}")
+    return (CLEAN_KEY, buckets) if buckets else None
 
 
 def clean_table(
-    spark: SparkSession, raw: DataFrame, layers: Layers, rows_per_bucket: int | None = ROWS_PER_BUCKET
+    spark: SparkSession, raw: DataFrame, layers: Layers, buckets: int | None = None
 ) -> dict[str, int]:
     """Write the clean table (partitioned by pickup date, all partitions
-    replaced, bucketed by trip id) and the rejected table from ``raw``;
+    replaced, bucketed by trip id on request) and the rejected table from ``raw``;
     returns the observed raw, clean and rejected counts.
 
     Two writes, each one scan of the raw table: the clean branch shuffles
@@ -153,7 +149,7 @@ def clean_table(
     pin_utc(spark)
     clean_obs = Observation("clean")
     cleaned = clean_trips(raw).observe(clean_obs, F.count(F.lit(1)).alias("rows"))
-    layout = clean_layout(raw, rows_per_bucket)
+    layout = clean_layout(spark, buckets)
 
     rej_obs = Observation("rejected")
     typed = typed_trips(raw).observe(
@@ -193,7 +189,7 @@ def retention_frame(spark: SparkSession, counts: Mapping[str, int]) -> DataFrame
 def clean(spark: SparkSession, cfg: PipelineConfig) -> DataFrame:
     """Cleaning stage over the bronze table; returns the summary row."""
     raw = cfg.layers.read(spark, "bronze", "trips_raw")
-    counts = clean_table(spark, raw, cfg.layers, cfg.rows_per_bucket)
+    counts = clean_table(spark, raw, cfg.layers, cfg.clean_buckets)
     cfg.stats.update(counts)
     return retention_frame(spark, counts)
 

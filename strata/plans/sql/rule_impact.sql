@@ -3,10 +3,10 @@ WITH d AS (
   SELECT *, (epoch(date_trunc('second', tpep_dropoff_datetime)) - epoch(date_trunc('second', tpep_pickup_datetime))) / 60.0 AS dur FROM (SELECT DISTINCT * FROM trip_records)
 ), f AS (
   SELECT *,
-    coalesce(fare_amount > 0 AND trip_distance > 0 AND dur > 0 AND dur < 180, false) AS v1,
-    coalesce(fare_amount > 0 AND trip_distance > 0 AND trip_distance < 100 AND dur > 0 AND dur < 180, false) AS v2,
-    coalesce(fare_amount > 0 AND fare_amount < 500 AND trip_distance > 0 AND trip_distance < 100 AND dur > 0 AND dur < 180, false) AS v3,
-    coalesce(fare_amount > 1 AND fare_amount < 500 AND trip_distance > 0 AND trip_distance < 100 AND dur > 0 AND dur < 180, false) AS v4
+    coalesce(NOT isnan(fare_amount) AND NOT isnan(trip_distance) AND fare_amount > 0 AND trip_distance > 0 AND dur > 0 AND dur < 180, false) AS v1,
+    coalesce(NOT isnan(fare_amount) AND NOT isnan(trip_distance) AND fare_amount > 0 AND trip_distance > 0 AND trip_distance < 100 AND dur > 0 AND dur < 180, false) AS v2,
+    coalesce(NOT isnan(fare_amount) AND NOT isnan(trip_distance) AND fare_amount > 0 AND fare_amount < 500 AND trip_distance > 0 AND trip_distance < 100 AND dur > 0 AND dur < 180, false) AS v3,
+    coalesce(NOT isnan(fare_amount) AND NOT isnan(trip_distance) AND fare_amount > 1 AND fare_amount < 500 AND trip_distance > 0 AND trip_distance < 100 AND dur > 0 AND dur < 180, false) AS v4
   FROM d
 ), v AS (
   SELECT 'v1' AS version, 1 AS i, count(*) FILTER (WHERE v1) AS kept, count(DISTINCT floor(trip_distance)) FILTER (WHERE v1) AS b, max(fare_amount) FILTER (WHERE v1) AS mf FROM f

@@ -4,7 +4,6 @@ from strata.sources.files import read_table, scan_csv, scan_date_range, scan_par
 from strata.sources.layers import (
     LAYERS,
     Layers,
-    bucket_count,
     layer_tables,
     sink_bucketed,
     sink_overwrite,
@@ -16,7 +15,6 @@ __all__ = [
     "LAYERS",
     "Layers",
     "add_lineage",
-    "bucket_count",
     "layer_tables",
     "read_table",
     "scan_csv",

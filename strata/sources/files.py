@@ -54,6 +54,11 @@ def scan_date_range(spark: SparkSession, name: str, start, end, col: str = "pick
     return spark.table(name).filter(F.col(col).between(F.lit(start), F.lit(end)))
 
 
+def landed_files(data_dir: str, name: str) -> str:
+    """Everything landed for a table: files and folders called ``<name>*.parquet``."""
+    return os.path.join(data_dir, f"{name}*.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, the layout of a landed table folder."""
-    return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+    """Read a landed table: one file, several files or a folder of part files."""
+    return spark.read.parquet(landed_files(data_dir, name))

@@ -86,11 +86,6 @@ def sink_bucketed(
     writer.bucketBy(buckets, bucket_col).saveAsTable(name)
 
 
-def bucket_count(rows: int, rows_per_bucket: int) -> int:
-    """Buckets for a table of about ``rows`` rows (at least one)."""
-    return max(1, -(-int(rows) // int(rows_per_bucket)))
-
-
 @dataclass(frozen=True)
 class Layers:
     """Where one deployment's layer tables live.

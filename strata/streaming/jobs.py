@@ -23,7 +23,8 @@ from strata.streaming.sources import trip_stream, vehicle_stream
 TRIP_FILES = "trip_records*.parquet"
 VEHICLE_FILES = "vehicle_positions*.parquet"
 # Files per micro-batch: a backlog of landed files is worked off in bounded
-# batches, each committed to the checkpoint, instead of one giant batch.
+# batches, each committed to the checkpoint, instead of one giant batch. The
+# watermark moves once per batch, so fewer files make late rows fall out sooner.
 FILES_PER_TRIGGER = 1000
 
 
@@ -32,35 +33,35 @@ def _workdir(spark: SparkSession, label: str) -> str:
     return fresh_dir(spark, label)
 
 
-def streaming_trip_cleanse(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_trip_cleanse(spark: SparkSession, data_dir: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Clean and rejected sinks of the trip stream, read back together."""
     work = _workdir(spark, "stream-cleanse")
     clean_path, rejected_path = os.path.join(work, "clean"), os.path.join(work, "rejected")
-    st.stream_cleanse(trip_stream(spark, data_dir, TRIP_FILES, FILES_PER_TRIGGER), clean_path, rejected_path, os.path.join(work, "cp"))
+    st.stream_cleanse(trip_stream(spark, data_dir, TRIP_FILES, files_per_trigger), clean_path, rejected_path, os.path.join(work, "cp"))
     clean = spark.read.parquet(clean_path)
     rejected = spark.read.parquet(rejected_path)
     return rejected.unionByName(clean.select(*rejected.columns))
 
 
-def stream_trip_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trip_dedup(spark: SparkSession, data_dir: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Clean trip stream with repeated trips dropped, de-duplication state bounded by the watermark."""
     work = _workdir(spark, "stream-dedup")
     out = os.path.join(work, "out")
-    deduped = st.stream_dedup(st.clean_stream(trip_stream(spark, data_dir, TRIP_FILES, FILES_PER_TRIGGER)))
+    deduped = st.stream_dedup(st.clean_stream(trip_stream(spark, data_dir, TRIP_FILES, files_per_trigger)))
     st.run_available(deduped.writeStream.format("parquet").outputMode("append"), os.path.join(work, "cp"), out)
     return spark.read.parquet(out)
 
 
-def stream_hourly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_windows(spark: SparkSession, data_dir: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Trips and exact mean fare per one-hour pickup window, each window emitted once final."""
     work = _workdir(spark, "stream-hourly")
     out = os.path.join(work, "out")
-    windows = st.hourly_windows(st.clean_stream(trip_stream(spark, data_dir, TRIP_FILES, FILES_PER_TRIGGER)))
+    windows = st.hourly_windows(st.clean_stream(trip_stream(spark, data_dir, TRIP_FILES, files_per_trigger)))
     st.run_available(windows.writeStream.format("parquet").outputMode("append"), os.path.join(work, "cp"), out)
     return spark.read.parquet(out)
 
 
-def stream_zone_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_zone_windows(spark: SparkSession, data_dir: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Finalised (window, zone) counts from the stream, named from the lookup.
 
     The windowed counts are a stream sink; the lookup join runs on the
@@ -68,7 +69,7 @@ def stream_zone_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = _workdir(spark, "stream-zones")
     out = os.path.join(work, "out")
-    windows = st.zone_windows(st.clean_stream(trip_stream(spark, data_dir, TRIP_FILES, FILES_PER_TRIGGER)))
+    windows = st.zone_windows(st.clean_stream(trip_stream(spark, data_dir, TRIP_FILES, files_per_trigger)))
     st.run_available(windows.writeStream.format("parquet").outputMode("append"), os.path.join(work, "cp"), out)
     return st.name_zone_windows(spark.read.parquet(out), read_table(spark, data_dir, "zone_lookup"))
 
@@ -91,25 +92,25 @@ def stream_late_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return late.select(*keep)
 
 
-def vehicle_report_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def vehicle_report_ingest(spark: SparkSession, data_dir: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Vehicle reports appended to a reports table, each report kept once."""
     work = _workdir(spark, "vehicle-ingest")
     out = os.path.join(work, "reports")
-    reports = sv.unique_reports(vehicle_stream(spark, data_dir, VEHICLE_FILES, FILES_PER_TRIGGER)).drop("event_ts")
+    reports = sv.unique_reports(vehicle_stream(spark, data_dir, VEHICLE_FILES, files_per_trigger)).drop("event_ts")
     st.run_available(reports.writeStream.format("parquet").outputMode("append"), os.path.join(work, "cp"), out)
     return spark.read.parquet(out)
 
 
-def route_activity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_activity_windows(spark: SparkSession, data_dir: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Distinct vehicles and reports per route per ten-minute window of reading time."""
     work = _workdir(spark, "route-windows")
     out = os.path.join(work, "out")
-    windows = sv.route_windows(vehicle_stream(spark, data_dir, VEHICLE_FILES, FILES_PER_TRIGGER))
+    windows = sv.route_windows(vehicle_stream(spark, data_dir, VEHICLE_FILES, files_per_trigger))
     st.run_available(windows.writeStream.format("parquet").outputMode("append"), os.path.join(work, "cp"), out)
     return spark.read.parquet(out)
 
 
-def vehicle_latest_position(spark: SparkSession, data_dir: str) -> DataFrame:
+def vehicle_latest_position(spark: SparkSession, data_dir: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Latest usable position per vehicle, kept up to date from the report stream.
 
     The per-vehicle maximum is a streaming aggregate whose state (one row per
@@ -118,7 +119,7 @@ def vehicle_latest_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = _workdir(spark, "latest-position")
     table = os.path.join(work, "latest")
-    latest = sv.latest_batch(vehicle_stream(spark, data_dir, VEHICLE_FILES, FILES_PER_TRIGGER))
+    latest = sv.latest_batch(vehicle_stream(spark, data_dir, VEHICLE_FILES, files_per_trigger))
     writer = latest.writeStream.outputMode("complete").foreachBatch(lambda df, _: sv.write_latest(df, table))
     st.run_available(writer, os.path.join(work, "cp"))
     return spark.read.parquet(table)

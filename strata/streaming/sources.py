@@ -7,6 +7,8 @@ query neither rereads nor skips a landed file.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Column layout of the landed trip feed.
@@ -33,11 +35,14 @@ def file_stream(
     pattern: str = "*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A stream of the Parquet files in ``folder`` whose names match ``pattern``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """A stream of the Parquet files in ``folder`` whose names match ``pattern``.
+
+    A folder that matches counts with the part files inside it.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(os.path.join(folder, pattern))
 
 
 def trip_stream(

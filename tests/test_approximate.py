@@ -105,38 +105,15 @@ def test_retention_matches_reconciliation(spark, sf01):
     assert r["raw_rows"] == r["clean_rows"] + r["rejected_rows"] + r["duplicate_rows"] + r["unevaluable_rows"]
 
 
-@pytest.mark.parametrize("block", ["1 hour", "5 minutes"])
-def test_report_gaps_match_a_sorted_scan(spark, sf001, block):
-    reports_df = batch.vehicle_reports(spark, sf001)
-    got = {r["report_id"]: r["gap_min"] for r in vehicles.report_gaps(reports_df, block=block).collect()}
-    rows = vehicles.first_publication(vehicles.usable_position(reports_df)).collect()
-    by_vehicle = {}
-    for r in rows:
-        by_vehicle.setdefault(r["vehicle_id"], []).append((r["vehicle_ts"], r["report_id"]))
-    want = {}
-    for seq in by_vehicle.values():
-        seq.sort()
-        prev = None
-        for ts, rid in seq:
-            want[rid] = None if prev is None else (ts - prev).total_seconds() / 60
-            prev = ts
-    assert got.keys() == want.keys()
-    for rid, gap in want.items():
-        assert (gap is None and got[rid] is None) or abs(got[rid] - gap) < 1e-9
-
-
-def test_route_headway_medians_meet_rank_error(spark, sf01):
-    reports_df = batch.vehicle_reports(spark, sf01)
-    gaps = vehicles.report_gaps(reports_df.filter(F.col("route_id").isNotNull())).filter(F.col("gap_min").isNotNull())
-    groups = {}
-    for r in gaps.select(vehicles.route_key().alias("r"), F.window("_t", "1 hour").start.alias("h"), "gap_min").collect():
-        groups.setdefault((r["r"], r["h"]), []).append(r["gap_min"])
-    out = vehicles.route_headway(reports_df).collect()
-    assert len(out) == len(groups)
-    for r in out:
-        vals = groups[(r["route_id"], r["hour_start"])]
-        assert r["gaps"] == len(vals)
-        assert rank_ok(vals, r["median_gap_min"], 0.5)
+def test_route_service_counts_vehicles_and_reports_once(spark, sf01):
+    reports = batch.vehicle_reports(spark, sf01)
+    vehicles_of, reports_of = {}, {}
+    for r in reports.filter("route_id IS NOT NULL").collect():
+        key = (r["route_id"].strip().upper(), r["vehicle_ts"].replace(minute=0, second=0, microsecond=0))
+        vehicles_of.setdefault(key, set()).add(r["vehicle_id"])
+        reports_of.setdefault(key, set()).add(r["report_id"])
+    got = {(r["route_id"].upper(), r["hour_start"].replace(tzinfo=None)): (r["vehicles"], r["reports"]) for r in vehicles.route_service(reports).collect()}
+    assert got == {k: (len(v), len(reports_of[k])) for k, v in vehicles_of.items()}
 
 
 def test_cent_quartiles_equal_percentile_disc(clean01):

@@ -154,7 +154,7 @@ from strata.sources.layers import Layers
 spark = build_session()
 sf, root = sys.argv[1], sys.argv[2]
 cfg = pipeline.PipelineConfig(landing=sf + "/trip_records*.parquet", zones=sf + "/zone_lookup.parquet",
-                              zones_format="parquet", layers=Layers("strata_rerun", root), rows_per_bucket=1000)
+                              zones_format="parquet", layers=Layers("strata_rerun", root), clean_buckets=4)
 counts = {r.table_name: r.row_count for r in pipeline.run_pipeline(spark, cfg).collect()}
 clean = sorted(map(list, pipeline.read_clean(spark, cfg.layers).select("trip_id", "fare_amount").collect()))
 print(json.dumps({"counts": counts, "clean": clean}))

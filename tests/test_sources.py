@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from strata.session import fresh_dir, scale_settings, scoped_conf, shared_root
-from strata.sources import Layers, add_lineage, bucket_count, scan_csv, scan_parquet_glob
+from strata.sources import Layers, add_lineage, scan_csv, scan_parquet_glob
 
 
 def test_overwrite_replaces_rows_and_schema(spark):
@@ -36,7 +36,6 @@ def test_bucketed_table_records_its_buckets(spark):
     layers.write(df, "silver", "t", partition_by="pickup_date", bucket=("trip_id", 3))
     assert layers.buckets(spark, "silver", "t") == 3
     assert layers.read(spark, "silver", "t").count() == 100
-    assert bucket_count(0, 10) == 1 and bucket_count(25, 10) == 3
 
 
 def test_lineage_names_each_source_file(spark):
