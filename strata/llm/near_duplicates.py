@@ -35,6 +35,8 @@ HASHES = BANDS * BAND_ROWS
 # Chance of dropping a pair that is similar enough, at each look at its signature.
 MISS = 1e-4
 BATCH = 40
+# Members of a leading group that each member of another group meets in a bucket.
+LEADERS = 4
 
 _LOWER = bytes(b | 0x20 if 0x41 <= b <= 0x5A else b for b in range(256))
 _KNOWN_WORDS = 300_000
@@ -172,8 +174,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def _first_candidates(members: DataFrame) -> DataFrame:
     """Each member of a bucket with the smallest id in it.
 
-    A group of copies so meets the same leader in every band, and most of its
-    members are linked at once.
+    Members of a group of copies meet the same few leaders in all their
+    buckets, so most of the group is linked at once.
     """
     leaders = members.groupBy("bucket").agg(F.min("node").alias("leader"))
     return members.join(leaders, "bucket").filter("node <> leader").select("node", "leader").distinct()
@@ -183,15 +185,16 @@ def _more_candidates(grouped: DataFrame, turn: int) -> tuple[DataFrame, DataFram
     """Candidates between groups that share a bucket, and the members of such buckets.
 
     In each bucket one group leads, another one every turn, and the members of
-    the other groups meet one member of it. As a pair shares many buckets, each
-    member meets many members of the leading group.
+    the other groups meet ``LEADERS`` members of it. As a pair shares many
+    buckets, each member meets many members of the leading group.
     """
     place = F.xxhash64("bucket", "group", F.lit(turn))
-    first = F.min(F.struct(place.alias("place"), F.xxhash64("bucket", "node", F.lit(turn)), "node")).alias("first")
+    draws = [F.struct(place.alias("place"), F.xxhash64("bucket", "node", F.lit(turn), F.lit(i)), "node") for i in range(LEADERS)]
+    first = F.array(*[F.min(draw) for draw in draws]).alias("first")
     leaders = grouped.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"), first)
     mixed = grouped.join(leaders.filter("low < high").select("bucket", "first"), "bucket")
-    pairs = mixed.filter(place != F.col("first.place")).select("node", F.col("first.node").alias("leader")).distinct()
-    return pairs, mixed.select("bucket", "node")
+    led = mixed.filter(place != F.col("first")[0]["place"])
+    return led.select("node", F.explode("first.node").alias("leader")).distinct(), mixed.select("bucket", "node")
 
 
 def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
