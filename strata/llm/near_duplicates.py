@@ -6,8 +6,9 @@ band share a bucket; each member of a bucket is a candidate with a leader of
 it, never with every other member. A candidate's signature is compared batch by
 batch and dropped as soon as the posterior chance that the pair is similar
 enough falls below the chosen miss probability. Survivors are confirmed on
-their full sets. Passes with other leaders go on, between groups that are still
-apart, until one links nothing.
+their full sets. The first pass takes a few bands. Later ones take all bands and
+compare groups that are still apart by a few members each, until a pass links
+nothing.
 """
 
 from __future__ import annotations
@@ -35,8 +36,9 @@ HASHES = BANDS * BAND_ROWS
 # Chance of dropping a pair that is similar enough, at each look at its signature.
 MISS = 1e-4
 BATCH = 40
-# Members of a leading group that each member of another group meets in a bucket.
-LEADERS = 4
+# Bands of the first pass. They link most near copies, which then count as one
+# group in the buckets of all bands.
+FIRST_BANDS = 5
 
 _LOWER = bytes(b | 0x20 if 0x41 <= b <= 0x5A else b for b in range(256))
 _KNOWN_WORDS = 300_000
@@ -171,30 +173,49 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def _buckets(nodes: DataFrame, bands: int) -> DataFrame:
+    """One row per node and band: the signature gives way to the bucket it falls in."""
+    band = F.explode(F.sequence(F.lit(0), F.lit(bands - 1))).alias("band")
+    piece = F.substring("signature", F.col("band") * 2 * BAND_ROWS + 1, F.lit(2 * BAND_ROWS))
+    return nodes.select("*", band).withColumn("bucket", F.xxhash64("band", piece)).drop("signature", "band")
+
+
 def _first_candidates(members: DataFrame) -> DataFrame:
     """Each member of a bucket with the smallest id in it.
 
-    Members of a group of copies meet the same few leaders in all their
+    Members of a group of near copies meet the same few leaders in all their
     buckets, so most of the group is linked at once.
     """
-    leaders = members.groupBy("bucket").agg(F.min("node").alias("leader"))
+    leaders = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
+    leaders = staged(leaders.filter("leader < last").select("bucket", "leader"), "leaders")
     return members.join(leaders, "bucket").filter("node <> leader").select("node", "leader").distinct()
 
 
-def _more_candidates(grouped: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
-    """Candidates between groups that share a bucket, and the members of such buckets.
+def _meetings(grouped: DataFrame) -> DataFrame:
+    """Buckets that several groups share, with a few members of each group there.
 
-    In each bucket one group leads, another one every turn, and the members of
-    the other groups meet ``LEADERS`` members of it. As a pair shares many
-    buckets, each member meets many members of the leading group.
+    However large a group is, it takes one row per bucket, made before the shuffle.
     """
-    place = F.xxhash64("bucket", "group", F.lit(turn))
-    draws = [F.struct(place.alias("place"), F.xxhash64("bucket", "node", F.lit(turn), F.lit(i)), "node") for i in range(LEADERS)]
-    first = F.array(*[F.min(draw) for draw in draws]).alias("first")
-    leaders = grouped.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"), first)
-    mixed = grouped.join(leaders.filter("low < high").select("bucket", "first"), "bucket")
-    led = mixed.filter(place != F.col("first")[0]["place"])
-    return led.select("node", F.explode("first.node").alias("leader")).distinct(), mixed.select("bucket", "node")
+    draw = F.xxhash64("bucket", "node")
+    drawn = [F.min("node"), F.max("node"), F.min_by("node", draw), F.max_by("node", draw)]
+    groups = grouped.groupBy("bucket", "group").agg(F.array_distinct(F.array(*drawn)).alias("few"))
+    shared = grouped.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+    return groups.join(staged(shared.filter("low < high").select("bucket"), "shared"), "bucket")
+
+
+def _more_candidates(meetings: DataFrame, turn: int) -> DataFrame:
+    """Candidates between groups that share a bucket.
+
+    In each bucket two groups lead, others every turn, and the drawn members of
+    all groups meet theirs. As similar texts share many buckets, two groups are
+    compared by many of their members.
+    """
+    place, group = F.xxhash64("bucket", "group", F.lit(turn)), F.struct("group", "few")
+    leaders = meetings.groupBy("bucket").agg(F.array(F.min_by(group, place), F.max_by(group, place)).alias("first"))
+    met = meetings.join(leaders, "bucket").select("group", "few", F.explode("first").alias("first"))
+    met = met.filter(F.col("group") != F.col("first.group")).select(F.explode("few").alias("a"), "first")
+    met = met.select("a", F.explode("first.few").alias("b"))
+    return met.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("leader")).distinct()
 
 
 def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -215,14 +236,7 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
         .filter("node IS NOT NULL"),
         "classes",
     )
-    band = F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band")
-    piece = F.substring("signature", F.col("band") * 2 * BAND_ROWS + 1, F.lit(2 * BAND_ROWS))
-    members = classes.select("node", "signature", band).select(F.xxhash64("band", piece).alias("bucket"), "node")
-    members = members.repartition("bucket")  # one shuffle for both uses
-    shared = members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-    members = staged(members.join(shared.filter("low < high").select("bucket"), "bucket"), "buckets")
-
-    pairs, groups, turn = _first_candidates(members), None, 0
+    pairs, groups, meetings, turn = _first_candidates(_buckets(classes.select("node", "signature"), FIRST_BANDS)), None, None, 0
     while True:
         found = staged(_plausible(pairs, classes), "candidates")
         nodes = found.select("node").union(found.select("leader")).distinct()
@@ -230,9 +244,15 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
         if turn and links.isEmpty():
             break
         groups = components(links if groups is None else groups.union(links))
-        grouped = members.join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("group"))
+        if meetings is None:
+            named = classes.join(groups, "node", "left")
+            grouped = _buckets(named.select("node", "signature", F.coalesce("component", "node").alias("group")), BANDS)
+        else:
+            named = meetings.join(groups.withColumnRenamed("node", "group"), "group", "left")
+            grouped = named.select("bucket", F.coalesce("component", "group").alias("group"), F.explode("few").alias("node"))
         turn += 1
-        pairs, members = _more_candidates(staged(grouped, "grouped"), turn)
+        meetings = staged(_meetings(grouped), "meetings")
+        pairs = _more_candidates(meetings, turn)
     names = classes.join(groups, "node", "left").select("print", F.coalesce("component", "node").alias("__group"))
     result = sketches.join(names, "print", "left")
     component = F.coalesce(F.when(F.col("size") > 0, F.col("__group")), F.col("__id"))
