@@ -277,6 +277,18 @@ def payment_mix(clean: DataFrame) -> DataFrame:
     )
 
 
+def flat_rate_share(clean: DataFrame, rate_code: int = 2, key: str = "PULocationID") -> DataFrame:
+    """Per zone: clean trips, those billed at the flat rate, and their percentage.
+
+    The rate code alone decides, whatever the fare.
+    """
+    out = clean.groupBy(key).agg(
+        F.count(F.lit(1)).alias("total_trips"),
+        F.count_if(F.col("RatecodeID") == rate_code).alias("flat_rate_trips"),
+    )
+    return out.withColumn("flat_rate_pct", pct_half_up("flat_rate_trips", "total_trips"))
+
+
 def vendor_rejection_rate(typed_raw: DataFrame) -> DataFrame:
     """Per meter vendor: raw rows, rows breaking a cleaning rule, and their percentage."""
     out = typed_raw.groupBy("VendorID").agg(

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.rules import TRIP_RULES, Rule, keep_condition
@@ -61,6 +61,29 @@ def merge_revisions(
     return kept.select(*target.columns).unionByName(revised_rows(latest, source, rules).select(*target.columns))
 
 
+def revision_history(target: DataFrame, updates: DataFrame, key: str = "trip_id") -> DataFrame:
+    """Every version of every row, numbered from 1, with the time it was valid.
+
+    A row of ``target`` is its key's first version, valid since ever; repeats
+    count once. Each update is a further one, from ``corrected_at`` up to but
+    excluding the next version's. No rule applies and no value changes.
+    """
+    rest = [c for c in target.columns if c != key]
+    landed = target.distinct().select(
+        key, F.lit(None).cast("bigint").alias("correction_id"), F.lit(None).cast("timestamp_ntz").alias("valid_from"), *rest
+    )
+    versions = landed.union(updates.select(key, "correction_id", F.col("corrected_at").alias("valid_from"), *rest))
+    order = Window.partitionBy(key).orderBy("valid_from", "correction_id")
+    versions = versions.select(
+        "*",
+        F.row_number().over(order).alias("version"),
+        F.lead("valid_from").over(order).alias("valid_to"),
+    )
+    # Every version but the first has a start, so only the last has no end.
+    current = F.col("valid_to").isNull().alias("is_current")
+    return versions.select(key, "version", "correction_id", "valid_from", "valid_to", current, *rest)
+
+
 def change_summary(
     target: DataFrame,
     latest: DataFrame,

@@ -1,8 +1,9 @@
 """Batch jobs over a folder of landed tables.
 
 Each job takes a session and a folder holding ``trip_records.parquet``,
-``trip_corrections.parquet``, ``zone_lookup.parquet`` and
-``vehicle_positions.parquet``, and returns a DataFrame. Jobs that write
+``trip_corrections.parquet``, ``zone_lookup.parquet``,
+``vehicle_positions.parquet``, ``stop_schedule.parquet`` and
+``arrival_updates.parquet``, and returns a DataFrame. Jobs that write
 tables put them in a new folder under the session's shared checkpoint root
 and return what they read back.
 
@@ -22,11 +23,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators import enrich, outliers, profile, quality, refresh, reports, upsert, vehicles
+from strata.operators import enrich, forecast, outliers, profile, punctuality, quality, refresh, reports, upsert, vehicles
 from strata.operators.derive import typed_trips
 from strata.operators.outliers import Fences
 from strata.plans import pipeline
-from strata.session import fresh_dir, pin_utc, scoped_conf
+from strata.session import fresh_dir, pin_utc, scoped_conf, shared_root
 from strata.sources.files import read_table
 from strata.sources.layers import Layers, layer_tables
 
@@ -273,6 +274,11 @@ def upsert_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert.change_summary(clean_rows(spark, data_dir), latest)
 
 
+def trip_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every trip with the time it was valid, for audits as of any instant."""
+    return upsert.revision_history(trips(spark, data_dir), corrections(spark, data_dir))
+
+
 # Typing and quality -----------------------------------------------------------
 
 
@@ -414,6 +420,21 @@ def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.payment_mix(clean(spark, data_dir))
 
 
+def flat_rate_share(spark: SparkSession, data_dir: str, rate_code: int = 2) -> DataFrame:
+    """Per pickup zone: the share of clean trips billed at the airport flat rate."""
+    return reports.flat_rate_share(clean(spark, data_dir), rate_code)
+
+
+def zone_demand_forecast(
+    spark: SparkSession, data_dir: str, start: dt.datetime = dt.datetime(2024, 3, 25), weeks: int = 12
+) -> DataFrame:
+    """Hourly pickups per zone for the week from ``start``, forecast from the weeks before."""
+    begin, end = start - dt.timedelta(weeks=weeks), start + dt.timedelta(weeks=1)
+    hourly = forecast.hourly_pickups(clean(spark, data_dir), begin, end)
+    shared_root(spark)
+    return forecast.zone_forecast(hourly.checkpoint(), start, weeks)
+
+
 def vendor_rejection_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per meter vendor: raw rows, rejected rows and the rejected share."""
     return reports.vendor_rejection_rate(typed_trips(trips(spark, data_dir)))
@@ -565,3 +586,19 @@ def route_service(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_daily_active_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct vehicles reporting per day."""
     return vehicles.daily_active_vehicles(vehicle_reports(spark, data_dir))
+
+
+# Stop arrivals ----------------------------------------------------------------
+
+
+def route_on_time_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route: the share of stop arrivals that were early, on time and late."""
+    pin_utc(spark)
+    schedule, updates = (read_table(spark, data_dir, t) for t in ("stop_schedule", "arrival_updates"))
+    return punctuality.on_time_performance(schedule, updates)
+
+
+def arrival_prediction_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far predicted arrivals were off, by how long before the arrival they were published."""
+    pin_utc(spark)
+    return punctuality.prediction_errors(read_table(spark, data_dir, "arrival_updates"))

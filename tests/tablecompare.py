@@ -5,7 +5,7 @@ import os
 
 import duckdb
 
-TABLES = ("trip_records", "zone_lookup", "trip_corrections", "vehicle_positions")
+TABLES = ("trip_records", "zone_lookup", "trip_corrections", "vehicle_positions", "stop_schedule", "arrival_updates")
 
 
 def duck_for(folder):
