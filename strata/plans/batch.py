@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import enrich, forecast, outliers, profile, punctuality, quality, refresh, reports, upsert, vehicles
-from strata.operators.derive import typed_trips
+from strata.operators.derive import TYPED_COLUMNS, typed_trips
 from strata.operators.outliers import Fences
 from strata.plans import pipeline
 from strata.session import fresh_dir, pin_utc, scoped_conf, shared_root
@@ -181,17 +181,16 @@ def report_groups() -> dict[str, dict]:
     }
 
 
-def merge_corrections(
-    spark: SparkSession, layers: Layers, latest: DataFrame, before_merge=None, keep_replaced: bool = False
-) -> DataFrame:
+def merge_corrections(spark: SparkSession, layers: Layers, latest: DataFrame, before_merge=None) -> DataFrame:
     """Merge the latest corrections into ``silver.trips_clean`` and return the changed keys.
 
-    The merged table is staged in ``trips_clean_staged`` and only then
-    written over ``trips_clean``, because a table cannot be replaced by a
-    job that still reads it. With ``keep_replaced`` the old rows of revised
-    trips are kept in ``trips_clean_replaced`` for incremental consumers.
-    ``before_merge`` is called with the pre-merge table. Running the merge
-    again with the same corrections leaves the same rows.
+    Only the dates that hold an old or a new version of a revised trip are
+    written; the files of other dates stay. The merged dates are staged in
+    ``trips_clean_staged`` first, because a table cannot be replaced by a job
+    that still reads it. The old rows of revised trips are kept in
+    ``trips_clean_replaced`` for incremental consumers. ``before_merge`` is
+    called with the pre-merge table. Running the merge again with the same
+    corrections, also after a stop midway, leaves the same rows.
     """
     before = pipeline.read_clean(spark, layers)
     keys = latest.select(TRIP_KEY).distinct()
@@ -201,16 +200,15 @@ def merge_corrections(
     # clean table itself is read bucket by bucket without a shuffle.
     buckets = layers.buckets(spark, "silver", "trips_clean")
     settings = {"spark.sql.shuffle.partitions": str(buckets)} if buckets else {}
-    merged = upsert.merge_revisions(before, latest)
     layout = (TRIP_KEY, buckets) if buckets else None
     with scoped_conf(spark, settings):
-        if keep_replaced:
-            replaced = before.join(keys.hint("shuffle_hash"), TRIP_KEY, "left_semi")
-            layers.write(replaced, "silver", "trips_clean_replaced")
-        # The staged table already has the clean table's layout, so replacing
-        # the clean table is a straight copy with no shuffle.
+        layers.write(before.join(keys.hint("shuffle_hash"), TRIP_KEY, "left_semi"), "silver", "trips_clean_replaced")
+        old = layers.read(spark, "silver", "trips_clean_replaced").select("pickup_date")
+        new = upsert.revised_rows(latest, [c for c in before.columns if c not in TYPED_COLUMNS]).select("pickup_date")
+        dates = [r["pickup_date"] for r in old.union(new).distinct().collect()]
+        merged = upsert.merge_revisions(before.filter(F.col("pickup_date").isin(dates)), latest)
         layers.write(merged, "silver", "trips_clean_staged", partition_by="pickup_date", bucket=layout)
-    layers.copy(spark, "silver", "trips_clean_staged", "trips_clean", partition_by="pickup_date", bucket=layout)
+    layers.replace_partitions(spark, "silver", "trips_clean_staged", "trips_clean", "pickup_date", dates)
     return keys
 
 
@@ -252,7 +250,7 @@ def refresh_reports(spark: SparkSession, data_dir: str) -> tuple[Layers, dict[st
             layers.write(refresh.additive_state(before, groups), "gold", f"{name}_state")
 
     latest = upsert.latest_by_key(corrections(spark, data_dir))
-    merge_corrections(spark, layers, latest, store_states, keep_replaced=True)
+    merge_corrections(spark, layers, latest, store_states)
     added = upsert.revised_rows(latest, trips(spark, data_dir).columns)
     replaced = layers.read(spark, "silver", "trips_clean_replaced")
     out = {}
@@ -485,7 +483,7 @@ def outlier_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard figures for fare outliers: count, mean fare and revenue."""
-    return outliers.outlier_kpis(fare_outliers(spark, data_dir))
+    return outliers.outlier_kpis(outliers.iqr_outliers(clean(spark, data_dir), fences(spark, data_dir)))
 
 
 def outlier_breakdown_by_ratecode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ first (see ``strata.operators.upsert``).
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -140,33 +141,28 @@ class Layers:
             df = spark.read.format(self.fmt).load(self.path(layer, table))
         return df.select(*columns) if columns else df
 
-    def copy(
-        self,
-        spark: SparkSession,
-        layer: str,
-        source: str,
-        target: str,
-        partition_by: Sequence[str] | str | None = None,
-        bucket: tuple[str, int] | None = None,
+    def replace_partitions(
+        self, spark: SparkSession, layer: str, source: str, target: str, by: str, dates: Sequence[dt.date]
     ) -> None:
-        """Replace ``target`` with the rows of ``source``, keeping its file layout.
+        """Give the partitions ``dates`` of ``target`` the rows of ``source``; other partitions stay as they are.
 
-        ``source`` must already have the layout being written (same date
-        partitions and buckets): each read task then holds one date file, or
-        one bucket, and writes it straight out, so the copy has no shuffle.
+        ``source`` holds rows of these dates only, laid out like ``target``, so
+        they are written straight out, without a shuffle. A date without rows
+        in ``source`` is emptied.
         """
-        df = self.read(spark, layer, source)
-        writer = (
-            df.write.format(self.fmt)
-            .mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .option("path", self.path(layer, target))
-        )
-        if partition_by:
-            writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str) else list(partition_by)))
-        if bucket:
-            writer = writer.bucketBy(bucket[1], bucket[0])
-        writer.saveAsTable(self.name(layer, target))
+        self.register(spark, layer, target, partitioned=True)
+        name, rows = self.name(layer, target), self.read(spark, layer, source)
+        columns = spark.table(name).columns
+        # The mode stored with the table, which full overwrites set to static,
+        # wins over the session's and the writer's.
+        mode = f"ALTER TABLE {name} SET SERDEPROPERTIES ('partitionOverwriteMode' = '%s')"
+        spark.sql(mode % "dynamic")
+        rows.select(*columns).write.insertInto(name, overwrite=True)
+        spark.sql(mode % "static")
+        filled = {r[by] for r in rows.select(by).distinct().collect()}
+        others = ", ".join(f"`{c}`" for c in columns if c != by)
+        for date in sorted(set(dates) - filled):
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({by} = DATE'{date}') SELECT {others} FROM {self.name(layer, source)} WHERE false")
 
     def register(self, spark: SparkSession, layer: str, table: str, partitioned: bool = False) -> bool:
         """Register a table whose files exist but which this session's catalog

@@ -3,6 +3,8 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
+
 from strata.operators import quality, reports, upsert
 from strata.operators.validate import ValidationError, validate_row_counts
 from strata.plans import batch, pipeline
@@ -91,6 +93,21 @@ def test_upsert_is_idempotent_and_refresh_equals_rebuild(spark, sf001):
     assert sorted(map(repr, refreshed["demand_by_zone"].collect())) == sorted(map(repr, full_zone.collect()))
 
 
+def test_merge_leaves_the_files_of_other_dates(spark, sf001):
+    layers = batch._clean_layers(spark, sf001, "one-date-merge")
+    before = pipeline.read_clean(spark, layers)
+    files = {f for f in before.inputFiles() if "2024-02-10" not in f}
+    revised = before.filter("pickup_date = DATE'2024-02-10'").limit(3).select(*batch.trips(spark, sf001).columns)
+    ids = [r["trip_id"] for r in revised.collect()]
+    latest = spark.createDataFrame(revised.withColumn("fare_amount", F.lit(41.25)).collect(), revised.schema)
+    rows = before.count()
+    batch.merge_corrections(spark, layers, latest)
+    after = pipeline.read_clean(spark, layers)
+    assert {f for f in after.inputFiles() if "2024-02-10" not in f} == files
+    assert after.count() == rows
+    assert [r["fare_amount"] for r in after.filter(F.col("trip_id").isin(ids)).collect()] == [41.25] * 3
+
+
 def test_merge_takes_latest_revision_and_drops_failing_ones(spark):
     # Made-up trips and corrections covering replace, remove, insert and ignore.
     schema = "trip_id bigint, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, trip_distance double, fare_amount double"

@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from strata.session import fresh_dir, scale_settings, scoped_conf, shared_root
@@ -79,19 +81,34 @@ def test_shared_root_comes_from_the_session(spark):
     assert fresh_dir(spark, "x") != fresh_dir(spark, "x")
 
 
-def test_copy_keeps_the_layout_without_a_shuffle(spark):
-    layers = Layers("strata_copy_test", fresh_dir(spark, "copy-test"))
+@pytest.mark.parametrize("buckets", [None, 4])
+def test_replacing_dates_keeps_the_layout_and_other_files(spark, buckets):
+    layers = Layers(f"strata_replace_test_{buckets}", fresh_dir(spark, "replace-test"))
     layers.create(spark)
+    layout = ("trip_id", buckets) if buckets else None
+    days = [dt.date(2024, 1, d) for d in (1, 2, 3, 4)]
     df = spark.range(200).select(
-        F.col("id").alias("trip_id"), F.date_add(F.lit(dt.date(2024, 1, 1)), (F.col("id") % 3).cast("int")).alias("pickup_date")
+        F.col("id").alias("trip_id"), F.date_add(F.lit(days[0]), (F.col("id") % 3).cast("int")).alias("pickup_date")
     )
-    layers.write(df, "silver", "staged", partition_by="pickup_date", bucket=("trip_id", 4))
-    layers.copy(spark, "silver", "staged", "final", partition_by="pickup_date", bucket=("trip_id", 4))
-    assert layers.buckets(spark, "silver", "final") == 4
+    layers.write(df, "silver", "final", partition_by="pickup_date", bucket=layout)
+
+    def files():
+        found = (os.path.join(at, f) for at, _, fs in os.walk(layers.path("silver", "final")) for f in fs)
+        return {f for f in found if f.endswith(".parquet")}
+
+    before = files()
+    # The second day changes, the third loses all its rows and the fourth is new.
+    moved = F.when(F.col("pickup_date") == days[2], F.lit(days[3])).otherwise(F.col("pickup_date"))
+    staged = df.filter(F.col("pickup_date") != days[0]).select((F.col("trip_id") + 1000).alias("trip_id"), moved.alias("pickup_date"))
+    layers.write(staged, "silver", "staged", partition_by="pickup_date", bucket=layout)
+    layers.replace_partitions(spark, "silver", "staged", "final", "pickup_date", days[1:])
+    assert layers.buckets(spark, "silver", "final") == buckets
     out = layers.read(spark, "silver", "final", ["trip_id", "pickup_date"])
-    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, df.collect()))
-    files = [f for _, _, fs in os.walk(layers.path("silver", "final")) for f in fs if f.endswith(".parquet")]
-    assert len(files) <= 4 * 3
+    want = df.filter(F.col("pickup_date") == days[0]).union(staged)
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, want.collect()))
+    assert {f for f in before if "2024-01-01" in f} == {f for f in files() if "2024-01-01" in f}
+    assert not any("2024-01-03" in f for f in files() & before)
+    assert len(files()) <= (buckets or 1) * 3
 
 
 def test_command_line_lists_and_runs_jobs(sf001):
