@@ -11,9 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from strata.operators.arrival import arrival_lateness, with_arrival_position
 from strata.session import fresh_dir, pin_utc
 from strata.sources.files import read_table
 from strata.streaming import trips as st
@@ -74,22 +72,17 @@ def stream_zone_windows(spark: SparkSession, data_dir: str, files_per_trigger: i
     return st.name_zone_windows(spark.read.parquet(out), read_table(spark, data_dir, "zone_lookup"))
 
 
-def stream_late_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean in-period trip rows that arrive too far behind the stream's event time.
+def stream_late_trips(spark: SparkSession, data_dir: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """Clean trips that arrived after their hourly window had closed, with the watermark that closed it.
 
-    The landed files are read in arrival order (file name, then row order)
-    and each row is judged against the latest pickup among the rows that
-    arrived before it, minus the two-hour delay: the watermark a
-    row-at-a-time stream would hold. Rows behind it are set aside with that
-    watermark; their count is the result's row count. ``st.split_late`` does
-    the same per micro-batch inside a running stream.
+    The watermark moves between micro-batches, so nothing is late within one.
+    The number of trips set aside is the result's row count.
     """
-    pin_utc(spark)
-    scan = with_arrival_position(spark.read.parquet(os.path.join(data_dir, TRIP_FILES)))
-    audited = arrival_lateness(st.clean_stream(scan), "pickup_ts", delay_minutes=120)
-    late = audited.filter(F.col("is_late"))
-    keep = [c for c in late.columns if not c.startswith("_arrival") and c != "is_late"]
-    return late.select(*keep)
+    work = _workdir(spark, "stream-late")
+    late = os.path.join(work, "late")
+    clean = st.clean_stream(trip_stream(spark, data_dir, TRIP_FILES, files_per_trigger))
+    st.split_late(spark, clean, os.path.join(work, "on_time"), late, os.path.join(work, "cp"))
+    return spark.read.parquet(late).drop("batch_id")
 
 
 def vehicle_report_ingest(spark: SparkSession, data_dir: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:

@@ -126,9 +126,12 @@ def name_zone_windows(windows: DataFrame, zones: DataFrame) -> DataFrame:
 
 def split_late(
     spark: SparkSession, stream: DataFrame, on_time_path: str, late_path: str, checkpoint: str,
-    delay_minutes: int = 120,
+    delay_minutes: int = 120, window_minutes: int = 60,
 ) -> None:
-    """Set aside rows that arrive behind the watermark.
+    """Set aside rows whose window had closed when they arrived.
+
+    A window is closed once its end is at or before the watermark; a row
+    behind the watermark whose window is still open counts and is on time.
 
     The watermark of a micro-batch is the latest pickup seen in earlier
     micro-batches minus the delay, which is how Spark's own watermark
@@ -147,7 +150,9 @@ def split_late(
         if batch_id > 0:
             latest = spark.read.parquet(os.path.join(progress, f"batch={batch_id - 1}")).first()["max_pickup"]
         mark = None if latest is None else latest - dt.timedelta(minutes=delay_minutes)
-        late_cond = F.lit(False) if mark is None else F.col("pickup_ts") < F.lit(mark)
+        size = 60 * window_minutes
+        window_end = (F.floor(F.unix_seconds("pickup_ts") / size) + 1) * size
+        late_cond = F.lit(False) if mark is None else window_end <= F.unix_seconds(F.lit(mark))
         tagged = batch.withColumn("__late", late_cond).withColumn("watermark", F.lit(mark).cast("timestamp"))
         tagged.filter(~F.col("__late")).drop("__late", "watermark").write.mode("overwrite").parquet(
             os.path.join(on_time_path, f"batch_id={batch_id}")

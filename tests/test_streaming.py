@@ -98,7 +98,8 @@ def test_rows_behind_the_watermark_are_set_aside(spark, sf001):
     st.split_late(spark, st.clean_stream(stream), on_time, late, os.path.join(work, "cp"))
     late_rows = spark.read.parquet(late)
     assert late_rows.count() > 0
-    assert late_rows.filter(F.col("pickup_ts") >= F.col("watermark")).count() == 0
+    still_open = F.date_trunc("hour", "pickup_ts") + F.expr("INTERVAL 1 HOUR") > F.col("watermark")
+    assert late_rows.filter(still_open).count() == 0
     total = spark.read.parquet(on_time).count() + late_rows.count()
     assert total == clean.count()
 
@@ -136,23 +137,6 @@ def test_route_windows_lie_within_bounds(spark, sf001):
     assert got.count() > 0
 
 
-def test_arrival_lateness_matches_a_running_maximum(spark, sf001):
-    from strata.operators.arrival import arrival_lateness, with_arrival_position
-
-    scan = with_arrival_position(spark.read.parquet(os.path.join(sf001, "trip_records.parquet")))
-    rows = st.clean_stream(scan)
-    ordered = rows.select("_arrival_row", "trip_id", "pickup_ts").orderBy("_arrival_row").collect()
-    latest, want = None, set()
-    for r in ordered:
-        if latest is not None and r["pickup_ts"] < latest - dt.timedelta(hours=2):
-            want.add(r["_arrival_row"])
-        latest = r["pickup_ts"] if latest is None else max(latest, r["pickup_ts"])
-    # Small blocks make the carry-in between blocks do real work.
-    got = arrival_lateness(rows, "pickup_ts", 120, block_rows=97).filter("is_late")
-    assert {r["_arrival_row"] for r in got.select("_arrival_row").collect()} == want
-    assert want
-
-
 def test_ingest_restart_after_uncommitted_batch_repeats_nothing(spark, sf001):
     work = fresh_dir(spark, "test-crash")
     landing, table, cp = (os.path.join(work, d) for d in ("landing", "raw", "cp"))
