@@ -1,14 +1,15 @@
 """Profiling: shape, nulls, statistics, time range and anomaly counts.
 
-Each profile is one aggregate over one scan, never a job per column; the
-single wide result row is then unpivoted with ``explode`` into one row per
-figure.
+A profile takes one aggregate, or a few over different columns, never a job per
+column; each wide result row is then unpivoted with ``explode`` into one row
+per figure.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,9 @@ from pyspark.sql.types import (
 from strata.functions.money import pct_half_up
 from strata.functions.time import instant, whole_seconds
 
+# Numeric columns described by one aggregate, which keeps eight values for each.
+COLUMNS_PER_AGGREGATE = 10
+
 
 def _unpivot(wide: DataFrame, rows: Sequence[Column]) -> DataFrame:
     return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
@@ -115,10 +119,17 @@ def profile_describe(df: DataFrame, cols: Sequence[str] | None = None) -> DataFr
 
     Numeric figures are doubles (any NaN makes mean, stddev and max NaN);
     string min and max use binary order. Timestamp, date and boolean
-    columns are left out. One aggregate for all columns.
+    columns are left out.
+
+    Columns are taken a few at a time, strings apart: an aggregate of very many
+    values, or one that holds strings, runs outside generated code. Each column
+    is still read once.
     """
     targets = _describable(df, cols)
-    return _unpivot(df.agg(*_describe_aggs(targets)), _describe_rows(targets))
+    numbers, strings = ([t for t in targets if t[1] == kind] for kind in ("num", "str"))
+    parts = [numbers[i : i + COLUMNS_PER_AGGREGATE] for i in range(0, len(numbers), COLUMNS_PER_AGGREGATE)]
+    parts += [strings] if strings or not numbers else []
+    return reduce(DataFrame.union, [_unpivot(df.agg(*_describe_aggs(p)), _describe_rows(p)) for p in parts])
 
 
 def profile_time_range(df: DataFrame, col: str = "tpep_pickup_datetime") -> DataFrame:
@@ -211,19 +222,6 @@ def profile_report(df: DataFrame, time_col: str = "tpep_pickup_datetime") -> Dat
     return _unpivot(df.agg(*_report_aggs(df, time_col)), _report_rows(df.columns))
 
 
-def profile_all(df: DataFrame, time_col: str = "tpep_pickup_datetime") -> tuple[DataFrame, DataFrame]:
-    """The figures of ``profile_report`` and the statistics of
-    ``profile_describe`` from a single scan.
-
-    Both come from one wide aggregate row (a few values per column), taken
-    once, so the table is read once for the whole profile.
-    """
-    targets = _describable(df, None)
-    wide = df.agg(*_report_aggs(df, time_col), *_describe_aggs(targets))
-    row = df.sparkSession.createDataFrame([wide.first()], wide.schema)
-    return _unpivot(row, _report_rows(df.columns)), _unpivot(row, _describe_rows(targets))
-
-
 def threshold_count(df: DataFrame, col: str = "trip_distance", above: float = 50.0) -> DataFrame:
     """Rows with ``col`` strictly above a threshold."""
     return df.agg(F.lit(float(above)).alias("threshold"), F.count_if(F.col(col) > above).alias("trips"))

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from strata.operators import quality, reports
+from strata.operators import profile, quality, reports
 from strata.plans import batch
 
 
@@ -91,20 +91,9 @@ def test_merge_reads_the_bucketed_clean_table_without_shuffling_it(spark, sf001)
     assert not any("Exchange" in line for line in lines[join_at + 1:scan_at])
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_single_scan_profile_equals_separate_profiles(spark, data_root, folder):
-    import math
-    import os
-
-    from strata.operators import profile
-
-    raw = batch.trips(spark, os.path.join(data_root, folder))
-    figures, stats = profile.profile_all(raw)
-    assert sorted(map(tuple, figures.collect())) == sorted(map(tuple, profile.profile_report(raw).collect()))
-
-    def norm(rows):
-        return sorted(tuple("nan" if isinstance(v, float) and math.isnan(v) else v for v in r) for r in rows)
-
-    assert norm(stats.collect()) == norm(profile.profile_describe(raw).collect())
-    nulls = {r["name"]: int(r["value"]) for r in figures.filter("section = 'nulls'").collect()}
-    assert nulls == {r["column_name"]: r["null_count"] for r in profile.profile_nulls(raw).collect()}
+def test_numeric_statistics_are_hash_aggregates(spark, sf001):
+    raw = batch.trips(spark, sf001)
+    numbers = [f.name for f in raw.schema.fields if f.dataType.simpleString() in ("int", "bigint", "double")]
+    plan = plan_of(profile.profile_describe(raw, numbers))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+    assert {r["column_name"] for r in profile.profile_describe(raw, numbers).collect()} == set(numbers)
