@@ -21,9 +21,6 @@ from strata.llm.batches import map_batches
 from strata.llm.staging import staged
 from strata.operators.enrich import sized_broadcast
 
-# A deeper container is preferred unless it loses more than this share of text.
-DEPTH_BONUS = 0.02
-
 CONTAINERS = frozenset("body main article section div td center".split())
 BLOCKS = CONTAINERS | frozenset(
     "p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre table thead tbody tr th hr figure figcaption "
@@ -109,22 +106,20 @@ def blocks(html: str) -> Iterator[Block]:
     yield from finish()
 
 
-def container_shares(found: list[Block]) -> dict[str, float]:
-    """Each container's share of the page's running text, its inner containers included."""
+def best_container(found: list[Block]) -> str:
+    """The container with most running text, inner containers included.
+
+    Of those with as much, it is the one with most text of any kind, so that a
+    headline which is a link stays, and then the innermost.
+    """
+    running: Counter[str] = Counter()
     held: Counter[str] = Counter()
     for path, text, linked in found:
-        running = max(0, len(text) - 2 * linked)
         while path:
-            held[path] += running
+            running[path] += max(0, len(text) - 2 * linked)
+            held[path] += len(text)
             path = path.rpartition(">")[0]
-    most = max(held.values(), default=0)
-    return {path: n / most for path, n in held.items() if n} if most else {}
-
-
-def best_container(found: list[Block]) -> str:
-    """The container that holds the running text most closely."""
-    shares = container_shares(found)
-    return max(shares, key=lambda p: (shares[p] * (1 + DEPTH_BONUS * p.count(">")), p), default="")
+    return max((p for p in running if running[p]), key=lambda p: (running[p], held[p], p.count(">"), p), default="")
 
 
 def main_text(html: str | None, agreed: str | None) -> str:
