@@ -2,9 +2,9 @@
 
 Assignments, access-key ids and long hexadecimal strings are reported wherever
 they stand. Other parts say little alone: an account name, a random-looking
-string, a service address. They are joined by interval inside a scope (a
-paragraph, and at most ``REACH`` characters apart), and a weak string is
-reported only where an identifier or address that complements it is in reach.
+string, a service address. They are joined by interval inside a scope, which is
+a paragraph, and a weak string is reported only where an identifier or address
+that complements it stands in the same one.
 """
 
 from __future__ import annotations
@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 from strata.llm.batches import add_from_text
 
 KINDS = ("assign", "access", "hex", "linked")
-# Farthest distance, in characters, between two parts of one credential.
-REACH = 200
 # Bits per character from which a string of letters and digits looks random.
 RANDOM_BITS = 3.5
 
@@ -32,7 +30,7 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 # Weak parts. A candidate has upper- and lower-case letters and digits.
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,128}={0,2}(?![A-Za-z0-9+/_=-])")
+_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}+={0,2}+(?![A-Za-z0-9+/_=-])")
 _IDENTIFIER = re.compile(r"""\b(?:client_?id|access_?key(?:_?id)?|account|user(?:name)?|login)["']?\x20*[:=]""", re.I | re.A)
 _ENDPOINT = re.compile(
     r"""\b(?:[a-z][a-z0-9+.]{1,15}://[^\s"'<>]+|(?:host|endpoint|server|url)["']?\x20*[:=]\x20*["']?[A-Za-z0-9.-]+)""",
@@ -60,7 +58,7 @@ def looks_random(value: str) -> bool:
 
 
 def linked_spans(text: str, strong: list[Span]) -> Iterator[Span]:
-    """Weak candidates with a complementary part within reach and scope."""
+    """Weak candidates with a complementary part in their scope."""
     taken = sorted((start, end) for start, _, end in strong)
     weak = []
     for m in _CANDIDATE.finditer(text):
@@ -76,10 +74,9 @@ def linked_spans(text: str, strong: list[Span]) -> Iterator[Span]:
     starts, borders = [start for start, _ in partners], [m.start() for m in _SCOPE_END.finditer(text)]
     for start, end in weak:
         scope = bisect_right(borders, start)
-        low = max(start - REACH, borders[scope - 1] if scope else 0)
-        high = min(end + REACH, borders[scope] if scope < len(borders) else len(text))
-        near = partners[bisect_left(starts, low) : bisect_right(starts, high)]
-        if any(b <= start or a >= end for a, b in near):
+        first = bisect_left(starts, borders[scope - 1]) if scope else 0
+        last = bisect_right(starts, borders[scope]) if scope < len(borders) else len(partners)
+        if any(partners[i][1] <= start or partners[i][0] >= end for i in range(first, last)):
             yield start, "linked", end
 
 
