@@ -44,7 +44,7 @@ def shape(text: str | None, found: list[str], distinct: int) -> list[float]:
     return [
         distinct / n,
         min(1.0, distinct / np.sqrt(n) / 20),
-        sum(map(str.isupper, text[:: max(1, len(text) // 2000)])) / max(1, len(text[:: max(1, len(text) // 2000)])),
+        sum(map(str.isupper, text)) / letters,
         min(1.0, letters / n / 10),
         min(1.0, text.count("\n") * 50 / letters),
         float(not found),
