@@ -8,7 +8,9 @@ batch and dropped as soon as the posterior chance that the pair is similar
 enough falls below the chosen miss probability. Survivors are confirmed on
 their full sets. The first pass takes a few bands. Later ones take all bands and
 compare groups that are still apart by a few members each, until a pass links
-nothing.
+nothing. In the end, every member of a bucket that still holds several groups
+meets those of the other groups there, except where an exact bound on the
+shingles they can have in common rules the pair out.
 """
 
 from __future__ import annotations
@@ -218,6 +220,62 @@ def _more_candidates(meetings: DataFrame, turn: int) -> DataFrame:
     return met.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("leader")).distinct()
 
 
+def _contested(classes: DataFrame, groups: DataFrame) -> DataFrame:
+    """Every node, with its group, that shares a bucket with a node of another group."""
+    named = classes.join(groups, "node", "left")
+    members = _buckets(named.select("node", "signature", F.coalesce("component", "node").alias("group")), BANDS)
+    shared = members.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+    shared = staged(shared.filter("low < high").select("bucket"), "contested")
+    return members.join(shared, "bucket").select("node", "group").distinct()
+
+
+def _rarest(sets: DataFrame) -> DataFrame:
+    """The rarest shingles of each set, with their places in its order from rare to frequent.
+
+    Sets that are similar enough have one of them in common, as the others are
+    too few for the overlap that the threshold asks for. Shingles of one set
+    only take a place but meet nothing, so they are left out.
+    """
+    every = sets.select("node", "group", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    repeated = every.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")).filter("sets > 1")
+    ranked = every.join(repeated, "shingle").groupBy("node", "group", "size")
+    ranked = ranked.agg(F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("ranked"))
+    ranked = ranked.withColumn("own", F.col("size") - F.size("ranked"))
+    overlap = F.expr(f"cast((size * {round(100 * SIMILARITY)} + 99) div 100 as int)")
+    ranked = ranked.withColumn("first", F.col("size") - overlap + 1 - F.col("own")).filter("first > 0")
+    place = F.posexplode(F.slice("ranked", F.lit(1), F.col("first"))).alias("place", "found")
+    return ranked.select("node", "group", "size", "ranked", place).select(
+        "node", "group", "size", (F.size("ranked") - F.col("place") - 1).alias("rest"), "found.shingle"
+    )
+
+
+def _remaining_candidates(sets: DataFrame) -> DataFrame:
+    """All pairs of sets in different groups, but for those that cannot be similar enough.
+
+    A pair has at least one end outside the group that holds most sets with the
+    shingle, so the sets of that group never meet each other.
+    """
+    percent = round(100 * SIMILARITY)
+    rare = staged(_rarest(sets), "rarest")
+    held = rare.groupBy("shingle", "group").agg(F.count(F.lit(1)).alias("n")).groupBy("shingle")
+    held = held.agg(F.max_by("group", F.struct("n", "group")).alias("most"), F.count(F.lit(1)).alias("groups"))
+    met = rare.join(held.filter("groups > 1").drop("groups"), "shingle")
+    a, b = met.filter("group <> most").alias("a"), met.alias("b")
+    pairs = a.join(
+        b,
+        F.expr(
+            "a.shingle = b.shingle AND a.group <> b.group AND (b.group = b.most OR a.node > b.node) AND "
+            f"100 * least(a.size, b.size) >= {percent} * greatest(a.size, b.size) AND "
+            f"{100 + percent} * (1 + least(a.rest, b.rest)) >= {percent} * (a.size + b.size)"
+        ),
+    )
+    # Shingles in common: those met, and at most what follows the last of them.
+    most = F.count(F.lit(1)) + F.least(F.min("a.rest"), F.min("b.rest"))
+    ends = [F.greatest("a.node", "b.node").alias("node"), F.least("a.node", "b.node").alias("leader")]
+    pairs = pairs.groupBy(*ends).agg(most.alias("common"), F.first(F.col("a.size") + F.col("b.size")).alias("sizes"))
+    return pairs.filter(f"{100 + percent} * common >= {percent} * sizes").select("node", "leader")
+
+
 def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Groups of texts linked by a similarity of at least ``SIMILARITY``.
 
@@ -253,6 +311,10 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
         turn += 1
         meetings = staged(_meetings(grouped), "meetings")
         pairs = _more_candidates(meetings, turn)
+    contested = staged(_contested(classes, groups), "apart")
+    sets = staged(_sets(df, id_col, text_col, contested.select("node")).join(contested, "node").dropDuplicates(["node"]), "sets")
+    links = _confirmed(staged(_remaining_candidates(sets), "remaining"), sets.select("node", "shingles"))
+    groups = components(groups.union(links))
     names = classes.join(groups, "node", "left").select("print", F.coalesce("component", "node").alias("__group"))
     result = sketches.join(names, "print", "left")
     component = F.coalesce(F.when(F.col("size") > 0, F.col("__group")), F.col("__id"))
