@@ -5,6 +5,7 @@ their own. They also teach where identifiers stand: the words in front of them
 become lexical patterns. Patterns and the identifier-like strings they occur
 with form a graph, and both sides are scored in turns: a pattern is as reliable
 as the identifiers it leads to, an unknown string as the patterns it follows.
+Strings found that way teach further patterns, until no new one is reliable.
 Strings behind reliable patterns are reported, whatever their form.
 """
 
@@ -20,12 +21,12 @@ from strata.llm.batches import map_batches
 from strata.llm.staging import staged
 
 KINDS = ("email", "ip", "card", "phone", "context")
-# Scoring turns, and the score from which a pattern or a string counts as personal.
+# Scoring turns at least, and the score from which a pattern or a string counts as personal.
 TURNS = 3
 RELIABLE = 0.8
-# Distinct known identifiers a pattern needs, and the doubt added to its score,
+# Distinct identifiers, known or found, that a pattern needs, and the doubt added to its score,
 # so that words met once or twice prove nothing.
-LEAST_SEEDS = 5
+LEAST_FOUND = 5
 DOUBT = 1.0
 
 _IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]+)")
@@ -120,20 +121,28 @@ def reliable_patterns(edges: DataFrame) -> DataFrame:
     """Patterns that lead to personal identifiers, from distinct ``pattern``, ``value``, ``seed``.
 
     A known identifier scores 1. Another string starts at 0 and then takes the
-    mean score of the patterns it follows; a pattern takes the mean score of
-    its strings, lowered by ``DOUBT``, and needs ``LEAST_SEEDS`` known ones.
+    mean score of the patterns it follows, without those that have no score
+    yet. A pattern takes the mean score of its strings, lowered by ``DOUBT``,
+    once ``LEAST_FOUND`` of them count as personal. A pattern that was reliable
+    in one turn stays so. After ``TURNS``, a turn that adds none is the last.
     """
-    scores = edges.withColumn("score", F.col("seed").cast("double"))
-    for turn in range(TURNS):
+    scores, reliable, turn = edges.withColumn("score", F.col("seed").cast("double")), None, 0
+    while True:
         patterns = scores.groupBy("pattern").agg(
-            (F.sum("score") / (F.count(F.lit(1)) + DOUBT)).alias("trust"), F.sum(F.col("seed").cast("bigint")).alias("seeds")
+            (F.sum("score") / (F.count(F.lit(1)) + DOUBT)).alias("trust"),
+            F.sum((F.col("score") >= RELIABLE).cast("bigint")).alias("found"),
         )
-        patterns = staged(patterns.filter(F.col("seeds") >= LEAST_SEEDS), "patterns")
-        if turn + 1 < TURNS:
-            linked = edges.join(patterns.select("pattern", "trust"), "pattern", "left")
-            values = linked.groupBy("value").agg(F.avg(F.coalesce("trust", F.lit(0.0))).alias("mean"))
-            scores = edges.join(values, "value").withColumn("score", F.when(F.col("seed"), 1.0).otherwise(F.col("mean")))
-    return patterns.filter(F.col("trust") >= RELIABLE).select("pattern", "trust")
+        patterns = staged(patterns.filter(F.col("found") >= LEAST_FOUND).select("pattern", "trust"), "patterns")
+        added, turn = patterns.filter(F.col("trust") >= RELIABLE), turn + 1
+        if reliable is not None:
+            added = added.join(reliable, "pattern", "left_anti")
+        added = staged(added, "reliable")
+        reliable = added if reliable is None else reliable.union(added)
+        if turn >= TURNS and added.isEmpty():
+            return reliable
+        values = edges.join(patterns, "pattern").groupBy("value").agg(F.avg("trust").alias("mean"))
+        score = F.when(F.col("seed"), 1.0).otherwise(F.coalesce("mean", F.lit(0.0)))
+        scores = edges.join(values, "value", "left").withColumn("score", score)
 
 
 def find_personal_data(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
