@@ -35,7 +35,10 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 # An identifier has a digit and at least six letters, digits or joining marks.
-_IDENTIFIER = re.compile(r"(?<![\w@.+-])(?=[A-Za-z._/-]{0,24}[0-9])[A-Za-z0-9][A-Za-z0-9._/-]{4,30}[A-Za-z0-9](?![\w@-])", re.A)
+_IDENTIFIER = re.compile(
+    r"(?<![\w@.+-])(?<![\w.-]/)(?=[A-Za-z0-9])(?=[A-Za-z._/-]*+[0-9])[A-Za-z0-9]++(?:[._/-]++[A-Za-z0-9]++)*(?![\w@-])", re.A
+)
+LEAST_LENGTH = 6
 _BEFORE = re.compile(r"([^\W\d_]+)\W{1,3}([^\W\d_]+)[\s:=#.\"'(]{1,4}\Z")
 
 Span = tuple[int, int]
@@ -84,7 +87,7 @@ def contexts(text: str, known: list[tuple[str, int, int]]) -> list[dict[str, obj
     for m in _IDENTIFIER.finditer(text):
         while free < len(taken) and taken[free][1] <= m.start():
             free += 1
-        if free == len(taken) or taken[free][0] >= m.end():
+        if len(m[0]) >= LEAST_LENGTH and (free == len(taken) or taken[free][0] >= m.end()):
             places.append((*m.span(), False))
     found = []
     for start, end, seed in places:
