@@ -22,6 +22,7 @@ from strata.llm import (
     quality,
     secret_scan,
     top_k,
+    vector_groups,
 )
 from strata.llm.vocabulary import read_definition
 from strata.session import shared_root
@@ -127,6 +128,11 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicates(_table(spark, data_dir, "documents"))
 
 
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near-duplicate embeddings, and which vector of each stays."""
+    return vector_groups.vector_groups(_table(spark, data_dir, "embeddings"))
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in each document, by kind and place."""
     found = personal_data.find_personal_data(_table(spark, data_dir, "documents"))
