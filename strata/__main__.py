@@ -5,8 +5,8 @@
     python -m strata job trips_by_hour --data landing/tables
     python -m strata jobs
 
-``pipeline`` prints the (layer, table, rows) summary; ``job`` prints the job's
-result. Spark settings come from ``spark-submit`` or the environment; without
+``pipeline`` prints the figures that each stage states, also when a stage fails,
+and then the (layer, table, rows) summary; ``job`` prints the job's result. Spark settings come from ``spark-submit`` or the environment; without
 a cluster master a local session is used.
 """
 
@@ -75,6 +75,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = _session()
     if args.command == "pipeline":
         from strata.plans import pipeline
+        from strata.sources.figures import read_figures
         from strata.sources.layers import Layers
 
         cfg = pipeline.PipelineConfig(
@@ -85,7 +86,13 @@ def main(argv: list[str] | None = None) -> int:
             expected_counts=json.loads(args.expected) if args.expected else None,
             check_zone_keys=args.check_zone_keys,
         )
-        pipeline.run_pipeline(spark, cfg).show(truncate=False)
+        try:
+            tables = pipeline.run_pipeline(spark, cfg)
+        finally:
+            for r in read_figures(spark, cfg.layers.root, cfg.run).collect():
+                value = "-" if r["value"] is None else f"{r['value']:,.10g}"
+                print(f"{r['stage']:12}{r['figure']:28}{value:>16}  {r['note'] or ''}".rstrip())
+        tables.show(truncate=False)
         return 0
 
     _jobs()[args.name](spark, args.data).show(args.rows, truncate=False)

@@ -28,6 +28,7 @@ from strata.operators.derive import TYPED_COLUMNS, typed_trips
 from strata.operators.outliers import Fences
 from strata.plans import pipeline
 from strata.session import fresh_dir, pin_utc, scoped_conf, shared_root
+from strata.sources.figures import read_figures
 from strata.sources.files import read_table
 from strata.sources.layers import Layers, layer_tables
 
@@ -150,16 +151,39 @@ def medallion_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     cfg = _pipeline_config(spark, data_dir, "medallion")
     result = pipeline.run_pipeline(spark, cfg)
     expected = independent_counts(spark, data_dir, cfg.stats["fences"])
-    pipeline.validate(spark, cfg.layers, expected)
+    pipeline.validate(spark, cfg.layers, expected, cfg.run)
     return result
 
 
+# The figures that a completed run always states, by stage.
+HEADLINES = {
+    "ingest": ("rows_read", "rows_written"),
+    "cleaning": ("raw_rows", "clean_rows", "rejected_rows", "retained_pct"),
+    "reporting": ("trips_by_hour", "demand_by_zone", "fare_by_distance"),
+    "validation": ("tables_checked", "tables_failed"),
+}
+
+
+def run_figures_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the pipeline and return the headline figures of its kept report.
+
+    The report itself also states quartiles, fences, outliers and the expected
+    and actual count of each table, and stays readable if the run fails.
+    """
+    cfg = _pipeline_config(spark, data_dir, "figures")
+    pipeline.run_pipeline(spark, cfg)
+    pipeline.validate(spark, cfg.layers, independent_counts(spark, data_dir, cfg.stats["fences"]), cfg.run)
+    stated = read_figures(spark, cfg.layers.root, cfg.run)
+    headline = [F.struct(F.lit(s).alias("stage"), F.lit(f).alias("figure")) for s, names in HEADLINES.items() for f in names]
+    return stated.filter(F.struct("stage", "figure").isin(headline)).select("stage", "figure", "value")
+
+
 def table_count_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate a fresh run's seven tables against independently computed counts."""
     cfg = _pipeline_config(spark, data_dir, "validation")
     pipeline.run_pipeline(spark, cfg)
     expected = independent_counts(spark, data_dir, cfg.stats["fences"])
-    return pipeline.validate(spark, cfg.layers, expected)
+    return pipeline.validate(spark, cfg.layers, expected, cfg.run)
 
 
 def layer_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +32,8 @@ from strata.operators.reports import (
 )
 from strata.operators.validate import assert_valid, validate_row_counts
 from strata.session import pin_utc, shared_root
+from strata.sources.drift import scan_drifting
+from strata.sources.figures import new_run, stated
 from strata.sources.files import scan_csv, scan_parquet_glob
 from strata.sources.layers import Layers
 from strata.sources.lineage import add_lineage
@@ -63,7 +65,8 @@ class PipelineConfig:
     zone lookup, a headed CSV or a Parquet file per ``zones_format``.
     ``expected_counts`` maps table names to row counts checked after the run.
     ``clean_buckets`` buckets the clean table by trip id, for deployments that
-    merge corrections all the time.
+    merge corrections all the time. ``run`` names the run under which its figures
+    are kept.
     """
 
     landing: str
@@ -78,6 +81,7 @@ class PipelineConfig:
     exact_fences: bool = True
     clean_buckets: int | None = None
     stats: dict = field(default_factory=dict)
+    run: str = field(default_factory=new_run)
 
 
 def run_together(*actions: Callable[[], object]) -> list:
@@ -99,24 +103,40 @@ def load_zones(spark: SparkSession, cfg: PipelineConfig) -> DataFrame:
     return spark.read.format(cfg.zones_format).load(cfg.zones)
 
 
-def ingest_files(spark: SparkSession, landing: str, layers: Layers, source_label: str = DEFAULT_SOURCE) -> int:
+def ingest_files(
+    spark: SparkSession,
+    landing: str,
+    layers: Layers,
+    source_label: str = DEFAULT_SOURCE,
+    run: str | None = None,
+    columns: str | None = None,
+) -> int:
     """Land every file matching ``landing`` as the raw table with lineage.
 
+    ``columns`` is for files whose columns differ: it lists the expected ones (as
+    DDL, may be empty), and the files are joined by ``sources.drift``.
+
     Creates the layer namespaces if absent, replaces any earlier load (rows
-    and schema) and returns the number of rows read.
+    and schema) and returns the number of rows read. Like every stage, it keeps
+    its figures under ``run`` (see ``strata.sources.figures``).
     """
     pin_utc(spark)
     layers.create(spark)
     obs = Observation("ingest")
-    raw = add_lineage(scan_parquet_glob(spark, landing), source_label)
-    layers.write(raw.observe(obs, F.count(F.lit(1)).alias("rows")), "bronze", "trips_raw")
-    rows = int(obs.get["rows"])
+    with stated(spark, layers.root, run or new_run(), "ingest") as figures:
+        if columns is None:
+            raw = add_lineage(scan_parquet_glob(spark, landing), source_label)
+        else:
+            raw = scan_drifting(spark, landing, columns, source_label)
+        layers.write(raw.observe(obs, F.count(F.lit(1)).alias("rows")), "bronze", "trips_raw")
+        figures["rows_read"] = rows = int(obs.get["rows"])
+        figures["rows_written"] = layers.read(spark, "bronze", "trips_raw").count()
     log.info("ingested %d rows from %s into %s", rows, landing, layers.name("bronze", "trips_raw"))
     return rows
 
 
 def ingest(spark: SparkSession, cfg: PipelineConfig) -> int:
-    rows = ingest_files(spark, cfg.landing, cfg.layers, cfg.source_label)
+    rows = ingest_files(spark, cfg.landing, cfg.layers, cfg.source_label, cfg.run)
     cfg.stats["raw_rows"] = rows
     return rows
 
@@ -135,7 +155,7 @@ def clean_layout(spark: SparkSession, buckets: int | None) -> tuple[str, int] |
 
 
 def clean_table(
-    spark: SparkSession, raw: DataFrame, layers: Layers, buckets: int | None = None
+    spark: SparkSession, raw: DataFrame, layers: Layers, buckets: int | None = None, run: str | None = None
 ) -> dict[str, int]:
     """Write the clean table (partitioned by pickup date, all partitions
     replaced, bucketed by trip id on request) and the rejected table from ``raw``;
@@ -160,20 +180,18 @@ def clean_table(
     rejected = typed.withColumn("rejection_reason", first_violation()).filter(
         F.col("rejection_reason").isNotNull()
     )
-    run_together(
-        lambda: layers.write(cleaned, "silver", "trips_clean", partition_by="pickup_date", bucket=layout),
-        lambda: layers.write(rejected, "silver", "trips_rejected"),
-    )
-    counts = {
-        "raw_rows": int(rej_obs.get["raw_rows"]),
-        "clean_rows": int(clean_obs.get["rows"]),
-        "rejected_rows": int(rej_obs.get["rejected_rows"]),
-    }
-    retained = 100.0 * counts["clean_rows"] / counts["raw_rows"] if counts["raw_rows"] else float("nan")
-    log.info(
-        "raw %d rows, clean %d, rejected %d, retained %.2f%%",
-        counts["raw_rows"], counts["clean_rows"], counts["rejected_rows"], retained,
-    )
+    with stated(spark, layers.root, run or new_run(), "cleaning") as figures:
+        run_together(
+            lambda: layers.write(cleaned, "silver", "trips_clean", partition_by="pickup_date", bucket=layout),
+            lambda: layers.write(rejected, "silver", "trips_rejected"),
+        )
+        counts = {
+            "raw_rows": int(rej_obs.get["raw_rows"]),
+            "clean_rows": int(clean_obs.get["rows"]),
+            "rejected_rows": int(rej_obs.get["rejected_rows"]),
+        }
+        figures.update(retention_frame(spark, counts).first().asDict())
+        log.info("cleaned: %s", figures)
     return counts
 
 
@@ -189,7 +207,7 @@ def retention_frame(spark: SparkSession, counts: Mapping[str, int]) -> DataFrame
 def clean(spark: SparkSession, cfg: PipelineConfig) -> DataFrame:
     """Cleaning stage over the bronze table; returns the summary row."""
     raw = cfg.layers.read(spark, "bronze", "trips_raw")
-    counts = clean_table(spark, raw, cfg.layers, cfg.clean_buckets)
+    counts = clean_table(spark, raw, cfg.layers, cfg.clean_buckets, cfg.run)
     cfg.stats.update(counts)
     return retention_frame(spark, counts)
 
@@ -215,6 +233,7 @@ def report_tables(
     rel_error: float = 0.01,
     check_zone_keys: bool = False,
     exact_fences: bool = True,
+    run: str | None = None,
 ) -> tuple[list[tuple[str, int]], Fences]:
     """Write the four reporting tables; returns [(table_name, row_count)] and the fences.
 
@@ -227,37 +246,41 @@ def report_tables(
     job before any demand table is written.
     """
     pin_utc(spark)
-    if check_zone_keys:
-        assert_unique_keys(zones, "LocationID")
-    def write(table: str, df: DataFrame) -> tuple[str, int]:
-        obs = Observation(table)
-        layers.write(df.observe(obs, F.count(F.lit(1)).alias("rows")), "gold", table)
-        return table, int(obs.get["rows"])
-
-    # One scan of the clean table feeds all three aggregates and the exact
-    # fare quartiles; the small rollup is stored once in the shared folder.
-    shared_root(spark)
-    rollup = gold_rollup(silver).checkpoint(eager=True)
-    if exact_fences:
-        fences = Fences.of(fare_quartiles_from(rollup, k))
-    else:
-        fences = Fences.of(fence_bounds(silver, "fare_amount", k, rel_error, exact=False))
-    hourly, zones_written, buckets, outlier_rows = run_together(
-        lambda: write("trips_by_hour", trips_by_hour_from(rollup)),
-        lambda: write("demand_by_zone", demand_by_zone_from(rollup, zones)),
-        lambda: write("fare_by_distance", fare_by_distance_from(rollup)),
-        lambda: write("outliers", iqr_outliers(silver, fences)),
-    )
-    written = [hourly, zones_written, buckets, outlier_rows]
-    log.info("reporting tables written: %s; fences %s", written, fences)
-    return written, fences
+    with stated(spark, layers.root, run or new_run(), "reporting") as figures:
+        if check_zone_keys:
+            assert_unique_keys(zones, "LocationID")
+
+        def write(table: str, df: DataFrame) -> tuple[str, int]:
+            obs = Observation(table)
+            layers.write(df.observe(obs, F.count(F.lit(1)).alias("rows")), "gold", table)
+            figures[table] = int(obs.get["rows"])
+            return table, figures[table]
+
+        # One scan of the clean table feeds all three aggregates and the exact
+        # fare quartiles; the small rollup is stored once in the shared folder.
+        shared_root(spark)
+        rollup = gold_rollup(silver).checkpoint(eager=True)
+        if exact_fences:
+            fences = Fences.of(fare_quartiles_from(rollup, k))
+        else:
+            fences = Fences.of(fence_bounds(silver, "fare_amount", k, rel_error, exact=False))
+        figures.update(asdict(fences))
+        written = run_together(
+            lambda: write("trips_by_hour", trips_by_hour_from(rollup)),
+            lambda: write("demand_by_zone", demand_by_zone_from(rollup, zones)),
+            lambda: write("fare_by_distance", fare_by_distance_from(rollup)),
+            lambda: write("outliers", iqr_outliers(silver, fences)),
+        )
+        log.info("reporting tables written: %s; fences %s", written, fences)
+        return written, fences
 
 
 def report(spark: SparkSession, cfg: PipelineConfig) -> DataFrame:
     """Reporting stage over the silver table; returns (table_name, row_count)."""
     silver = read_clean(spark, cfg.layers)
     rows, fences = report_tables(
-        spark, silver, load_zones(spark, cfg), cfg.layers, cfg.k, cfg.rel_error, cfg.check_zone_keys, cfg.exact_fences
+        spark, silver, load_zones(spark, cfg), cfg.layers, cfg.k, cfg.rel_error, cfg.check_zone_keys, cfg.exact_fences,
+        cfg.run,
     )
     cfg.stats["fences"] = fences
     cfg.stats.update({f"{t}_rows": n for t, n in rows})
@@ -287,9 +310,15 @@ def table_reader(spark: SparkSession, layers: Layers):
     return read
 
 
-def validate(spark: SparkSession, layers: Layers, expected: Mapping[str, int]) -> DataFrame:
+def validate(spark: SparkSession, layers: Layers, expected: Mapping[str, int], run: str | None = None) -> DataFrame:
     """Count every expected table, then raise if any count differs."""
-    return assert_valid(validate_row_counts(spark, expected, table_reader(spark, layers)))
+    with stated(spark, layers.root, run or new_run(), "validation") as figures:
+        checked = validate_row_counts(spark, expected, table_reader(spark, layers))
+        rows = checked.collect()
+        figures.update(tables_checked=len(rows), tables_failed=sum(not r["ok"] for r in rows))
+        for r in rows:
+            figures |= {f"{r['table_name']}_expected": r["expected"], f"{r['table_name']}_actual": r["actual"]}
+        return assert_valid(checked)
 
 
 def run_pipeline(spark: SparkSession, cfg: PipelineConfig) -> DataFrame:
@@ -306,5 +335,5 @@ def run_pipeline(spark: SparkSession, cfg: PipelineConfig) -> DataFrame:
     counts = [(layer, table, int(n)) for (layer, table), n in zip(PIPELINE_TABLES, sizes)]
     result = spark.createDataFrame(counts, "layer string, table_name string, row_count bigint")
     if cfg.expected_counts is not None:
-        validate(spark, cfg.layers, cfg.expected_counts)
+        validate(spark, cfg.layers, cfg.expected_counts, cfg.run)
     return result

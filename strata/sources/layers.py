@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from strata.session import scoped_conf
+
 LAYERS = ("bronze", "silver", "gold")
 
 
@@ -52,6 +54,7 @@ def sink_partitioned(
         .mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .option("path", path)
+        .option("overwriteSchema", "true")
         .partitionBy(*cols)
         .saveAsTable(name)
     )
@@ -81,6 +84,7 @@ def sink_bucketed(
         .mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .option("path", path)
+        .option("overwriteSchema", "true")
     )
     if by:
         writer = writer.partitionBy(*([by] if isinstance(by, str) else list(by)))
@@ -164,6 +168,26 @@ class Layers:
         for date in sorted(set(dates) - filled):
             spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({by} = DATE'{date}') SELECT {others} FROM {self.name(layer, source)} WHERE false")
 
+    def put(self, df: DataFrame, layer: str, table: str, by: Sequence[str]) -> None:
+        """Give the partitions that ``df`` has rows of these rows; all others keep their files.
+
+        Writing the same rows again leaves the table as it is, so a step that
+        stopped midway can be repeated. A table that does not exist yet is
+        created, also when there are no rows; a column it lacks is an error.
+        """
+        spark, name = df.sparkSession, self.name(layer, table)
+        if not self.register(spark, layer, table, partitioned=True):
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+            spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING {self.fmt} "
+                f"PARTITIONED BY ({', '.join(by)}) LOCATION '{self.path(layer, table)}'"
+            )
+        stored = spark.table(name).columns
+        if unknown := sorted(set(df.columns) - set(stored)):
+            raise ValueError(f"{name} has no column {', '.join(unknown)}")
+        with scoped_conf(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+            df.select(*stored).hint("rebalance", *by).write.insertInto(name, overwrite=True)
+
     def register(self, spark: SparkSession, layer: str, table: str, partitioned: bool = False) -> bool:
         """Register a table whose files exist but which this session's catalog
         does not know (a new session over an in-memory catalog).
