@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.session import fresh_dir, pin_utc
 from strata.sources.files import read_table
+from strata.sources.layers import Layers
+from strata.streaming import medallion
 from strata.streaming import trips as st
 from strata.streaming import vehicles as sv
 from strata.streaming.sources import trip_stream, vehicle_stream
@@ -72,6 +74,15 @@ def stream_zone_windows(spark: SparkSession, data_dir: str, files_per_trigger: i
     return st.name_zone_windows(spark.read.parquet(out), read_table(spark, data_dir, "zone_lookup"))
 
 
+def streaming_medallion_run(spark: SparkSession, data_dir: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """Carry the trip stream through all layers; rows per table once all input is consumed."""
+    work = _workdir(spark, "stream-medallion")
+    layers = Layers(prefix=os.path.basename(work).replace("-", "_"), root=os.path.join(work, "tables"))
+    stream = trip_stream(spark, data_dir, TRIP_FILES, files_per_trigger)
+    medallion.run_trips(stream, read_table(spark, data_dir, "zone_lookup"), layers, os.path.join(work, "cp"))
+    return medallion.table_counts(spark, layers, medallion.TRIP_TABLES)
+
+
 def stream_late_trips(spark: SparkSession, data_dir: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Clean trips that arrived after their hourly window had closed, with the watermark that closed it.
 
@@ -124,6 +135,7 @@ __all__ = [
     "stream_late_trips",
     "stream_trip_dedup",
     "stream_zone_windows",
+    "streaming_medallion_run",
     "streaming_trip_cleanse",
     "vehicle_latest_position",
     "vehicle_report_ingest",
