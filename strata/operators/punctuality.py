@@ -23,14 +23,43 @@ def _micros(col: str) -> Column:
     return F.unix_micros(F.col(col).cast("timestamp"))
 
 
-def actual_arrivals(updates: DataFrame) -> DataFrame:
-    """``call_id`` and ``arrived_at`` of every call that was served.
+def latest_arrivals(updates: DataFrame) -> DataFrame:
+    """``call_id``, ``arrived_at`` and the update that states it (``feed_ts``, ``update_id``) of every call that was served.
 
-    The update published last counts, ties to the largest ``update_id``.
+    The update published last counts, ties to the largest ``update_id``. Taking
+    the latest of earlier results and new updates gives the latest of all.
     """
     seen = updates.filter(_status("ARRIVED") & F.col("arrival_ts").isNotNull())
-    last = F.max(F.struct("feed_ts", "update_id", "arrival_ts"))["arrival_ts"]
-    return seen.groupBy("call_id").agg(last.alias("arrived_at"))
+    last = F.max(F.struct("feed_ts", "update_id", "arrival_ts")).alias("last")
+    return seen.groupBy("call_id").agg(last).select("call_id", F.col("last.arrival_ts").alias("arrived_at"), "last.feed_ts", "last.update_id")
+
+
+def actual_arrivals(updates: DataFrame) -> DataFrame:
+    """``call_id`` and ``arrived_at`` of every call that was served."""
+    return latest_arrivals(updates).select("call_id", "arrived_at")
+
+
+def arrival_counts(calls: DataFrame, *groups: str, early_minutes: int = 1, late_minutes: int = 5) -> DataFrame:
+    """Planned, arrived, early, on-time and late calls per group.
+
+    ``calls`` has ``planned_arrival`` and ``arrived_at``, null if the call was not
+    served. A call exactly at a limit is on time.
+    """
+    arrived, planned = F.col("arrived_at"), F.col("planned_arrival")
+    early = arrived < planned - F.make_dt_interval(mins=F.lit(early_minutes))
+    late = arrived > planned + F.make_dt_interval(mins=F.lit(late_minutes))
+    return calls.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("planned_calls"),
+        F.count("arrived_at").alias("arrived_calls"),
+        F.count_if(early).alias("early_calls"),
+        F.count_if(~early & ~late).alias("on_time_calls"),
+        F.count_if(late).alias("late_calls"),
+    )
+
+
+def with_share(counts: DataFrame) -> DataFrame:
+    """Counts of calls with ``on_time_pct``, null where nothing arrived."""
+    return counts.withColumn("on_time_pct", pct_half_up("on_time_calls", "arrived_calls"))
 
 
 def on_time_performance(
@@ -42,21 +71,8 @@ def on_time_performance(
     on which nothing arrived; calls without a route form a group of their own.
     """
     calls = schedule.select("call_id", route_key().alias("route_id"), "planned_arrival")
-    arrived, planned = F.col("arrived_at"), F.col("planned_arrival")
-    early = arrived < planned - F.make_dt_interval(mins=F.lit(early_minutes))
-    late = arrived > planned + F.make_dt_interval(mins=F.lit(late_minutes))
-    out = (
-        calls.join(actual_arrivals(updates), "call_id", "left")
-        .groupBy("route_id")
-        .agg(
-            F.count(F.lit(1)).alias("planned_calls"),
-            F.count("arrived_at").alias("arrived_calls"),
-            F.count_if(early).alias("early_calls"),
-            F.count_if(~early & ~late).alias("on_time_calls"),
-            F.count_if(late).alias("late_calls"),
-        )
-    )
-    return out.withColumn("on_time_pct", pct_half_up("on_time_calls", "arrived_calls"))
+    served = calls.join(actual_arrivals(updates), "call_id", "left")
+    return with_share(arrival_counts(served, "route_id", early_minutes=early_minutes, late_minutes=late_minutes))
 
 
 def prediction_errors(updates: DataFrame) -> DataFrame:

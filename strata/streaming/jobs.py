@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.session import fresh_dir, pin_utc
 from strata.sources.files import read_table
 from strata.sources.layers import Layers
-from strata.streaming import medallion
+from strata.streaming import medallion, transit
 from strata.streaming import trips as st
 from strata.streaming import vehicles as sv
-from strata.streaming.sources import trip_stream, vehicle_stream
+from strata.streaming.sources import trip_stream, update_stream, vehicle_stream
 
 TRIP_FILES = "trip_records*.parquet"
 VEHICLE_FILES = "vehicle_positions*.parquet"
@@ -83,6 +83,16 @@ def streaming_medallion_run(spark: SparkSession, data_dir: str, files_per_trigge
     return medallion.table_counts(spark, layers, medallion.TRIP_TABLES)
 
 
+def transit_medallion_run(spark: SparkSession, data_dir: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """Carry vehicle reports and arrival updates through all layers; rows per table once all input is consumed."""
+    work = _workdir(spark, "transit-medallion")
+    layers = Layers(prefix=os.path.basename(work).replace("-", "_"), root=os.path.join(work, "tables"))
+    reports = vehicle_stream(spark, data_dir, VEHICLE_FILES, files_per_trigger)
+    updates = update_stream(spark, data_dir, max_files_per_trigger=files_per_trigger)
+    transit.run_transit(reports, updates, read_table(spark, data_dir, "stop_schedule"), layers, os.path.join(work, "cp"))
+    return medallion.table_counts(spark, layers, transit.TRANSIT_TABLES)
+
+
 def stream_late_trips(spark: SparkSession, data_dir: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Clean trips that arrived after their hourly window had closed, with the watermark that closed it.
 
@@ -137,6 +147,7 @@ __all__ = [
     "stream_zone_windows",
     "streaming_medallion_run",
     "streaming_trip_cleanse",
+    "transit_medallion_run",
     "vehicle_latest_position",
     "vehicle_report_ingest",
 ]

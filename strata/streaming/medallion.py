@@ -35,7 +35,7 @@ def batch_name(batch_id: int) -> str:
     return f"batch-{batch_id:09d}"
 
 
-def _finish(queries: Sequence) -> None:
+def finish(queries: Sequence) -> None:
     """Wait for all queries; if one fails, stop the others and raise."""
     try:
         for query in queries:
@@ -45,7 +45,7 @@ def _finish(queries: Sequence) -> None:
             query.stop()
 
 
-def _stored(layers: Layers, table: str) -> Callable[[DataFrame, int], None]:
+def stored(layers: Layers, table: str) -> Callable[[DataFrame, int], None]:
     """Puts the rows of each micro-batch into a gold table."""
     return lambda rows, batch: layers.put(rows.withColumn(LOAD, F.lit(batch_name(batch))), "gold", table, [LOAD])
 
@@ -69,10 +69,10 @@ def run_trips(stream: DataFrame, zones: DataFrame, layers: Layers, checkpoint: s
     named = named.select("window_start", "window_end", "PULocationID", "Zone", "Borough", "total_trips")
     sinks = {
         "trips": (add_lineage(stream, source_label), lambda rows, batch: store_trips(layers, batch_name(batch), rows, CLEAN_KEY)),
-        "trips_by_window": (hourly_windows(clean), _stored(layers, "trips_by_window")),
-        "demand_by_zone_window": (named, _stored(layers, "demand_by_zone_window")),
+        "trips_by_window": (hourly_windows(clean), stored(layers, "trips_by_window")),
+        "demand_by_zone_window": (named, stored(layers, "demand_by_zone_window")),
     }
-    _finish([start_available(rows.writeStream.foreachBatch(sink), os.path.join(checkpoint, name)) for name, (rows, sink) in sinks.items()])
+    finish([start_available(rows.writeStream.foreachBatch(sink), os.path.join(checkpoint, name)) for name, (rows, sink) in sinks.items()])
 
 
 def table_counts(spark: SparkSession, layers: Layers, tables: Sequence[tuple[str, str]]) -> DataFrame:

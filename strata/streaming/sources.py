@@ -27,6 +27,11 @@ VEHICLE_SCHEMA = (
     "vehicle_ts timestamp_ntz, feed_ts timestamp_ntz"
 )
 
+# Column layout of the landed arrival updates.
+UPDATE_SCHEMA = (
+    "update_id bigint, call_id bigint, vehicle_id string, status string, arrival_ts timestamp_ntz, feed_ts timestamp_ntz"
+)
+
 
 def file_stream(
     spark: SparkSession,
@@ -58,3 +63,9 @@ def vehicle_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     return file_stream(spark, folder, VEHICLE_SCHEMA, pattern, max_files_per_trigger)
+
+
+def update_stream(
+    spark: SparkSession, folder: str, pattern: str = "arrival_updates*.parquet", max_files_per_trigger: int | None = None
+) -> DataFrame:
+    return file_stream(spark, folder, UPDATE_SCHEMA, pattern, max_files_per_trigger)
