@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.session import fresh_dir, pin_utc
 from strata.sources.files import read_table
 from strata.sources.layers import Layers
-from strata.streaming import medallion, transit
+from strata.streaming import amendments, medallion, transit
 from strata.streaming import trips as st
 from strata.streaming import vehicles as sv
 from strata.streaming.sources import trip_stream, update_stream, vehicle_stream
@@ -93,6 +93,14 @@ def transit_medallion_run(spark: SparkSession, data_dir: str, files_per_trigger:
     return medallion.table_counts(spark, layers, transit.TRANSIT_TABLES)
 
 
+def window_amendment_run(spark: SparkSession, data_dir: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """Hourly trips and mean fare per zone, published while the stream runs and amended by late trips."""
+    work = _workdir(spark, "window-amendments")
+    layers = Layers(prefix=os.path.basename(work).replace("-", "_"), root=os.path.join(work, "tables"))
+    amendments.run_windows(trip_stream(spark, data_dir, TRIP_FILES, files_per_trigger), layers, os.path.join(work, "cp"))
+    return amendments.zone_hours(spark, layers).select("window_start", "window_end", "PULocationID", "total_trips", "avg_fare")
+
+
 def stream_late_trips(spark: SparkSession, data_dir: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Clean trips that arrived after their hourly window had closed, with the watermark that closed it.
 
@@ -150,4 +158,5 @@ __all__ = [
     "transit_medallion_run",
     "vehicle_latest_position",
     "vehicle_report_ingest",
+    "window_amendment_run",
 ]

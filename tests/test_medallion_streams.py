@@ -11,7 +11,7 @@ from strata.plans import batch
 from strata.session import fresh_dir
 from strata.sources.files import read_table
 from strata.sources.layers import Layers
-from strata.streaming import medallion, transit
+from strata.streaming import amendments, medallion, transit
 from strata.streaming.sources import trip_stream, update_stream, vehicle_stream
 from tablecompare import assert_same_rows, rows_of
 
@@ -82,3 +82,36 @@ def test_transit_tables_do_not_depend_on_the_order_of_files(spark, sf001, backwa
     assert_same_rows(rows_of(layers.read(spark, "gold", "route_punctuality").select(*want.columns)), rows_of(want))
     latest = vehicles.latest_positions(usable)
     assert_same_rows(rows_of(layers.read(spark, "gold", "latest_positions").select(*latest.columns)), rows_of(latest))
+
+
+@pytest.mark.parametrize("backwards", [False, True])
+def test_late_trips_amend_published_windows(spark, sf001, monkeypatch, backwards):
+    work = fresh_dir(spark, "amendments")
+    layers, landing = Layers(f"amendments_{backwards}".lower(), os.path.join(work, "tables")), os.path.join(work, "landing")
+    trips = batch.trips(spark, sf001)
+    later_half = F.col("tpep_pickup_datetime") >= "2024-02-15"
+    parts = [trips.filter(~later_half), trips.filter(later_half)]
+    run = lambda: amendments.run_windows(trip_stream(spark, landing), layers, os.path.join(work, "cp"))
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    for n in (1, 0) if backwards else (0, 1):
+        parts[n].coalesce(1).write.parquet(f"{landing}/trip_records_{n}.parquet")
+        with monkeypatch.context() as patched:
+            # The batch stops after its trips are stored and is replayed.
+            patched.setattr(amendments, "mean_half_up", stop)
+            with pytest.raises(StreamingQueryException, match="stopped"):
+                run()
+        run()
+    found = amendments.zone_hours(spark, layers)
+    clean = quality.clean_trips(trips)
+    hour = F.date_trunc("hour", "pickup_ts").alias("window_start")
+    assert_same_rows(rows_of(found.select("window_start", "PULocationID", "total_trips")), rows_of(clean.groupBy(hour, "PULocationID").count()))
+    late = layers.read(spark, "silver", amendments.LATE).count()
+    assert found.agg(F.sum("amended_trips")).first()[0] == late
+    # Everything is late after trips of later months; in order, only stray dates are.
+    assert late > 1000 if backwards else late < 10
+    last = clean.filter("pickup_date <= '2024-03-31'").agg(F.max("pickup_ts")).first()[0]
+    due = F.col("window_end") <= F.lit(last - amendments.DELAY)
+    assert found.filter(due != F.col("published")).isEmpty()
