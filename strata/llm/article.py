@@ -3,7 +3,9 @@
 Each page scores its containers by the running text they hold and votes for the
 best one by generalised path: tags and classes from the root, digits left out.
 The votes are counted by host, so one odd page cannot mislead, and the path that
-wins is used to extract every page of the host again.
+wins is used to extract every page of the host again. On each page it is widened
+by what belongs to the article around it, and a page whose article stands
+elsewhere keeps its own best container.
 """
 
 from __future__ import annotations
@@ -43,7 +45,9 @@ _TAG = re.compile(
 )
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
-Block = tuple[str, str, int]  # container path, text, characters in links
+_SENTENCE = re.compile(r"[.!?\u2026\u3002\uff01\uff1f][\"'\u201d\u2019)\]]*$")
+
+Block = tuple[str, str, int]  # container path, text, characters in links; no text for a region beside the article
 
 
 def _opened(name: str, attributes: str, within: str, article: bool) -> tuple[str, bool]:
@@ -58,7 +62,10 @@ def _opened(name: str, attributes: str, within: str, article: bool) -> tuple[str
 
 
 def blocks(html: str) -> Iterator[Block]:
-    """Blocks of text outside the regions beside the article, in page order."""
+    """Blocks of text outside the regions beside the article, in page order.
+
+    Each such region is a block without text in the container that it stands in.
+    """
     stack: list[tuple[str, str, bool, bool]] = []  # name, path, beside, inside an article
     path, beside, article, links = "", False, False, 0
     text: list[str] = []
@@ -101,6 +108,8 @@ def blocks(html: str) -> Iterator[Block]:
                 stack.pop()
             above = stack[-1] if stack else ("", "", False, False)
             inner, aside = _opened(name, tag[3] or tag[6] or "", above[1], above[3])
+            if aside and not above[2] and name != "span":
+                yield above[1], "", 0
             stack.append((name, inner, above[2] or aside, above[3] or name == "article"))
         _, path, beside, article = stack[-1] if stack else ("", "", False, False)
     yield from finish()
@@ -122,14 +131,44 @@ def best_container(found: list[Block]) -> str:
     return max((p for p in running if running[p]), key=lambda p: (running[p], held[p], p.count(">"), p), default="")
 
 
+def _within(path: str, container: str) -> bool:
+    return f"{path}>".startswith(f"{container}>")
+
+
+def widened(agreed: str, found: list[Block]) -> str:
+    """The outermost container around the agreed one with no further region beside the article in it."""
+    beside = {path for path, text, _ in found if not text and not _within(path, agreed)}
+    while (outer := agreed.rpartition(">")[0]) and not any(_within(path, outer) for path in beside):
+        agreed = outer
+    return agreed
+
+
 def main_text(html: str | None, agreed: str | None) -> str:
-    """Blocks inside the agreed container, or else inside the page's own best one."""
+    """Text of the article: what is inside the agreed container, widened, and directly around it.
+
+    Headlines and leads often stand beside the inner container, next to share
+    buttons and comments, so blocks held by a container around it count too, up
+    to the page's body. If the agreed container has less than half of the sentences
+    of the page's own best one, it holds no more than a teaser here, and the own
+    one is taken.
+    """
     found = list(blocks(html or ""))
-    inside = [text for path, text, _ in found if agreed and f"{path}>".startswith(f"{agreed}>")]
-    if not inside and found:
-        best = best_container(found)
-        inside = [text for path, text, _ in found if f"{path}>".startswith(f"{best}>") or not best]
-    return "\n\n".join(inside)
+    own = best_container(found)
+    prose = lambda container: sum(max(0, len(t) - 2 * linked) for path, t, linked in found if _SENTENCE.search(t) and _within(path, container))
+    if agreed and any(text and _within(path, agreed) for path, text, _ in found):
+        core = widened(agreed, found)
+        if 2 * prose(core) >= prose(own):
+            around = {p for p in _outer(core) if p.count(">") > 1}
+            return "\n\n".join(text for path, text, _ in found if text and (_within(path, core) or path in around))
+    return "\n\n".join(text for path, text, _ in found if text and (not own or _within(path, own)))
+
+
+def _outer(container: str) -> list[str]:
+    """The containers around a container, from the inside out."""
+    paths = []
+    while container := container.rpartition(">")[0]:
+        paths.append(container)
+    return paths
 
 
 def agreed_containers(pages: DataFrame) -> DataFrame:
