@@ -302,7 +302,7 @@ def vendor_rejection_rate(typed_raw: DataFrame) -> DataFrame:
 ROLLUP_SETS = ("pickup_hour", "PULocationID", "distance_bucket", "fare_cents")
 
 
-def gold_rollup(clean: DataFrame) -> DataFrame:
+def gold_rollup(clean: DataFrame, *within: str) -> DataFrame:
     """Trips and fare cents per hour, per pickup zone, per whole-mile bucket
     and per distinct fare, from one scan and one shuffle.
 
@@ -310,16 +310,18 @@ def gold_rollup(clean: DataFrame) -> DataFrame:
     map-side partial aggregation, so the clean table is read once for all
     three reports and for the exact fare quartiles. The result is small:
     24 hours, the zone ids, at most 100 buckets and at most 49,999 distinct
-    cent fares below 500 dollars. ``set`` names the grouping of each row.
+    cent fares below 500 dollars. ``set`` names the grouping of each row. With
+    columns in ``within``, such as the date, all of it is counted for each of their values.
     """
     keyed = clean.select(
+        *within,
         pickup_hour().alias("pickup_hour"),
         F.col("PULocationID"),
         F.floor("trip_distance").cast("bigint").alias("distance_bucket"),
         cents("fare_amount").alias("fare_cents"),
     )
-    sets = [[c] for c in ROLLUP_SETS]
-    rolled = keyed.groupingSets(sets, *ROLLUP_SETS).agg(
+    sets = [[*within, c] for c in ROLLUP_SETS]
+    rolled = keyed.groupingSets(sets, *within, *ROLLUP_SETS).agg(
         F.count(F.lit(1)).alias("total_trips"),
         F.sum("fare_cents").alias("__cents"),
         F.grouping_id().alias("__gid"),

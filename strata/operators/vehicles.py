@@ -84,7 +84,11 @@ def daily_active_vehicles(reports: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def latest_positions(reports: DataFrame, key: str = "vehicle_id") -> DataFrame:
-    """Per vehicle: the usable report with the largest (vehicle_ts, report_id)."""
+    """Per vehicle: the usable report with the largest (vehicle_ts, report_id).
+
+    On a stream the running maximum is one entry per vehicle in the state store,
+    so late or replayed reports never replace a newer one.
+    """
     best = F.max(
         F.struct("vehicle_ts", "report_id", "latitude", "longitude", "route_id")
     ).alias("__best")

@@ -65,7 +65,8 @@ class PipelineConfig:
     zone lookup, a headed CSV or a Parquet file per ``zones_format``.
     ``expected_counts`` maps table names to row counts checked after the run.
     ``clean_buckets`` buckets the clean table by trip id, for deployments that
-    merge corrections all the time. ``run`` names the run under which its figures
+    merge corrections all the time. ``rejected_by`` partitions the rejected table,
+    which a stream of corrections needs to be by ``pickup_date``. ``run`` names the run under which its figures
     are kept.
     """
 
@@ -80,6 +81,7 @@ class PipelineConfig:
     rel_error: float = 0.01
     exact_fences: bool = True
     clean_buckets: int | None = None
+    rejected_by: str | None = None
     stats: dict = field(default_factory=dict)
     run: str = field(default_factory=new_run)
 
@@ -155,7 +157,8 @@ def clean_layout(spark: SparkSession, buckets: int | None) -> tuple[str, int] |
 
 
 def clean_table(
-    spark: SparkSession, raw: DataFrame, layers: Layers, buckets: int | None = None, run: str | None = None
+    spark: SparkSession, raw: DataFrame, layers: Layers, buckets: int | None = None, run: str | None = None,
+    rejected_by: str | None = None,
 ) -> dict[str, int]:
     """Write the clean table (partitioned by pickup date, all partitions
     replaced, bucketed by trip id on request) and the rejected table from ``raw``;
@@ -183,7 +186,7 @@ def clean_table(
     with stated(spark, layers.root, run or new_run(), "cleaning") as figures:
         run_together(
             lambda: layers.write(cleaned, "silver", "trips_clean", partition_by="pickup_date", bucket=layout),
-            lambda: layers.write(rejected, "silver", "trips_rejected"),
+            lambda: layers.write(rejected, "silver", "trips_rejected", partition_by=rejected_by),
         )
         counts = {
             "raw_rows": int(rej_obs.get["raw_rows"]),
@@ -207,7 +210,7 @@ def retention_frame(spark: SparkSession, counts: Mapping[str, int]) -> DataFrame
 def clean(spark: SparkSession, cfg: PipelineConfig) -> DataFrame:
     """Cleaning stage over the bronze table; returns the summary row."""
     raw = cfg.layers.read(spark, "bronze", "trips_raw")
-    counts = clean_table(spark, raw, cfg.layers, cfg.clean_buckets, cfg.run)
+    counts = clean_table(spark, raw, cfg.layers, cfg.clean_buckets, cfg.run, cfg.rejected_by)
     cfg.stats.update(counts)
     return retention_frame(spark, counts)
 

@@ -164,9 +164,14 @@ class Layers:
         rows.select(*columns).write.insertInto(name, overwrite=True)
         spark.sql(mode % "static")
         filled = {r[by] for r in rows.select(by).distinct().collect()}
-        others = ", ".join(f"`{c}`" for c in columns if c != by)
-        for date in sorted(set(dates) - filled):
-            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({by} = DATE'{date}') SELECT {others} FROM {self.name(layer, source)} WHERE false")
+        self.empty_partitions(spark, layer, target, by, sorted(set(dates) - filled))
+
+    def empty_partitions(self, spark: SparkSession, layer: str, table: str, by: str, values: Sequence) -> None:
+        """Remove all rows of the partitions with these values."""
+        name = self.name(layer, table)
+        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in spark.table(name).schema if f.name != by)
+        for value in values:
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({by} = '{value}') SELECT {nothing} WHERE false")
 
     def put(self, df: DataFrame, layer: str, table: str, by: Sequence[str]) -> None:
         """Give the partitions that ``df`` has rows of these rows; all others keep their files.

@@ -10,7 +10,8 @@ finished by the next call from the rows it had stored.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -23,34 +24,43 @@ def _place(layers: Layers, table: str, part: str) -> str:
     return os.path.join(layers.root, "replacements", table, part)
 
 
-def _note(spark: SparkSession, layers: Layers, table: str, ready: bool) -> None:
-    spark.createDataFrame([(ready,)], "ready boolean").coalesce(1).write.mode("overwrite").parquet(_place(layers, table, "note"))
+def _note(spark: SparkSession, layers: Layers, table: str, ready: bool, emptied: Sequence[str] = ()) -> None:
+    note = spark.createDataFrame([(ready, list(emptied))], "ready boolean, emptied array<string>")
+    note.coalesce(1).write.mode("overwrite").parquet(_place(layers, table, "note"))
 
 
-def _ready(spark: SparkSession, layers: Layers, table: str) -> bool:
-    """Whether stored rows wait to be moved in; a note that is half written says they are in."""
+def _waiting(spark: SparkSession, layers: Layers, table: str) -> list[str] | None:
+    """Partitions to empty, if stored rows wait to be moved in; a note that is half written says they are in."""
     try:
-        return any(r["ready"] for r in spark.read.parquet(_place(layers, table, "note")).collect())
+        note = spark.read.parquet(_place(layers, table, "note")).first()
     except AnalysisException:
-        return False
+        return None
+    return note["emptied"] if note and note["ready"] else None
 
 
-def _move_in(spark: SparkSession, layers: Layers, layer: str, table: str, by: str, arrange: Callable[[DataFrame], DataFrame]) -> None:
+def _move_in(
+    spark: SparkSession, layers: Layers, layer: str, table: str, by: str, emptied: Sequence[str], arrange: Callable[[DataFrame], DataFrame]
+) -> None:
     name, path, stored = layers.name(layer, table), layers.path(layer, table), _place(layers, table, "rows")
-    rows = spark.read.parquet(stored)
+    # Without any row there are no files to read a schema from.
+    rows = spark.read.schema(spark.table(name).schema).parquet(stored)
     values = [r[by] for r in rows.select(by).distinct().collect()]
 
+    part = lambda value: f"PARTITION ({by} = '{value}')"
+
     def point(folder: str) -> None:
-        for value in values:
-            part, place = f"PARTITION ({by} = '{value}')", os.path.join(folder, f"{by}={value}")
-            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {part} LOCATION '{place}'")
-            spark.sql(f"ALTER TABLE {name} {part} SET LOCATION '{place}'")
+        place = lambda value: f"LOCATION '{os.path.join(folder, f'{by}={value}')}'"
+        with ThreadPoolExecutor(max_workers=8) as pool:
+            list(pool.map(lambda value: spark.sql(f"ALTER TABLE {name} {part(value)} SET {place(value)}"), values))
         spark.catalog.refreshTable(name)
 
+    if values:
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(map(part, values))}")
     point(stored)
     with scoped_conf(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         arrange(rows).write.mode("overwrite").partitionBy(by).format(layers.fmt).save(path)
     point(path)
+    layers.empty_partitions(spark, layer, table, by, emptied)
     _note(spark, layers, table, False)
 
 
@@ -59,22 +69,32 @@ def finish_replacement(
 ) -> None:
     """Finish a replacement that stopped midway, if there is one."""
     layers.register(spark, layer, table, partitioned=True)
-    if _ready(spark, layers, table):
-        _move_in(spark, layers, layer, table, by, arrange)
+    emptied = _waiting(spark, layers, table)
+    if emptied is not None:
+        _move_in(spark, layers, layer, table, by, emptied, arrange)
 
 
 def replace_partitions(
-    df: DataFrame, layers: Layers, layer: str, table: str, by: str, arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    df: DataFrame,
+    layers: Layers,
+    layer: str,
+    table: str,
+    by: str,
+    arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    values: Sequence = (),
 ) -> None:
     """Give every partition that ``df`` has rows of these rows instead of its own.
 
-    ``df`` may read the table. ``by`` is its only partition column, without
+    Partitions among ``values`` without such rows are emptied. ``df`` may read the table. ``by`` is its only partition column, without
     nulls. ``arrange`` deals the rows to tasks, each of which writes one file per
     partition. Partitions are changed one by one in the catalog, so they should
     number thousands at most.
     """
     spark = df.sparkSession
     finish_replacement(spark, layers, layer, table, by, arrange)
-    arrange(df).write.mode("overwrite").partitionBy(by).parquet(_place(layers, table, "rows"))
-    _note(spark, layers, table, True)
-    _move_in(spark, layers, layer, table, by, arrange)
+    stored = _place(layers, table, "rows")
+    arrange(df).write.mode("overwrite").partitionBy(by).parquet(stored)
+    filled = {str(r[by]) for r in spark.read.schema(df.schema).parquet(stored).select(by).distinct().collect()} if values else set()
+    emptied = sorted({str(v) for v in values} - filled)
+    _note(spark, layers, table, True, emptied)
+    _move_in(spark, layers, layer, table, by, emptied, arrange)

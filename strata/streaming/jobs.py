@@ -12,13 +12,15 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.operators.vehicles import latest_positions
+from strata.plans import pipeline
 from strata.session import fresh_dir, pin_utc
 from strata.sources.files import read_table
 from strata.sources.layers import Layers
-from strata.streaming import amendments, medallion, transit
+from strata.streaming import amendments, corrections, medallion, transit
 from strata.streaming import trips as st
 from strata.streaming import vehicles as sv
-from strata.streaming.sources import trip_stream, update_stream, vehicle_stream
+from strata.streaming.sources import CORRECTION_SCHEMA, file_stream, trip_stream, update_stream, vehicle_stream
 
 TRIP_FILES = "trip_records*.parquet"
 VEHICLE_FILES = "vehicle_positions*.parquet"
@@ -101,6 +103,20 @@ def window_amendment_run(spark: SparkSession, data_dir: str, files_per_trigger:
     return amendments.zone_hours(spark, layers).select("window_start", "window_end", "PULocationID", "total_trips", "avg_fare")
 
 
+def correction_stream_run(spark: SparkSession, data_dir: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """Merge the stream of corrections into the tables of a full run; clean and rejected trips per date."""
+    work = _workdir(spark, "correction-stream")
+    layers = Layers(prefix=os.path.basename(work).replace("-", "_"), root=os.path.join(work, "tables"))
+    run = pipeline.PipelineConfig(
+        landing=os.path.join(data_dir, TRIP_FILES), zones=os.path.join(data_dir, "zone_lookup*.parquet"), zones_format="parquet",
+        layers=layers, rejected_by="pickup_date",
+    )
+    pipeline.run_pipeline(spark, run)
+    changes = file_stream(spark, data_dir, CORRECTION_SCHEMA, "trip_corrections*.parquet", files_per_trigger)
+    corrections.run_corrections(changes, pipeline.load_zones(spark, run), layers, os.path.join(work, "cp"))
+    return corrections.daily_trips(spark, layers)
+
+
 def stream_late_trips(spark: SparkSession, data_dir: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Clean trips that arrived after their hourly window had closed, with the watermark that closed it.
 
@@ -141,13 +157,14 @@ def vehicle_latest_position(spark: SparkSession, data_dir: str, files_per_trigge
     """
     work = _workdir(spark, "latest-position")
     table = os.path.join(work, "latest")
-    latest = sv.latest_batch(vehicle_stream(spark, data_dir, VEHICLE_FILES, files_per_trigger))
+    latest = latest_positions(vehicle_stream(spark, data_dir, VEHICLE_FILES, files_per_trigger))
     writer = latest.writeStream.outputMode("complete").foreachBatch(lambda df, _: sv.write_latest(df, table))
     st.run_available(writer, os.path.join(work, "cp"))
     return spark.read.parquet(table)
 
 
 __all__ = [
+    "correction_stream_run",
     "route_activity_windows",
     "stream_hourly_windows",
     "stream_late_trips",

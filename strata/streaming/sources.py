@@ -20,6 +20,9 @@ TRIP_SCHEMA = (
     "total_amount double, congestion_surcharge double, Airport_fee double"
 )
 
+# Column layout of later revisions of trips: the whole trip, after what identifies the revision.
+CORRECTION_SCHEMA = TRIP_SCHEMA.replace("trip_id bigint", "correction_id bigint, trip_id bigint, corrected_at timestamp_ntz")
+
 # Column layout of the landed transit vehicle reports.
 VEHICLE_SCHEMA = (
     "report_id bigint, vehicle_id string, route_id string, trip_ref string, latitude double, "

@@ -15,14 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.punctuality import arrival_counts, latest_arrivals, with_share
-from strata.operators.vehicles import first_publication, label_reports, route_key
+from strata.operators.vehicles import first_publication, label_reports, latest_positions, route_key
 from strata.plans.loads import LOAD
 from strata.session import pin_utc
 from strata.sources.layers import Layers
 from strata.sources.replace import finish_replacement, replace_partitions
 from strata.streaming.medallion import batch_name, finish
 from strata.streaming.trips import start_available
-from strata.streaming.vehicles import latest_batch
 
 TRANSIT_TABLES = (
     ("bronze", "reports_raw"),
@@ -117,7 +116,7 @@ def run_transit(reports: DataFrame, updates: DataFrame, schedule: DataFrame, lay
     usable = label_reports(reports).filter("reject_reason IS NULL")
     sinks = {
         "reports": (reports, "append", lambda rows, batch: store_reports(layers, batch_name(batch), rows)),
-        "positions": (latest_batch(usable), "complete", lambda rows, _: layers.write(rows, "gold", "latest_positions")),
+        "positions": (latest_positions(usable), "complete", lambda rows, _: layers.write(rows, "gold", "latest_positions")),
         "updates": (updates, "append", lambda rows, batch: store_updates(layers, batch_name(batch), rows, schedule)),
     }
     finish(

@@ -72,3 +72,10 @@ def test_rows_match_duckdb(spark, data_root, name, folder):
     got = getattr(batch, name)(spark, path).select(*[F.col(c) for c in cols]).collect()
     want = duck_for(path).sql(sql).fetchall()
     assert _norm(got) == _norm(want)
+
+
+def test_previewed_rows_are_input_rows(spark, sf001):
+    trips = batch.trips(spark, sf001)
+    shown = batch.raw_preview(spark, sf001, 20)
+    assert shown.columns == trips.columns and shown.count() == 20
+    assert shown.exceptAll(trips).isEmpty()
