@@ -21,8 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from strata.session import scoped_conf
-
 LAYERS = ("bronze", "silver", "gold")
 
 
@@ -190,8 +188,10 @@ class Layers:
         stored = spark.table(name).columns
         if unknown := sorted(set(df.columns) - set(stored)):
             raise ValueError(f"{name} has no column {', '.join(unknown)}")
-        with scoped_conf(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-            df.select(*stored).hint("rebalance", *by).write.insertInto(name, overwrite=True)
+        # The mode stored with the table, which full overwrites set to static,
+        # wins over the session's and the writer's.
+        spark.sql(f"ALTER TABLE {name} SET SERDEPROPERTIES ('partitionOverwriteMode' = 'dynamic')")
+        df.select(*stored).hint("rebalance", *by).write.insertInto(name, overwrite=True)
 
     def register(self, spark: SparkSession, layer: str, table: str, partitioned: bool = False) -> bool:
         """Register a table whose files exist but which this session's catalog
