@@ -6,11 +6,9 @@ band share a bucket; each member of a bucket is a candidate with a leader of
 it, never with every other member. A candidate's signature is compared batch by
 batch and dropped as soon as the posterior chance that the pair is similar
 enough falls below the chosen miss probability. Survivors are confirmed on
-their full sets. The first pass takes a few bands. Later ones take all bands and
-compare groups that are still apart by a few members each, until a pass links
-nothing. In the end, every member of a bucket that still holds several groups
-meets those of the other groups there, except where an exact bound on the
-shingles they can have in common rules the pair out.
+their full sets. Then every member of a bucket that still holds several groups
+meets those of the other groups, except where an exact bound on the shingles
+they can have in common rules the pair out.
 """
 
 from __future__ import annotations
@@ -38,9 +36,6 @@ HASHES = BANDS * BAND_ROWS
 # Chance of dropping a pair that is similar enough, at each look at its signature.
 MISS = 1e-4
 BATCH = 40
-# Bands of the first pass. They link most near copies, which then count as one
-# group in the buckets of all bands.
-FIRST_BANDS = 5
 
 _LOWER = bytes(b | 0x20 if 0x41 <= b <= 0x5A else b for b in range(256))
 _KNOWN_WORDS = 300_000
@@ -175,58 +170,24 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def _buckets(nodes: DataFrame, bands: int) -> DataFrame:
-    """One row per node and band: the signature gives way to the bucket it falls in."""
-    band = F.explode(F.sequence(F.lit(0), F.lit(bands - 1))).alias("band")
-    piece = F.substring("signature", F.col("band") * 2 * BAND_ROWS + 1, F.lit(2 * BAND_ROWS))
-    return nodes.select("*", band).withColumn("bucket", F.xxhash64("band", piece)).drop("signature", "band")
-
-
-def _first_candidates(members: DataFrame) -> DataFrame:
-    """Each member of a bucket with the smallest id in it.
+def _meetings(classes: DataFrame) -> DataFrame:
+    """Every member of a bucket that several nodes share: ``bucket``, ``node``, and the smallest node there.
 
-    Members of a group of near copies meet the same few leaders in all their
-    buckets, so most of the group is linked at once.
+    A node is in one bucket per band, named by that band's piece of its signature.
     """
+    band = F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band")
+    piece = F.substring("signature", F.col("band") * 2 * BAND_ROWS + 1, F.lit(2 * BAND_ROWS))
+    members = classes.select("node", "signature", band).select("node", F.xxhash64("band", piece).alias("bucket"))
     leaders = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-    leaders = staged(leaders.filter("leader < last").select("bucket", "leader"), "leaders")
-    return members.join(leaders, "bucket").filter("node <> leader").select("node", "leader").distinct()
-
-
-def _meetings(grouped: DataFrame) -> DataFrame:
-    """Buckets that several groups share, with a few members of each group there.
-
-    However large a group is, it takes one row per bucket, made before the shuffle.
-    """
-    draw = F.xxhash64("bucket", "node")
-    drawn = [F.min("node"), F.max("node"), F.min_by("node", draw), F.max_by("node", draw)]
-    groups = grouped.groupBy("bucket", "group").agg(F.array_distinct(F.array(*drawn)).alias("few"))
-    shared = grouped.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-    return groups.join(staged(shared.filter("low < high").select("bucket"), "shared"), "bucket")
-
-
-def _more_candidates(meetings: DataFrame, turn: int) -> DataFrame:
-    """Candidates between groups that share a bucket.
-
-    In each bucket two groups lead, others every turn, and the drawn members of
-    all groups meet theirs. As similar texts share many buckets, two groups are
-    compared by many of their members.
-    """
-    place, group = F.xxhash64("bucket", "group", F.lit(turn)), F.struct("group", "few")
-    leaders = meetings.groupBy("bucket").agg(F.array(F.min_by(group, place), F.max_by(group, place)).alias("first"))
-    met = meetings.join(leaders, "bucket").select("group", "few", F.explode("first").alias("first"))
-    met = met.filter(F.col("group") != F.col("first.group")).select(F.explode("few").alias("a"), "first")
-    met = met.select("a", F.explode("first.few").alias("b"))
-    return met.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("leader")).distinct()
+    leaders = staged(leaders.filter("leader < last").drop("last"), "leaders")
+    return members.join(leaders, "bucket")
 
 
-def _contested(classes: DataFrame, groups: DataFrame) -> DataFrame:
+def _contested(meetings: DataFrame, groups: DataFrame) -> DataFrame:
     """Every node, with its group, that shares a bucket with a node of another group."""
-    named = classes.join(groups, "node", "left")
-    members = _buckets(named.select("node", "signature", F.coalesce("component", "node").alias("group")), BANDS)
-    shared = members.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-    shared = staged(shared.filter("low < high").select("bucket"), "contested")
-    return members.join(shared, "bucket").select("node", "group").distinct()
+    named = meetings.join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("group"))
+    shared = named.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+    return named.join(shared.filter("low < high").select("bucket"), "bucket").select("node", "group").distinct()
 
 
 def _rarest(sets: DataFrame) -> DataFrame:
@@ -294,24 +255,12 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
         .filter("node IS NOT NULL"),
         "classes",
     )
-    pairs, groups, meetings, turn = _first_candidates(_buckets(classes.select("node", "signature"), FIRST_BANDS)), None, None, 0
-    while True:
-        found = staged(_plausible(pairs, classes), "candidates")
-        nodes = found.select("node").union(found.select("leader")).distinct()
-        links = staged(_confirmed(found, _sets(df, id_col, text_col, nodes)), "confirmed")
-        if turn and links.isEmpty():
-            break
-        groups = components(links if groups is None else groups.union(links))
-        if meetings is None:
-            named = classes.join(groups, "node", "left")
-            grouped = _buckets(named.select("node", "signature", F.coalesce("component", "node").alias("group")), BANDS)
-        else:
-            named = meetings.join(groups.withColumnRenamed("node", "group"), "group", "left")
-            grouped = named.select("bucket", F.coalesce("component", "group").alias("group"), F.explode("few").alias("node"))
-        turn += 1
-        meetings = staged(_meetings(grouped), "meetings")
-        pairs = _more_candidates(meetings, turn)
-    contested = staged(_contested(classes, groups), "apart")
+    meetings = staged(_meetings(classes), "meetings")
+    pairs = meetings.filter("node <> leader").select("node", "leader").distinct()
+    found = staged(_plausible(pairs, classes), "candidates")
+    nodes = found.select("node").union(found.select("leader")).distinct()
+    groups = components(_confirmed(found, _sets(df, id_col, text_col, nodes)))
+    contested = staged(_contested(meetings, groups), "contested")
     sets = staged(_sets(df, id_col, text_col, contested.select("node")).join(contested, "node").dropDuplicates(["node"]), "sets")
     links = _confirmed(staged(_remaining_candidates(sets), "remaining"), sets.select("node", "shingles"))
     groups = components(groups.union(links))
