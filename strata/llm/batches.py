@@ -10,6 +10,7 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark import SparkContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 import strata
 
@@ -68,8 +69,9 @@ def add_from_text(
 ) -> DataFrame:
     """``df`` with columns added that a function makes of its texts, without a join.
 
-    ``added`` maps the new columns to their types. Columns of ``df`` may have
-    any names and types, and keep their values.
+    ``added`` maps the new columns to their types. Other columns may have any
+    names and types, and keep their values; one named like a new column gives
+    way to it.
     """
     place, names = df.columns.index(text_col), [f"c{i}" for i in range(len(df.columns))]
 
@@ -79,4 +81,5 @@ def add_from_text(
 
     kinds = [f.dataType.simpleString() for f in df.schema]
     schema = ", ".join(f"{name} {kind}" for name, kind in [*zip(names, kinds), *added.items()])
-    return map_batches(df.toDF(*names), schema, build_row).toDF(*df.columns, *added)
+    kept = [F.col(name).alias(old) for name, old in zip(names, df.columns) if old.lower() not in map(str.lower, added)]
+    return map_batches(df.toDF(*names), schema, build_row).select(*kept, *added)

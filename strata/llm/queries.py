@@ -110,7 +110,7 @@ def token_budgets(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_bytes",
         total.alias("n_tokens"),
         (total > TOKEN_LIMIT).alias("over_limit"),
-        prefix_tokens.parts_within("prefix_tokens", TOKEN_LIMIT).alias("words_within_limit"),
+        prefix_tokens.chars_within("prefix_tokens", TOKEN_LIMIT).alias("chars_within_limit"),
     )
 
 

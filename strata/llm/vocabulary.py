@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 from tokenizers import Tokenizer
@@ -75,10 +75,14 @@ class Vocabulary:
             return [c for c in _SPACE.split(text) if c]
         return text.split()
 
+    def specials(self, chunk: str) -> Iterator[re.Match]:
+        """The special tokens in a chunk."""
+        return self._special.finditer(chunk)
+
     def words(self, chunk: str) -> list[tuple[str, int | None]]:
         """Normalised byte-level words of a chunk; special tokens come with their id."""
         words, start = [], 0
-        for found in self._special.finditer(chunk):
+        for found in self.specials(chunk):
             words += [(w, None) for w in self._plain(chunk[start : found.start()])]
             words.append((found[0], self.special[found[0]]))
             start = found.end()
