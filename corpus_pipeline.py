@@ -23,12 +23,20 @@ from strata.session import shared_root
 LEAST_LANGUAGE_SCORE = 0.35
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """The texts beside their whole rows, whose columns then clash with nothing that is added."""
+    return docs.select("text", F.struct("*").alias("row"))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text is in one of the labelled languages."""
-    found = language.identify(docs, language.fit(docs))
-    return found.filter((F.col("lang_pred") != language.UNKNOWN) & (F.col("lang_score") >= LEAST_LANGUAGE_SCORE)).select(
-        *docs.columns
-    )
+    """Documents whose text is in one of the labelled languages.
+
+    Null texts and those without a letter are in none, so they go. Repeated
+    rows are judged alike.
+    """
+    found = language.identify(_packed(docs), language.fit(docs))
+    known = (F.col("lang_pred") != language.UNKNOWN) & (F.col("lang_score") >= LEAST_LANGUAGE_SCORE)
+    return found.filter(known).select("row.*")
 
 
 def _without(docs: DataFrame, ids: DataFrame, label: str) -> DataFrame:
@@ -52,7 +60,10 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no passage of a benchmark."""
+    """Documents that hold no passage of a benchmark.
+
+    Null and empty texts hold none; all rows of an id go if one of them does.
+    """
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     found = decontaminate.find_contamination(docs, benchmark)
     return _without(docs, found.filter("n_hit > 0").select("doc_id"), "leaks")
@@ -60,13 +71,16 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with credentials masked in their text and its length counted anew."""
-    found = secret_scan.find_secrets(docs)
-    masked = found.withColumn("text", F.col("redacted_text")).withColumn("n_chars", F.length("text").cast("bigint"))
-    return masked.select(*docs.columns)
+    text = F.col("redacted_text")
+    row = F.col("row").withField("text", text).withField("n_chars", F.length(text).cast("bigint"))
+    return secret_scan.find_secrets(_packed(docs)).select(row.alias("row")).select("row.*")
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document, and the text decoded from them."""
+    """Token ids of each document, and the text decoded from them.
+
+    A null text counts as empty and has no tokens.
+    """
     return bpe.encode_texts(docs, word_vocabulary())
 
 
