@@ -86,12 +86,12 @@ def exact_top_k(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
         sides.append(rows.filter(F.col("id").isNotNull() & F.forall("v", lambda x: x.isNotNull())))
     # A grid of tasks: each holds one share of the vectors and one of the queries.
     rows, columns = (max(1, -(-side.count() // most)) for side, most in zip(sides, (QUERIES_PER_TASK, VECTORS_PER_TASK)))
-    asked = sides[0].select(
-        "id", "v", F.pmod(F.xxhash64("id"), F.lit(rows)).alias("r"), F.explode(F.sequence(F.lit(0), F.lit(columns - 1))).alias("c")
-    )
-    held = sides[1].select(
-        "id", "v", F.explode(F.sequence(F.lit(0), F.lit(rows - 1))).alias("r"), F.pmod(F.xxhash64("id", F.lit(1)), F.lit(columns)).alias("c")
-    )
+    # Both sides name its cells by the same type: equal numbers of different types
+    # are dealt to different tasks, where they would not meet.
+    one = lambda n, *salt: F.pmod(F.xxhash64("id", *salt), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    asked = sides[0].select("id", "v", one(rows).alias("r"), every(columns).alias("c"))
+    held = sides[1].select("id", "v", every(rows).alias("r"), one(columns, F.lit(1)).alias("c"))
 
     def search(ask: pa.Table, have: pa.Table) -> pa.Table:
         have = have.sort_by("id")
