@@ -33,3 +33,8 @@ def split(spark, tmp_path_factory):
 def test_full_run_counts_copies_in_two_files_once(spark, split):
     sizes = {r["table_name"]: r["row_count"] for r in batch.medallion_full_run(spark, split).collect()}
     assert (sizes["trips_raw"], sizes["trips_clean"], sizes["trips_rejected"], sizes["outliers"]) == (120, 55, 10, 1)
+
+
+def test_kept_figures_count_copies_in_two_files_once(spark, split):
+    found = {(r["stage"], r["figure"]): r["value"] for r in batch.run_figures_report(spark, split).collect()}
+    assert (found["cleaning", "clean_rows"], found["cleaning", "retained_pct"], found["validation", "tables_failed"]) == (55, 45.83, 0)
