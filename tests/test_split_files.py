@@ -38,3 +38,9 @@ def test_full_run_counts_copies_in_two_files_once(spark, split):
 def test_kept_figures_count_copies_in_two_files_once(spark, split):
     found = {(r["stage"], r["figure"]): r["value"] for r in batch.run_figures_report(spark, split).collect()}
     assert (found["cleaning", "clean_rows"], found["cleaning", "retained_pct"], found["validation", "tables_failed"]) == (55, 45.83, 0)
+
+
+def test_expected_counts_hold_for_copies_in_two_files(spark, split):
+    rows = batch.table_count_validation(spark, split).collect()
+    assert len(rows) == 7 and all(r["ok"] for r in rows)
+    assert {r["actual"] for r in rows if r["table_name"] == "trips_clean"} == {55}
