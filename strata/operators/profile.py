@@ -233,8 +233,11 @@ def value_range(df: DataFrame, col: str = "fare_amount") -> DataFrame:
 
 
 def file_name(path_col: str = "_source_file") -> Column:
-    """The file name of a lineage path, without its directory."""
-    return F.regexp_extract(F.col(path_col), r"([^/]*)$", 1)
+    """The landed file's name in a lineage path, without its directory.
+
+    A file landed as a folder of part files goes by the name of the folder.
+    """
+    return F.regexp_extract(F.col(path_col), r"([^/]+\.parquet(?=/[^/]*$)|[^/]*$)", 1)
 
 
 def rows_by_source_file(raw: DataFrame, time_col: str = "tpep_pickup_datetime") -> DataFrame:
