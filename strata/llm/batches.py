@@ -9,7 +9,7 @@ from pathlib import Path
 
 import pyarrow as pa
 from pyspark import SparkContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import strata
@@ -31,6 +31,18 @@ def ship_library(context: SparkContext) -> None:
         _shipped.add(context.applicationId)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Let Spark hand over no more rows at once than are handled together.
+
+    Each task holds a batch twice, in the JVM and in Python; Spark's default of
+    10,000 whole texts takes many times the memory of the work on them. The
+    setting stays, since it counts when a query runs. A smaller one is kept.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= ROWS_PER_STEP:
+        spark.conf.set(key, str(ROWS_PER_STEP))
+
+
 def map_batches(
     df: DataFrame,
     schema: str,
@@ -46,6 +58,7 @@ def map_batches(
     from pyspark.sql.types import StructType
 
     ship_library(df.sparkSession.sparkContext)
+    bound_batches(df.sparkSession)
     arrow = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
