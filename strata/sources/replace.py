@@ -38,9 +38,12 @@ def _waiting(spark: SparkSession, layers: Layers, table: str) -> list[str] | Non
     return note["emptied"] if note and note["ready"] else None
 
 
-def _move_in(
-    spark: SparkSession, layers: Layers, layer: str, table: str, by: str, emptied: Sequence[str], arrange: Callable[[DataFrame], DataFrame]
-) -> None:
+# Larger than any stored file, so that each is read and written by one task of its own.
+WHOLE_FILE = str(4 << 30)
+
+
+def _move_in(spark: SparkSession, layers: Layers, layer: str, table: str, by: str, emptied: Sequence[str]) -> None:
+    """Write the stored rows over their partitions, file by file as they were dealt, without a shuffle."""
     name, path, stored = layers.name(layer, table), layers.path(layer, table), _place(layers, table, "rows")
     # Without any row there are no files to read a schema from.
     rows = spark.read.schema(spark.table(name).schema).parquet(stored)
@@ -57,21 +60,24 @@ def _move_in(
     if values:
         spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(map(part, values))}")
     point(stored)
-    with scoped_conf(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-        arrange(rows).write.mode("overwrite").partitionBy(by).format(layers.fmt).save(path)
+    settings = {
+        "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        "spark.sql.files.maxPartitionBytes": WHOLE_FILE,
+        "spark.sql.files.openCostInBytes": WHOLE_FILE,
+    }
+    with scoped_conf(spark, settings):
+        rows.write.mode("overwrite").partitionBy(by).format(layers.fmt).save(path)
     point(path)
     layers.empty_partitions(spark, layer, table, by, emptied)
     _note(spark, layers, table, False)
 
 
-def finish_replacement(
-    spark: SparkSession, layers: Layers, layer: str, table: str, by: str, arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows
-) -> None:
+def finish_replacement(spark: SparkSession, layers: Layers, layer: str, table: str, by: str) -> None:
     """Finish a replacement that stopped midway, if there is one."""
     layers.register(spark, layer, table, partitioned=True)
     emptied = _waiting(spark, layers, table)
     if emptied is not None:
-        _move_in(spark, layers, layer, table, by, emptied, arrange)
+        _move_in(spark, layers, layer, table, by, emptied)
 
 
 def replace_partitions(
@@ -91,10 +97,10 @@ def replace_partitions(
     number thousands at most.
     """
     spark = df.sparkSession
-    finish_replacement(spark, layers, layer, table, by, arrange)
+    finish_replacement(spark, layers, layer, table, by)
     stored = _place(layers, table, "rows")
     arrange(df).write.mode("overwrite").partitionBy(by).parquet(stored)
     filled = {str(r[by]) for r in spark.read.schema(df.schema).parquet(stored).select(by).distinct().collect()} if values else set()
     emptied = sorted({str(v) for v in values} - filled)
     _note(spark, layers, table, True, emptied)
-    _move_in(spark, layers, layer, table, by, emptied, arrange)
+    _move_in(spark, layers, layer, table, by, emptied)
