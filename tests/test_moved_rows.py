@@ -1,10 +1,36 @@
 """Loads and replacements move whole rows no more often than they must."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from strata.session import fresh_dir
+from strata.operators import quality
+from strata.session import fresh_dir, pin_utc
 from strata.sources import replace
 from strata.sources.layers import Layers
+from strata.sources.lineage import LINEAGE
+from strata.streaming.sources import TRIP_SCHEMA
+
+
+@pytest.fixture
+def trips(spark):
+    """Thirty trips, each of them twice, in three tasks."""
+    pin_utc(spark)
+    given = {
+        "trip_id": "id % 30",
+        "tpep_pickup_datetime": "timestamp_ntz'2024-01-05 00:10:00'",
+        "tpep_dropoff_datetime": "timestamp_ntz'2024-01-05 00:30:00'",
+    }
+    names = [c.split() for c in TRIP_SCHEMA.split(", ")]
+    return spark.range(0, 60, 1, 3).select(*[F.expr(given.get(n, "1")).cast(kind).alias(n) for n, kind in names])
+
+
+def test_a_trips_origin_travels_as_a_number(trips):
+    lined = trips.withColumns({c: F.concat(F.lit(c), F.spark_partition_id()) for c in LINEAGE})
+    clean = quality.clean_trips(lined, key="trip_id", origin=LINEAGE)
+    plan = clean._jdf.queryExecution().optimizedPlan().toString()
+    assert "first(_source_file" not in plan and "__origin" in plan
+    assert clean.count() == 30
+    assert {r[0][:-1] for r in clean.select("_source_file").collect()} == {"_source_file"}
 
 
 def test_replaced_partitions_are_dealt_to_tasks_once(spark):
