@@ -45,7 +45,7 @@ def store_reports(layers: Layers, load: str, landed: DataFrame) -> None:
     dates that the load has readings of are searched for it.
     """
     spark, own = landed.sparkSession, F.col(LOAD) == load
-    layers.put(landed.withColumn(LOAD, F.lit(load)), "bronze", "reports_raw", [LOAD])
+    layers.put(landed.withColumn(LOAD, F.lit(load)), "bronze", "reports_raw", [LOAD], gather=False)
     labelled = label_reports(layers.read(spark, "bronze", "reports_raw").filter(own))
     layers.put(labelled.filter("reject_reason IS NOT NULL"), "silver", "reports_rejected", [LOAD])
     usable = first_publication(labelled.filter("reject_reason IS NULL").drop("reject_reason"))
@@ -79,7 +79,7 @@ def store_updates(layers: Layers, load: str, landed: DataFrame, schedule: DataFr
     Repeating it changes nothing, as the latest of each call's updates counts.
     """
     spark, own = landed.sparkSession, F.col(LOAD) == load
-    layers.put(landed.withColumn(LOAD, F.lit(load)), "bronze", "updates_raw", [LOAD])
+    layers.put(landed.withColumn(LOAD, F.lit(load)), "bronze", "updates_raw", [LOAD], gather=False)
     updates = layers.read(spark, "bronze", "updates_raw").filter(own)
     calls = _calls(schedule)
     unknown = updates.join(calls.select("call_id"), "call_id", "left_anti").withColumn("reject_reason", F.lit(UNKNOWN_CALL))

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.operators import quality
+from strata.plans import loads
 from strata.session import fresh_dir, pin_utc
 from strata.sources import replace
 from strata.sources.layers import Layers
@@ -24,6 +25,14 @@ def trips(spark):
     return spark.range(0, 60, 1, 3).select(*[F.expr(given.get(n, "1")).cast(kind).alias(n) for n, kind in names])
 
 
+def test_landed_trips_are_written_by_the_tasks_that_read_them(spark, trips):
+    layers = Layers("moved_landing", fresh_dir(spark, "moved-landing"))
+    layers.create(spark)
+    loads.store_trips(layers, "load-1", trips, "trip_id")
+    assert len(layers.read(spark, "bronze", "trips_raw").inputFiles()) == 3
+    assert layers.read(spark, "silver", "trips_clean").count() == 30
+
+
 def test_a_trips_origin_travels_as_a_number(trips):
     lined = trips.withColumns({c: F.concat(F.lit(c), F.spark_partition_id()) for c in LINEAGE})
     clean = quality.clean_trips(lined, key="trip_id", origin=LINEAGE)
