@@ -2,8 +2,9 @@
 
 Spark's Parquet tables have no ``MERGE INTO``, so a merge is expressed as a
 left-anti join (target rows whose key has no revision) united with the
-accepted revisions. The revision keys are the hash side of the join; a
-target bucketed on the key is read in place, so only the revisions move.
+accepted revisions. The revision keys are the hash side of the join. A
+target bucketed on the key is read in place; of any other, only the rows that may
+have a revision are shuffled.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.rules import TRIP_RULES, Rule, keep_condition
 from strata.operators.derive import TYPED_COLUMNS, typed_trips
+from strata.operators.sieve import sieve
 
 
 def latest_by_key(
@@ -40,20 +42,41 @@ def revised_rows(latest: DataFrame, columns: Sequence[str], rules: Sequence[Rule
     return typed.filter(keep_condition(rules))
 
 
+def rows_with_key(target: DataFrame, keys: DataFrame, key: str = "trip_id") -> DataFrame:
+    """Rows of ``target`` whose key is in ``keys``; only rows that may have one of them are shuffled."""
+    return sieve(target, keys, key)[1].join(keys.hint("shuffle_hash"), key, "left_semi").select(*target.columns)
+
+
+def replace_keys(target: DataFrame, keys: DataFrame, added: DataFrame, by: str, key: str = "trip_id") -> DataFrame:
+    """``target`` with the rows of ``added`` instead of those whose key is in ``keys``.
+
+    ``by`` is the column that splits the files of ``target``. Rows that surely
+    stay are not moved, so they can be written as they are read. The others are
+    gathered by ``by``; each replacement adds about one file per value.
+    """
+    stay, others = sieve(target, keys, key)
+    kept = others.join(keys.hint("shuffle_hash"), key, "left_anti").select(*target.columns)
+    return stay.union(kept.union(added.select(*target.columns)).hint("rebalance", by))
+
+
 def merge_revisions(
     target: DataFrame,
     latest: DataFrame,
     key: str = "trip_id",
     rules: Sequence[Rule] = TRIP_RULES,
+    by: str | None = None,
 ) -> DataFrame:
     """The target after the merge.
 
     Target rows whose key has no revision stay unchanged; each revised or new
     key contributes its latest revision if it passes the rules, and is absent
-    otherwise. Applying the same revisions again gives the same table.
+    otherwise. Applying the same revisions again gives the same table. For a
+    target whose files are split by a column, ``by`` names it (see ``replace_keys``).
     """
     source = [c for c in target.columns if c not in TYPED_COLUMNS]
     keys = latest.select(key).distinct()
+    if by:
+        return replace_keys(target, keys, revised_rows(latest, source, rules), by, key)
     # Hash the (smaller) revised keys per partition and stream the target
     # through them: no sort of the large side, and no shuffle of it at all
     # when it is bucketed on the key with as many buckets as shuffle partitions.

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from strata.operators import quality
+from strata.operators import quality, upsert
 from strata.plans import loads
 from strata.session import fresh_dir, pin_utc
 from strata.sources import replace
@@ -56,3 +56,14 @@ def test_replaced_partitions_are_dealt_to_tasks_once(spark):
     stored = layers.read(spark, "silver", "t")
     assert len(dealt) == 1 and len(stored.inputFiles()) == 4
     assert stored.agg(F.count("id"), F.sum("id")).first()[:] == (100, 5050)
+
+
+def test_a_merge_leaves_trips_without_a_revision_where_they_are(spark, trips):
+    stored = quality.typed_trips(trips.filter("trip_id >= 0")).withColumn("extra", F.spark_partition_id().cast("double"))
+    latest = trips.filter("trip_id IN (3, 4)").dropDuplicates(["trip_id"]).withColumn("fare_amount", F.when(F.col("trip_id") == 3, 7.0).otherwise(0.0))
+    merged = upsert.merge_revisions(stored, latest, by="pickup_date").select("trip_id", "fare_amount", "extra", F.spark_partition_id().alias("at"))
+    rows = merged.collect()
+    assert sorted(r["trip_id"] for r in rows) == sorted([3, *[i for i in range(30) if i not in (3, 4)] * 2])
+    assert [r["fare_amount"] for r in rows if r["trip_id"] == 3] == [7.0]
+    # A row may share its bit with a revised one, and is moved then.
+    assert sum(r["at"] != r["extra"] for r in rows) <= 3
