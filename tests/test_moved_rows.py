@@ -67,3 +67,14 @@ def test_a_merge_leaves_trips_without_a_revision_where_they_are(spark, trips):
     assert [r["fare_amount"] for r in rows if r["trip_id"] == 3] == [7.0]
     # A row may share its bit with a revised one, and is moved then.
     assert sum(r["at"] != r["extra"] for r in rows) <= 3
+
+
+def test_trips_that_come_once_are_shuffled_once(spark, trips):
+    mixed = trips.union(trips.limit(5).withColumn("trip_id", F.col("trip_id") + 100)).union(trips.limit(1).withColumn("fare_amount", F.lit(2.0)))
+    want = sorted(map(str, quality.clean_trips(mixed).collect()))
+    assert sorted(map(str, quality.clean_trips_by_date(mixed).collect())) == want and len(want) == 36
+    # Without an id, a hash of the row tells which rows may be copies.
+    assert quality.clean_trips_by_date(mixed.drop("trip_id")).count() == quality.clean_trips(mixed.drop("trip_id")).count() == 2
+    plan = quality.clean_trips_by_date(mixed)._jdf.queryExecution().optimizedPlan().toString()
+    # The shuffle to the dates lies below the typed columns and above the search for repeats.
+    assert plan.index("trip_duration_min") < plan.index("RebalancePartitions") < plan.index("Aggregate")
