@@ -4,11 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.operators import quality, upsert
-from strata.plans import loads
+from strata.plans import loads, pipeline
 from strata.session import fresh_dir, pin_utc
 from strata.sources import replace
 from strata.sources.layers import Layers
 from strata.sources.lineage import LINEAGE
+from strata.streaming import corrections
 from strata.streaming.sources import TRIP_SCHEMA
 
 
@@ -78,3 +79,19 @@ def test_trips_that_come_once_are_shuffled_once(spark, trips):
     plan = quality.clean_trips_by_date(mixed)._jdf.queryExecution().optimizedPlan().toString()
     # The shuffle to the dates lies below the typed columns and above the search for repeats.
     assert plan.index("trip_duration_min") < plan.index("RebalancePartitions") < plan.index("Aggregate")
+
+
+def test_only_places_of_corrected_trips_are_looked_up_by_a_join(spark, trips):
+    places = trips.selectExpr("trip_id", "DATE'2024-01-05' AS pickup_date", "'clean' AS kind", "NULL::timestamp_ntz AS corrected_at", "NULL::bigint AS correction_id")
+    latest = trips.limit(1).selectExpr("*", "1L AS correction_id", "timestamp_ntz'2024-05-01 00:00:00' AS corrected_at")
+    revised = corrections.revised_trips(latest, places.distinct())
+    assert [(r["old_kind"], r["kind"]) for r in revised.collect()] == [("clean", "clean")]
+    assert "getbit" in revised._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
+def test_a_full_run_gathers_each_date_before_typing_its_trips(spark, trips):
+    layers = Layers("moved_clean", fresh_dir(spark, "moved-clean"))
+    layers.create(spark)
+    lined = trips.withColumns({c: F.concat(F.lit(c), F.spark_partition_id()) for c in LINEAGE})
+    assert pipeline.clean_table(spark, lined, layers) == {"raw_rows": 60, "clean_rows": 30, "rejected_rows": 0}
+    assert len(layers.read(spark, "silver", "trips_clean").inputFiles()) == 1
